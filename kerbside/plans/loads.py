@@ -321,3 +321,101 @@ __all__ = [
     "clean_table", "indicator_rollup", "resolve_shifts", "observation_master", "observation_task",
     "load_all",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw extracts)
+
+#: Diagnosis roll-up: set values grouped by person, name and value, with the largest record id.
+DIAGNOSIS_ROLLUP_SQL = """
+SELECT patientlinkid, diagnosis_indicator_name, diagnosis_indicator_value, max(patientid) AS patientid
+FROM patient_diagnosis
+WHERE diagnosis_indicator_value <> 0
+GROUP BY ALL
+"""
+
+#: Medicine roll-up, as the diagnosis one.
+MEDICINE_ROLLUP_SQL = """
+SELECT patientlinkid, medicine_indicator_name, medicine_indicator_value, max(patientid) AS patientid
+FROM patient_medicine
+WHERE medicine_indicator_value <> 0
+GROUP BY ALL
+"""
+
+#: Immunisation roll-up: the text value must read as a non-zero decimal number after trimming.
+IMMUNISATION_ROLLUP_SQL = r"""
+SELECT patientlinkid, immunisation_indicator_name, immunisation_indicator_value, max(patientid) AS patientid
+FROM patient_immunisation
+WHERE regexp_full_match(regexp_replace(immunisation_indicator_value, '^\s+|\s+$', '', 'g'),
+                        '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND TRY_CAST(regexp_replace(immunisation_indicator_value, '^\s+|\s+$', '', 'g') AS DOUBLE) <> 0
+GROUP BY ALL
+"""
+
+#: Detail loads: the extracts unchanged.
+DIAGNOSIS_DETAIL_SQL = "SELECT * FROM patient_diagnosis"
+MEDICINE_DETAIL_SQL = "SELECT * FROM patient_medicine"
+IMMUNISATION_DETAIL_SQL = "SELECT * FROM patient_immunisation"
+
+#: Patient master: keys and every column outside the five families.
+PATIENT_MASTER_SQL = r"""
+SELECT patientid, patientlinkid, quartername,
+       COLUMNS(lambda c: c NOT IN ('patientid', 'patientlinkid', 'quartername')
+                    AND NOT regexp_matches(c, '^(diag|imm|mbs|meas|med)_'))
+FROM patients
+"""
+
+#: One family table per prefix: keys and the family's columns.
+PATIENT_DIAG_METRICS_SQL = "SELECT patientid, patientlinkid, quartername, COLUMNS('^diag_') FROM patients"
+PATIENT_IMM_METRICS_SQL = "SELECT patientid, patientlinkid, quartername, COLUMNS('^imm_') FROM patients"
+PATIENT_MBS_METRICS_SQL = "SELECT patientid, patientlinkid, quartername, COLUMNS('^mbs_') FROM patients"
+PATIENT_MEAS_METRICS_SQL = "SELECT patientid, patientlinkid, quartername, COLUMNS('^meas_') FROM patients"
+PATIENT_MED_METRICS_SQL = "SELECT patientid, patientlinkid, quartername, COLUMNS('^med_') FROM patients"
+
+#: Resolved shift reports: report date, and each clock time at its latest occurrence at or before R.
+SHIFT_MEASURES_SQL = r"""
+WITH p AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(shift_report_date, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]')
+         THEN try_strptime(shift_report_date, '%d/%m/%Y %I:%M:%S %p') END AS _r,
+    CASE WHEN regexp_full_match(start_time, '30/12/1899 \d{1,2}:\d{2}:\d{2} [AaPp][Mm]')
+         THEN try_strptime(substr(start_time, 12), '%I:%M:%S %p') END AS _ts,
+    CASE WHEN regexp_full_match(end_time, '30/12/1899 \d{1,2}:\d{2}:\d{2} [AaPp][Mm]')
+         THEN try_strptime(substr(end_time, 12), '%I:%M:%S %p') END AS _te
+  FROM shift_reports
+  WHERE shift_report_id IS NOT NULL
+), c AS (
+  SELECT *, date_trunc('day', _r) + (_ts - date_trunc('day', _ts)) AS _cs,
+            date_trunc('day', _r) + (_te - date_trunc('day', _te)) AS _ce
+  FROM p
+)
+SELECT * EXCLUDE (_r, _ts, _te, _cs, _ce),
+       CAST(_r AS DATE) AS shift_report_date_converted,
+       CAST(CASE WHEN _r < _cs THEN _cs - INTERVAL 1 DAY ELSE _cs END AS TIMESTAMP) AS start_time_converted,
+       CAST(CASE WHEN _r < _ce THEN _ce - INTERVAL 1 DAY ELSE _ce END AS TIMESTAMP) AS end_time_converted
+FROM c
+"""
+
+#: Observation master: ten raw columns and the strictly parsed start and end.
+OBSERVATION_MASTER_SQL = r"""
+SELECT action, id, start_time, end_time, hour_of_day, duration_sec, duration_hhmmss, observer, observed, location,
+  CASE WHEN regexp_full_match(start_time, '\d{4}-[A-Za-z]{3}-\d{2} \d{2}:\d{2}:\d{2}')
+       THEN try_strptime(start_time, '%Y-%b-%d %H:%M:%S') END AS start_time_converted,
+  CASE WHEN regexp_full_match(end_time, '\d{4}-[A-Za-z]{3}-\d{2} \d{2}:\d{2}:\d{2}')
+       THEN try_strptime(end_time, '%Y-%b-%d %H:%M:%S') END AS end_time_converted
+FROM observations
+"""
+
+#: Observation tasks: the first two parts of the task split on '|'.
+OBSERVATION_TASK_SQL = """
+SELECT action, id, observer,
+       string_split(task, '|')[1] AS primary_task,
+       string_split(task, '|')[2] AS secondary_task
+FROM observations
+"""
+
+#: Manifest of the six patient tables, for an extract with this project's 48 columns.
+PATIENT_WIDE_SPLIT_SQL = """
+SELECT t.table_name, (SELECT count(*) FROM patients)::BIGINT AS n_rows, t.n_columns::INTEGER AS n_columns
+FROM (VALUES ('PATIENT_MASTER', 22), ('PATIENT_DIAG_METRICS', 11), ('PATIENT_IMM_METRICS', 7),
+             ('PATIENT_MBS_METRICS', 7), ('PATIENT_MEAS_METRICS', 8), ('PATIENT_MED_METRICS', 8)) t(table_name, n_columns)
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 #: Session setting naming the folder that published tables go to.
-OUTPUT_DIR_CONF = "kerbside.output.dir"
+OUTPUT_DIR_CONF = "spark.kerbside.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "kerbside", **conf: str) -> SparkSession:
@@ -32,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "kerbside", **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     settings.update(conf)
     for key, value in settings.items():
@@ -50,7 +52,7 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def output_root(spark: SparkSession) -> str:
     """Folder where jobs publish tables unless the caller names a target.
 
-    Taken from ``kerbside.output.dir``; otherwise a ``kerbside`` folder under
+    Taken from ``spark.kerbside.output.dir``; otherwise a ``kerbside`` folder under
     the session's warehouse directory, which a cluster places on shared storage.
     """
     root = _conf(spark, OUTPUT_DIR_CONF)
