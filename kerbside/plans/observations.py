@@ -184,3 +184,110 @@ def observation_duration_check(spark: SparkSession, source_dir: str) -> DataFram
 
     return d.where(apart("span_seconds", "duration_sec") | apart("span_seconds", "clock_seconds")
                    | apart("duration_sec", "clock_seconds"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw extracts)
+
+_PARSE_START = (r"CASE WHEN regexp_full_match(start_time, '\d{4}-[A-Za-z]{3}-\d{2} \d{2}:\d{2}:\d{2}') "
+                r"THEN try_strptime(start_time, '%Y-%b-%d %H:%M:%S') END")
+_PARSE_END = _PARSE_START.replace("start_time", "end_time")
+
+# Rows with parsed times and the first rule they break.
+_CLASSIFIED_CTES = f"""p AS (SELECT *, {_PARSE_START} AS start_ts, {_PARSE_END} AS end_ts FROM observations),
+r AS (SELECT *, CASE WHEN id IS NULL THEN 'blank'
+                     WHEN lower(regexp_replace(action, '^\\s+|\\s+$', '', 'g')) = 'delete' THEN 'deleted'
+                     WHEN start_ts IS NULL THEN 'bad_start'
+                     WHEN end_ts IS NULL THEN 'bad_end'
+                     WHEN end_ts < start_ts THEN 'end_before_start' END AS reason
+      FROM p)"""
+
+# Cleaned observations as c.
+_CLEAN_CTES = _CLASSIFIED_CTES + """,
+k AS (SELECT DISTINCT * EXCLUDE (reason) FROM r WHERE reason IS NULL),
+c AS (SELECT id, observer, observed, location, task_type,
+             string_split(task, '|')[1] AS primary_task, string_split(task, '|')[2] AS secondary_task,
+             start_ts, end_ts, duration_sec, hour_of_day
+      FROM k)"""
+
+
+def _episode_ctes(gap_seconds: int) -> str:
+    """Cleaned observations labelled with a sequential episode number ``_ep`` per observer, as e."""
+    return _CLEAN_CTES + """,
+w AS (SELECT *, max(end_ts) OVER (PARTITION BY observer ORDER BY start_ts, end_ts, id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _prev FROM c),
+f AS (SELECT *, CASE WHEN _prev IS NULL OR start_ts > _prev + INTERVAL """ + str(gap_seconds) + """ SECOND
+                     THEN 1 ELSE 0 END AS _first FROM w),
+e AS (SELECT *, sum(_first) OVER (PARTITION BY observer ORDER BY start_ts, end_ts, id ROWS UNBOUNDED PRECEDING) AS _ep
+      FROM f)"""
+
+
+_EPISODE_ROWS = """SELECT observer, min(start_ts) AS episode_start, max(end_ts) AS episode_end, count(*) AS n_observations,
+       count(DISTINCT primary_task) AS n_tasks, CAST(epoch(max(end_ts) - min(start_ts)) AS BIGINT) AS elapsed_seconds
+FROM e GROUP BY observer, _ep"""
+
+#: Cleaned observations: rows breaking no rule, exact copies once.
+OBSERVATION_CLEAN_SQL = "WITH " + _CLEAN_CTES + "\nSELECT * FROM c"
+
+#: Rejected observations with the first reason, and k - 1 duplicates of k identical kept rows.
+OBSERVATION_QUARANTINE_SQL = "WITH " + _CLASSIFIED_CTES + """,
+g AS (SELECT *, count(*) AS k FROM (SELECT * EXCLUDE (reason, start_ts, end_ts) FROM r WHERE reason IS NULL) GROUP BY ALL),
+d AS (SELECT id, action, start_time, end_time, unnest(range(k - 1)) AS _i FROM g WHERE k > 1)
+SELECT id, reason, action, start_time, end_time FROM r WHERE reason IS NOT NULL
+UNION ALL
+SELECT id, 'duplicate' AS reason, action, start_time, end_time FROM d"""
+
+#: Episodes: a sequential merge of each observer's intervals in start order.
+CONVERSATION_EPISODES_SQL = "WITH " + _episode_ctes(0) + "\n" + _EPISODE_ROWS
+
+#: Sessions: the same merge with a five-minute gap.
+CONVERSATION_SESSIONS_5MIN_SQL = "WITH " + _episode_ctes(300) + "\n" + _EPISODE_ROWS
+
+#: Observations and tagged seconds per task pair, primary subtotal and grand total.
+TASK_TIME_MIX_SQL = "WITH " + _CLEAN_CTES + """
+SELECT primary_task, secondary_task,
+       CAST(CASE grouping(primary_task, secondary_task) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       count(*) AS n, sum(duration_sec) AS total_seconds
+FROM c GROUP BY ROLLUP (primary_task, secondary_task)"""
+
+#: Counts, tagged seconds and observers per start hour and task type.
+HOURLY_ACTIVITY_PROFILE_SQL = "WITH " + _CLEAN_CTES + """
+SELECT CAST(hour(start_ts) AS INTEGER) AS hour, task_type, count(*) AS n, sum(duration_sec) AS total_seconds,
+       count(DISTINCT observer) AS n_observers
+FROM c GROUP BY ALL"""
+
+#: Per observer and day: observations and tagged seconds beside episodes and elapsed seconds.
+OBSERVER_DAILY_ACTIVITY_SQL = "WITH " + _episode_ctes(0) + """,
+ep AS (""" + _EPISODE_ROWS + """),
+o AS (SELECT observer, CAST(start_ts AS DATE) AS day, count(*) AS n_observations, sum(duration_sec) AS tagged_seconds
+      FROM c GROUP BY ALL),
+x AS (SELECT observer, CAST(episode_start AS DATE) AS day, count(*) AS n_episodes, sum(elapsed_seconds) AS elapsed_seconds
+      FROM ep GROUP BY ALL)
+SELECT coalesce(o.observer, x.observer) AS observer, coalesce(o.day, x.day) AS day,
+       coalesce(o.n_observations, 0) AS n_observations, o.tagged_seconds,
+       coalesce(x.n_episodes, 0) AS n_episodes, CAST(coalesce(x.elapsed_seconds, 0) AS BIGINT) AS elapsed_seconds
+FROM o FULL OUTER JOIN x ON o.observer IS NOT DISTINCT FROM x.observer AND o.day = x.day"""
+
+#: Primary task transitions between consecutive observations of an episode.
+TASK_TRANSITION_COUNTS_SQL = "WITH " + _episode_ctes(0) + """,
+t AS (SELECT lag(primary_task) OVER (PARTITION BY observer, _ep ORDER BY start_ts, end_ts, id) AS from_task,
+             primary_task AS to_task,
+             row_number() OVER (PARTITION BY observer, _ep ORDER BY start_ts, end_ts, id) AS _pos
+      FROM e)
+SELECT from_task, to_task, count(*) AS n FROM t WHERE _pos > 1 GROUP BY ALL"""
+
+_CLOCK = r"(\d+):(\d+):(\d+(\.\d+)?)"
+
+#: Observations whose span, recorded seconds and clock text disagree by more than two seconds.
+OBSERVATION_DURATION_CHECK_SQL = f"""WITH d AS (
+  SELECT DISTINCT id,
+    CAST(epoch(({_PARSE_END}) - ({_PARSE_START})) AS BIGINT) AS span_seconds,
+    duration_sec,
+    CASE WHEN regexp_full_match(duration_hhmmss, '\\s*{_CLOCK}\\s*')
+         THEN CAST(regexp_extract(duration_hhmmss, '{_CLOCK}', 1) AS DOUBLE) * 3600
+            + CAST(regexp_extract(duration_hhmmss, '{_CLOCK}', 2) AS DOUBLE) * 60
+            + CAST(regexp_extract(duration_hhmmss, '{_CLOCK}', 3) AS DOUBLE) END AS clock_seconds
+  FROM observations WHERE id IS NOT NULL)
+SELECT * FROM d
+WHERE coalesce(abs(span_seconds - duration_sec) > 2, false)
+   OR coalesce(abs(span_seconds - clock_seconds) > 2, false)
+   OR coalesce(abs(duration_sec - clock_seconds) > 2, false)"""

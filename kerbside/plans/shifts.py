@@ -17,7 +17,7 @@ from kerbside.functions.times import parse_clock_seconds
 from kerbside.operators.columns import preview
 from kerbside.operators.relational import attach_by_key, latest_by_key
 from kerbside.plans.common import report_filed_at, with_shift_times
-from kerbside.plans.loads import resolve_shifts, shift_measures
+from kerbside.plans.loads import SHIFT_MEASURES_SQL, resolve_shifts, shift_measures
 from kerbside.sources.extracts import SHIFT_REPORTS, read_extract
 
 #: Service measures summed per site and period.
@@ -211,3 +211,147 @@ def current_shifts_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 __all__ = ["resolve_shifts", "with_shift_times"]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw extracts)
+
+#: Filing time R of a report, strictly parsed.
+REPORT_TS_SQL = (r"CASE WHEN regexp_full_match(shift_report_date, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]') "
+                 r"THEN try_strptime(shift_report_date, '%d/%m/%Y %I:%M:%S %p') END")
+
+#: Version order: parsed R first, later R first, then every column, greatest first with NULL lowest.
+VERSION_ORDER_SQL = f"""({REPORT_TS_SQL}) IS NOT NULL DESC, ({REPORT_TS_SQL}) DESC,
+  shift_report_date DESC NULLS LAST, start_time DESC NULLS LAST, end_time DESC NULLS LAST, location DESC NULLS LAST,
+  staff DESC NULLS LAST, volunteers DESC NULLS LAST, nursing_consult DESC NULLS LAST, medical_consult DESC NULLS LAST,
+  nurse_practitioner_consult DESC NULLS LAST, allied_health DESC NULLS LAST, mental_health DESC NULLS LAST,
+  health_education DESC NULLS LAST, medical_education DESC NULLS LAST, referrals DESC NULLS LAST,
+  services DESC NULLS LAST, patient_conversation DESC NULLS LAST, service_conversation DESC NULLS LAST,
+  substance_conversation DESC NULLS LAST, suicide_conversation DESC NULLS LAST, turned_away DESC NULLS LAST,
+  rating DESC NULLS LAST, comments DESC NULLS LAST"""
+
+#: Current version of every report id.
+SHIFT_REPORT_LATEST_SQL = f"""
+WITH resolved AS ({SHIFT_MEASURES_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY shift_report_id ORDER BY {VERSION_ORDER_SQL}) AS _rn FROM resolved)
+SELECT * EXCLUDE (_rn) FROM ranked WHERE _rn = 1
+"""
+
+_CURRENT_SQL = f"""
+WITH latest AS ({SHIFT_REPORT_LATEST_SQL}),
+cur AS (SELECT *, lower(trim(location)) AS site FROM latest WHERE start_time_converted IS NOT NULL)
+"""
+
+#: Shifts and people turned away per site and month, with the previous recorded month.
+TURNED_AWAY_TREND_SQL = _CURRENT_SQL + """,
+m AS (SELECT site, CAST(date_trunc('month', start_time_converted) AS DATE) AS period, count(*) AS n_shifts,
+             CAST(sum(turned_away) AS BIGINT) AS turned_away
+      FROM cur GROUP BY ALL)
+SELECT site, period, n_shifts, turned_away,
+       lag(turned_away) OVER (PARTITION BY site ORDER BY period) AS prev_turned_away,
+       turned_away - lag(turned_away) OVER (PARTITION BY site ORDER BY period) AS change
+FROM m
+"""
+
+#: Sites ranked by people turned away.
+SITE_TURNED_AWAY_RANKING_SQL = _CURRENT_SQL + """,
+s AS (SELECT site, count(*) AS n_shifts, CAST(coalesce(sum(turned_away), 0) AS BIGINT) AS turned_away,
+             avg(turned_away) AS per_shift FROM cur GROUP BY site)
+SELECT CAST(row_number() OVER (ORDER BY turned_away DESC, site ASC NULLS LAST) AS INTEGER) AS rank,
+       site, n_shifts, turned_away, per_shift
+FROM s
+"""
+
+#: Shift count, measure totals and mean rating per site and month.
+SHIFT_MEASURE_TOTALS_SQL = _CURRENT_SQL + """
+SELECT site, CAST(date_trunc('month', start_time_converted) AS DATE) AS period, count(*) AS n_shifts,
+  CAST(sum(nursing_consult) AS BIGINT) AS nursing_consult, CAST(sum(medical_consult) AS BIGINT) AS medical_consult,
+  CAST(sum(nurse_practitioner_consult) AS BIGINT) AS nurse_practitioner_consult,
+  CAST(sum(allied_health) AS BIGINT) AS allied_health, CAST(sum(mental_health) AS BIGINT) AS mental_health,
+  CAST(sum(health_education) AS BIGINT) AS health_education,
+  CAST(sum(medical_education) AS BIGINT) AS medical_education, CAST(sum(referrals) AS BIGINT) AS referrals,
+  CAST(sum(services) AS BIGINT) AS services, CAST(sum(patient_conversation) AS BIGINT) AS patient_conversation,
+  CAST(sum(service_conversation) AS BIGINT) AS service_conversation,
+  CAST(sum(substance_conversation) AS BIGINT) AS substance_conversation,
+  CAST(sum(suicide_conversation) AS BIGINT) AS suicide_conversation,
+  CAST(sum(turned_away) AS BIGINT) AS turned_away, avg(rating) AS mean_rating
+FROM cur GROUP BY ALL
+"""
+
+#: Inverted, zero-length and overnight shifts per site, and the mean length.
+SHIFT_DURATION_SUMMARY_SQL = _CURRENT_SQL + """
+SELECT site, count(*) AS n_shifts,
+  count(*) FILTER (WHERE end_time_converted < start_time_converted) AS n_inverted,
+  count(*) FILTER (WHERE end_time_converted = start_time_converted) AS n_zero,
+  count(*) FILTER (WHERE end_time_converted > start_time_converted
+                     AND CAST(end_time_converted AS DATE) > CAST(start_time_converted AS DATE)) AS n_overnight,
+  avg(CASE WHEN end_time_converted > start_time_converted
+           THEN epoch(end_time_converted - start_time_converted) / 3600.0 END) AS mean_hours
+FROM cur WHERE end_time_converted IS NOT NULL GROUP BY site
+"""
+
+#: Shifts and people turned away by staff and volunteer numbers.
+TURNED_AWAY_BY_STAFFING_SQL = _CURRENT_SQL + """
+SELECT staff, volunteers, count(*) AS n_shifts, CAST(sum(turned_away) AS BIGINT) AS turned_away,
+       avg(turned_away) AS mean_turned_away,
+       CASE WHEN count(turned_away) > 0
+            THEN count(*) FILTER (WHERE turned_away > 0) / count(turned_away) END AS share_any
+FROM cur GROUP BY ALL
+"""
+
+#: Reports filed before, during and after the shift per site, and the median delay after it.
+SHIFT_FILING_DELAY_SUMMARY_SQL = f"""
+WITH latest AS ({SHIFT_REPORT_LATEST_SQL}),
+d AS (SELECT *, lower(trim(location)) AS site, {REPORT_TS_SQL} AS _r FROM latest)
+SELECT site, count(*) AS n_reports,
+  count(*) FILTER (WHERE _r < start_time_converted) AS n_before,
+  count(*) FILTER (WHERE _r >= start_time_converted AND _r < end_time_converted) AS n_during,
+  count(*) FILTER (WHERE _r >= end_time_converted) AS n_after,
+  median(CASE WHEN _r >= end_time_converted THEN epoch(_r - end_time_converted) / 3600.0 END) AS median_delay_hours
+FROM d
+WHERE _r IS NOT NULL AND start_time_converted IS NOT NULL AND end_time_converted IS NOT NULL
+  AND end_time_converted > start_time_converted
+GROUP BY site
+"""
+
+#: Resolved reports per month of the report date.
+SHIFT_REPORT_DATE_DISTRIBUTION_SQL = f"""
+WITH resolved AS ({SHIFT_MEASURES_SQL})
+SELECT CAST(date_trunc('month', shift_report_date_converted) AS DATE) AS period, count(*) AS n
+FROM resolved GROUP BY 1
+"""
+
+#: The first five resolved reports by id, report date (NULL first) and date text.
+SHIFT_REPORT_PREVIEW_SQL = f"""
+WITH resolved AS ({SHIFT_MEASURES_SQL})
+SELECT * FROM resolved
+ORDER BY shift_report_id, shift_report_date_converted NULLS FIRST, shift_report_date
+LIMIT 5
+"""
+
+#: The self-join form: times of every row b attached to every row a with the same id.
+SHIFT_MEASURES_REFERENCE_JOIN_SQL = f"""
+WITH resolved AS ({SHIFT_MEASURES_SQL})
+SELECT a.* EXCLUDE (start_time_converted, end_time_converted),
+       b.start_time_converted, b.end_time_converted
+FROM resolved a JOIN resolved b ON a.shift_report_id = b.shift_report_id
+"""
+
+#: Reports with a NULL id, unparsable times or a superseded version, with every reason.
+SHIFT_REPORT_QUARANTINE_SQL = f"""
+WITH ranked AS (
+  SELECT *, CASE WHEN shift_report_id IS NOT NULL
+                 THEN row_number() OVER (PARTITION BY shift_report_id ORDER BY {VERSION_ORDER_SQL}) END AS _rn
+  FROM shift_reports),
+r AS (
+  SELECT shift_report_id, shift_report_date, location,
+    list_filter([
+      CASE WHEN shift_report_id IS NULL THEN 'null_id' END,
+      CASE WHEN ({REPORT_TS_SQL}) IS NULL THEN 'bad_report_date' END,
+      CASE WHEN NOT coalesce(regexp_full_match(start_time, '30/12/1899 \\d{{1,2}}:\\d{{2}}:\\d{{2}} [AaPp][Mm]'), false)
+           THEN 'bad_start_time' END,
+      CASE WHEN NOT coalesce(regexp_full_match(end_time, '30/12/1899 \\d{{1,2}}:\\d{{2}}:\\d{{2}} [AaPp][Mm]'), false)
+           THEN 'bad_end_time' END,
+      CASE WHEN _rn > 1 THEN 'superseded' END], lambda x: x IS NOT NULL) AS reasons
+  FROM ranked)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
