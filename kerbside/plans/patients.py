@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,3 +174,142 @@ def patient_record_linkage_components(spark: SparkSession, source_dir: str) -> D
     nodes = df.select("patientid").distinct()
     comps = connected_components(nodes, linkage_edges(df), node="patientid", key="key")
     return comps.select("patientid", "component_id", "component_size")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw extracts)
+
+#: Spark's simple type name for a DuckDB column type.
+_SPARK_TYPE_SQL = ("CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' "
+                   "WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END")
+
+
+def _profile_sql(table: str) -> str:
+    """Exact profile of every column of one table, unpivoted as text and read back as numbers."""
+    return f"""
+WITH t AS (SELECT column_name, {_SPARK_TYPE_SQL} AS data_type FROM information_schema.columns
+           WHERE table_name = '{table}'),
+u AS (SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM {table}) UNPIVOT INCLUDE NULLS (txt FOR column_name IN (COLUMNS(*)))),
+v AS (SELECT u.column_name, t.data_type, u.txt,
+             CASE WHEN t.data_type IN ('bigint', 'int', 'double') THEN TRY_CAST(u.txt AS DOUBLE) END AS num
+      FROM u JOIN t USING (column_name))
+SELECT column_name, data_type, count(*) AS n_rows, count(txt) AS non_null, count(*) - count(txt) AS nulls,
+       count(DISTINCT txt) AS distinct_values, min(num) AS min_value, max(num) AS max_value, avg(num) AS mean,
+       stddev_samp(num) AS stddev, quantile_cont(num, 0.25) AS q1, quantile_cont(num, 0.5) AS median,
+       quantile_cont(num, 0.75) AS q3
+FROM v GROUP BY column_name, data_type"""
+
+
+#: Exact profile of every patient column.
+PATIENT_COLUMN_PROFILE_SQL = _profile_sql("patients")
+
+#: Exact profiles of the long extracts and the shift reports.
+EXTRACT_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, * FROM ({_profile_sql(t)})"
+    for t in ("patient_diagnosis", "patient_medicine", "patient_immunisation", "shift_reports"))
+
+#: Non-null count of every patient column.
+PATIENT_NON_NULL_COUNTS_SQL = """
+WITH t AS (SELECT column_name, CAST(ordinal_position - 1 AS INTEGER) AS position FROM information_schema.columns
+           WHERE table_name = 'patients'),
+c AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM patients) ON COLUMNS(*) INTO NAME column_name VALUE non_null)
+SELECT position, column_name, non_null, (SELECT count(*) FROM patients) AS n_rows FROM c JOIN t USING (column_name)"""
+
+#: Each raw header of the six extracts beside its normalised name.
+HEADER_NORMALIZATION_MAP_SQL = """
+WITH h AS (SELECT table_name, CAST(ordinal_position - 1 AS INTEGER) AS position, column_name AS raw_name,
+                  regexp_replace(lower(column_name), '[^a-z0-9]', '_', 'g') AS normalised_name
+           FROM information_schema.columns
+           WHERE table_name IN ('patients', 'patient_diagnosis', 'patient_medicine', 'patient_immunisation',
+                                'shift_reports', 'observations'))
+SELECT *, count(*) OVER (PARTITION BY table_name, normalised_name) > 1 AS collides FROM h"""
+
+#: Every column of every extract with position, type and the table's row count.
+INPUT_LOAD_AUDIT_SQL = f"""
+WITH n AS (SELECT 'patients' AS table_name, count(*) AS n_rows FROM patients
+           UNION ALL SELECT 'patient_diagnosis', count(*) FROM patient_diagnosis
+           UNION ALL SELECT 'patient_medicine', count(*) FROM patient_medicine
+           UNION ALL SELECT 'patient_immunisation', count(*) FROM patient_immunisation
+           UNION ALL SELECT 'shift_reports', count(*) FROM shift_reports
+           UNION ALL SELECT 'observations', count(*) FROM observations)
+SELECT table_name, CAST(ordinal_position - 1 AS INTEGER) AS position, column_name, {_SPARK_TYPE_SQL} AS data_type, n_rows
+FROM information_schema.columns JOIN n USING (table_name)"""
+
+#: Joint counts of the chronic-disease flag against four other flags.
+CHRONIC_DISEASE_CROSSTAB_SQL = """
+WITH u AS (SELECT * FROM (SELECT diag_chronicdiseaseind AS anchor_value, diag_mentalhealthind, diag_depressionind,
+                                 diag_anxietyind, diag_drugabuseind FROM patients)
+           UNPIVOT INCLUDE NULLS (other_value FOR other IN (diag_mentalhealthind, diag_depressionind,
+                                                            diag_anxietyind, diag_drugabuseind))),
+g AS (SELECT other, anchor_value, other_value, count(*) AS n FROM u GROUP BY ALL)
+SELECT other, anchor_value, other_value, n, n / sum(n) OVER (PARTITION BY other, anchor_value) AS share FROM g"""
+
+#: Count and share of each value of the categorical attributes.
+PATIENT_VALUE_DISTRIBUTION_SQL = """
+WITH u AS (SELECT * FROM (SELECT active_status, gender, atsi_status, pensioner, alcohol_status, smoking_status,
+                                 allergy_status FROM patients)
+           UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))),
+g AS (SELECT column_name, value, count(*) AS n FROM u GROUP BY ALL)
+SELECT column_name, value, n, n / (SELECT count(*) FROM patients) AS share FROM g"""
+
+
+def _histogram_sql(table: str, columns: Sequence[str], bins: int = 10) -> str:
+    cols = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in columns)
+    return f"""
+WITH u AS (UNPIVOT (SELECT {cols} FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE v),
+r AS (SELECT column_name, min(v) AS lo0, max(v) AS hi0, (max(v) - min(v)) / {bins} AS w FROM u GROUP BY 1),
+g AS (SELECT r.column_name, CAST(b AS INTEGER) AS bin,
+             CASE WHEN hi0 = lo0 THEN lo0 ELSE lo0 + (b - 1) * w END AS lo,
+             CASE WHEN hi0 = lo0 OR b = {bins} THEN hi0 ELSE lo0 + b * w END AS hi
+      FROM r, range(1, CASE WHEN r.hi0 = r.lo0 THEN 2 ELSE {bins + 1} END) AS s(b)),
+c AS (SELECT u.column_name,
+             CAST(CASE WHEN hi0 = lo0 THEN 1 ELSE least({bins}, floor((v - lo0) / w) + 1) END AS INTEGER) AS bin,
+             count(*) AS n
+      FROM u JOIN r USING (column_name) GROUP BY ALL)
+SELECT g.column_name, g.bin, g.lo, g.hi, coalesce(c.n, 0) AS n FROM g LEFT JOIN c USING (column_name, bin)"""
+
+
+#: Ten equal-width bins of the numeric patient attributes.
+PATIENT_NUMERIC_HISTOGRAM_SQL = _histogram_sql("patients", HISTOGRAM_ATTRIBUTES)
+
+#: Pearson correlation of each attribute pair over rows where both are present.
+PATIENT_CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS x, '{b}' AS y, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, "
+    f"CASE WHEN isnan(corr({a}, {b})) THEN NULL ELSE corr({a}, {b}) END AS r FROM patients"
+    for i, a in enumerate(CORRELATION_ATTRIBUTES) for b in CORRELATION_ATTRIBUTES[i + 1:])
+
+#: The five diagnosis flags most often set.
+TOP_DIAGNOSIS_INDICATORS_SQL = """
+WITH u AS (SELECT * FROM (SELECT COLUMNS('^diag_') FROM patients) UNPIVOT INCLUDE NULLS (v FOR indicator IN (COLUMNS(*)))),
+g AS (SELECT indicator, count(*) FILTER (WHERE v IS NOT NULL AND v <> 0) AS n_positive FROM u GROUP BY 1),
+k AS (SELECT CAST(row_number() OVER (ORDER BY n_positive DESC, indicator) AS INTEGER) AS rank, indicator, n_positive,
+             n_positive / (SELECT count(*) FROM patients) AS share FROM g)
+SELECT * FROM k WHERE rank <= 5"""
+
+#: Records by the number of diagnosis flags set.
+COMORBIDITY_COUNT_DISTRIBUTION_SQL = """
+WITH numbered AS (SELECT row_number() OVER () AS _row, COLUMNS('^diag_') FROM patients),
+u AS (SELECT * FROM numbered UNPIVOT INCLUDE NULLS (v FOR indicator IN (COLUMNS('^diag_')))),
+f AS (SELECT _row, CAST(count(*) FILTER (WHERE v IS NOT NULL AND v <> 0) AS INTEGER) AS n_flags FROM u GROUP BY 1)
+SELECT n_flags, count(*) AS n_rows, count(*) / (SELECT count(*) FROM patients) AS share FROM f GROUP BY 1"""
+
+#: Prevalence of each diagnosis flag by gender and ATSI status.
+INDICATOR_BY_DEMOGRAPHIC_SQL = """
+WITH u AS (SELECT * FROM (SELECT gender, atsi_status, COLUMNS('^diag_') FROM patients)
+           UNPIVOT INCLUDE NULLS (v FOR indicator IN (COLUMNS('^diag_'))))
+SELECT indicator, gender, atsi_status, count(*) AS n_rows, count(v) AS n_known,
+       count(*) FILTER (WHERE v IS NOT NULL AND v <> 0) AS n_positive,
+       CASE WHEN count(v) > 0 THEN count(*) FILTER (WHERE v IS NOT NULL AND v <> 0) / count(v) END AS share
+FROM u GROUP BY ALL"""
+
+#: The current master row of every linked person.
+PATIENT_PERSON_LATEST_SQL = r"""
+WITH m AS (SELECT patientid, patientlinkid, quartername,
+                  COLUMNS(lambda c: c NOT IN ('patientid', 'patientlinkid', 'quartername')
+                                    AND NOT regexp_matches(c, '^(diag|imm|mbs|meas|med)_'))
+           FROM patients WHERE patientlinkid IS NOT NULL AND patientlinkid <> 999),
+r AS (SELECT *, row_number() OVER (PARTITION BY patientlinkid ORDER BY
+             TRY_CAST(regexp_extract(quartername, '^\s*(\d{4})', 1) AS INTEGER) DESC NULLS LAST,
+             TRY_CAST(regexp_extract(quartername, '[Qq]\s*(\d)', 1) AS INTEGER) DESC NULLS LAST,
+             quartername DESC NULLS LAST, patientid DESC) AS _rn FROM m)
+SELECT * EXCLUDE (_rn) FROM r WHERE _rn = 1"""
+
