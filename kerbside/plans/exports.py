@@ -71,3 +71,15 @@ def indicator_append_load(spark: SparkSession, source_dir: str, target: Target |
     if target is None:
         target = Target.folder(_export_dir(spark, source_dir, "appends") + "/" + uuid.uuid4().hex)
     return append_twice(clean_table(read_raw(spark, source_dir, DIAGNOSIS)), target, "PATIENT_DIAGNOSIS")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw extracts)
+
+#: The round trip returns the log unchanged.
+OBSERVATION_CSV_ROUNDTRIP_SQL = "SELECT * FROM observations"
+
+#: Rows per quarter partition of the exported master.
+PATIENT_MASTER_FOLDER_EXPORT_SQL = "SELECT quartername, count(*) AS n_rows FROM patients GROUP BY 1"
+
+#: Two appends of the diagnosis rows.
+INDICATOR_APPEND_LOAD_SQL = "SELECT * FROM patient_diagnosis UNION ALL SELECT * FROM patient_diagnosis"

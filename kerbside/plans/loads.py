@@ -419,3 +419,28 @@ SELECT t.table_name, (SELECT count(*) FROM patients)::BIGINT AS n_rows, t.n_colu
 FROM (VALUES ('PATIENT_MASTER', 22), ('PATIENT_DIAG_METRICS', 11), ('PATIENT_IMM_METRICS', 7),
              ('PATIENT_MBS_METRICS', 7), ('PATIENT_MEAS_METRICS', 8), ('PATIENT_MED_METRICS', 8)) t(table_name, n_columns)
 """
+
+#: Manifest of the fifteen published tables, for extracts with this project's columns.
+WAREHOUSE_FULL_LOAD_SQL = f"""
+WITH n AS (SELECT (SELECT count(*) FROM patients) AS p,
+                  (SELECT count(*) FROM patient_diagnosis) AS d,
+                  (SELECT count(*) FROM patient_medicine) AS m,
+                  (SELECT count(*) FROM patient_immunisation) AS i,
+                  (SELECT count(*) FROM shift_reports WHERE shift_report_id IS NOT NULL) AS s,
+                  (SELECT count(*) FROM observations) AS o)
+SELECT 'PATIENT_MASTER' AS table_name, p AS n_rows, 22 AS n_columns FROM n
+UNION ALL SELECT 'PATIENT_DIAG_METRICS', p, 11 FROM n
+UNION ALL SELECT 'PATIENT_IMM_METRICS', p, 7 FROM n
+UNION ALL SELECT 'PATIENT_MBS_METRICS', p, 7 FROM n
+UNION ALL SELECT 'PATIENT_MEAS_METRICS', p, 8 FROM n
+UNION ALL SELECT 'PATIENT_MED_METRICS', p, 8 FROM n
+UNION ALL SELECT 'PATIENT_DIAGNOSIS', d, 6 FROM n
+UNION ALL SELECT 'PATIENT_DIAGNOSIS_AGG', (SELECT count(*) FROM ({DIAGNOSIS_ROLLUP_SQL})), 4 FROM n
+UNION ALL SELECT 'PATIENT_MEDICINE', m, 6 FROM n
+UNION ALL SELECT 'PATIENT_MEDICINE_AGG', (SELECT count(*) FROM ({MEDICINE_ROLLUP_SQL})), 4 FROM n
+UNION ALL SELECT 'PATIENT_IMMUNISATION', i, 6 FROM n
+UNION ALL SELECT 'PATIENT_IMMUNISATION_AGG', (SELECT count(*) FROM ({IMMUNISATION_ROLLUP_SQL})), 4 FROM n
+UNION ALL SELECT 'SHIFT_MEASURES', s, 26 FROM n
+UNION ALL SELECT 'TANDM_MASTER', o, 12 FROM n
+UNION ALL SELECT 'TANDM_TASK', o, 5 FROM n
+"""

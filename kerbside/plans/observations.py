@@ -210,7 +210,7 @@ c AS (SELECT id, observer, observed, location, task_type,
       FROM k)"""
 
 
-def _episode_ctes(gap_seconds: int) -> str:
+def episode_ctes_sql(gap_seconds: int) -> str:
     """Cleaned observations labelled with a sequential episode number ``_ep`` per observer, as e."""
     return _CLEAN_CTES + """,
 w AS (SELECT *, max(end_ts) OVER (PARTITION BY observer ORDER BY start_ts, end_ts, id
@@ -237,10 +237,10 @@ UNION ALL
 SELECT id, 'duplicate' AS reason, action, start_time, end_time FROM d"""
 
 #: Episodes: a sequential merge of each observer's intervals in start order.
-CONVERSATION_EPISODES_SQL = "WITH " + _episode_ctes(0) + "\n" + _EPISODE_ROWS
+CONVERSATION_EPISODES_SQL = "WITH " + episode_ctes_sql(0) + "\n" + _EPISODE_ROWS
 
 #: Sessions: the same merge with a five-minute gap.
-CONVERSATION_SESSIONS_5MIN_SQL = "WITH " + _episode_ctes(300) + "\n" + _EPISODE_ROWS
+CONVERSATION_SESSIONS_5MIN_SQL = "WITH " + episode_ctes_sql(300) + "\n" + _EPISODE_ROWS
 
 #: Observations and tagged seconds per task pair, primary subtotal and grand total.
 TASK_TIME_MIX_SQL = "WITH " + _CLEAN_CTES + """
@@ -256,7 +256,7 @@ SELECT CAST(hour(start_ts) AS INTEGER) AS hour, task_type, count(*) AS n, sum(du
 FROM c GROUP BY ALL"""
 
 #: Per observer and day: observations and tagged seconds beside episodes and elapsed seconds.
-OBSERVER_DAILY_ACTIVITY_SQL = "WITH " + _episode_ctes(0) + """,
+OBSERVER_DAILY_ACTIVITY_SQL = "WITH " + episode_ctes_sql(0) + """,
 ep AS (""" + _EPISODE_ROWS + """),
 o AS (SELECT observer, CAST(start_ts AS DATE) AS day, count(*) AS n_observations, sum(duration_sec) AS tagged_seconds
       FROM c GROUP BY ALL),
@@ -268,7 +268,7 @@ SELECT coalesce(o.observer, x.observer) AS observer, coalesce(o.day, x.day) AS d
 FROM o FULL OUTER JOIN x ON o.observer IS NOT DISTINCT FROM x.observer AND o.day = x.day"""
 
 #: Primary task transitions between consecutive observations of an episode.
-TASK_TRANSITION_COUNTS_SQL = "WITH " + _episode_ctes(0) + """,
+TASK_TRANSITION_COUNTS_SQL = "WITH " + episode_ctes_sql(0) + """,
 t AS (SELECT lag(primary_task) OVER (PARTITION BY observer, _ep ORDER BY start_ts, end_ts, id) AS from_task,
              primary_task AS to_task,
              row_number() OVER (PARTITION BY observer, _ep ORDER BY start_ts, end_ts, id) AS _pos

@@ -252,7 +252,7 @@ g AS (SELECT column_name, value, count(*) AS n FROM u GROUP BY ALL)
 SELECT column_name, value, n, n / (SELECT count(*) FROM patients) AS share FROM g"""
 
 
-def _histogram_sql(table: str, columns: Sequence[str], bins: int = 10) -> str:
+def histogram_sql(table: str, columns: Sequence[str], bins: int = 10) -> str:
     cols = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in columns)
     return f"""
 WITH u AS (UNPIVOT (SELECT {cols} FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE v),
@@ -269,7 +269,7 @@ SELECT g.column_name, g.bin, g.lo, g.hi, coalesce(c.n, 0) AS n FROM g LEFT JOIN
 
 
 #: Ten equal-width bins of the numeric patient attributes.
-PATIENT_NUMERIC_HISTOGRAM_SQL = _histogram_sql("patients", HISTOGRAM_ATTRIBUTES)
+PATIENT_NUMERIC_HISTOGRAM_SQL = histogram_sql("patients", HISTOGRAM_ATTRIBUTES)
 
 #: Pearson correlation of each attribute pair over rows where both are present.
 PATIENT_CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(

@@ -41,3 +41,20 @@ def extract_duplicate_summary(spark: SparkSession, source_dir: str) -> DataFrame
         part = duplicate_summary(read_extract(spark, source_dir, table), table, EXTRACT_KEYS.get(table))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw extracts)
+
+def _summary_sql(table: str, key: str | None) -> str:
+    if key:
+        keyed = (f"(SELECT count(*) FROM {table} WHERE {key} IS NULL) AS n_null_key, "
+                 f"(SELECT count(*) FROM (SELECT {key} FROM {table} WHERE {key} IS NOT NULL "
+                 f"GROUP BY 1 HAVING count(*) > 1)) AS n_repeated_keys")
+    else:
+        keyed = "CAST(NULL AS BIGINT) AS n_null_key, CAST(NULL AS BIGINT) AS n_repeated_keys"
+    return (f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS n_rows, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS n_distinct_rows, {keyed}")
+
+
+#: Rows, distinct rows, NULL keys and repeated keys of every extract.
+EXTRACT_DUPLICATE_SUMMARY_SQL = "\nUNION ALL\n".join(_summary_sql(t, EXTRACT_KEYS.get(t)) for t in EXTRACTS)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.text import site_key
 from kerbside.operators.intervals import interval_join
-from kerbside.plans.observations import clean_log, labelled_observations
-from kerbside.plans.shifts import current_shifts
+from kerbside.plans.observations import OBSERVATION_CLEAN_SQL, episode_ctes_sql, clean_log, labelled_observations
+from kerbside.plans.shifts import SHIFT_REPORT_LATEST_SQL, current_shifts
 
 
 def _shift_side(shifts: DataFrame) -> DataFrame:
@@ -88,3 +88,54 @@ def uncaptured_shift_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return (cov.groupBy("site", F.trunc(F.to_date("start_time_converted"), "month").alias("period"))
                .agg(F.count(F.lit(1)).alias("n_shifts"), F.count_if(F.col("n_observations") == 0).alias("n_uncaptured"))
                .withColumn("share", F.col("n_uncaptured") / F.col("n_shifts")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw extracts)
+
+_SHIFTS_AND_OBS = f"""
+WITH latest AS ({SHIFT_REPORT_LATEST_SQL}),
+sh AS (SELECT *, lower(trim(location)) AS site FROM latest WHERE start_time_converted IS NOT NULL),
+ob AS (SELECT *, lower(trim(location)) AS site FROM ({OBSERVATION_CLEAN_SQL}))"""
+
+#: Observations captured by each current shift at its site.
+SHIFT_CAPTURE_COVERAGE_SQL = _SHIFTS_AND_OBS + """,
+m AS (SELECT sh.shift_report_id, count(*) AS n FROM sh JOIN ob
+        ON ob.site = sh.site AND ob.start_ts >= sh.start_time_converted AND ob.start_ts < sh.end_time_converted
+      GROUP BY 1)
+SELECT sh.shift_report_id, sh.site, sh.start_time_converted, sh.end_time_converted,
+       coalesce(m.n, 0) AS n_observations
+FROM sh LEFT JOIN m USING (shift_report_id)"""
+
+#: Each located observation with the smallest shift at its site containing its start.
+OBSERVATION_SHIFT_ATTRIBUTION_SQL = _SHIFTS_AND_OBS + """,
+m AS (SELECT ob.id, min(sh.shift_report_id) AS shift_report_id FROM ob JOIN sh
+        ON ob.site = sh.site AND ob.start_ts >= sh.start_time_converted AND ob.start_ts < sh.end_time_converted
+      GROUP BY 1)
+SELECT ob.id, ob.site, ob.start_ts, m.shift_report_id FROM ob LEFT JOIN m USING (id) WHERE ob.site IS NOT NULL"""
+
+#: Shifts with nothing captured, per site and month.
+UNCAPTURED_SHIFT_SHARE_SQL = f"""
+WITH cov AS ({SHIFT_CAPTURE_COVERAGE_SQL})
+SELECT site, CAST(date_trunc('month', start_time_converted) AS DATE) AS period, count(*) AS n_shifts,
+       count(*) FILTER (WHERE n_observations = 0) AS n_uncaptured,
+       count(*) FILTER (WHERE n_observations = 0) / count(*) AS share
+FROM cov GROUP BY ALL"""
+
+#: Episodes by site, start hour and shift staff count.
+DEPTH_BY_STAFFING_SQL = "WITH " + episode_ctes_sql(0) + f""",
+latest AS ({SHIFT_REPORT_LATEST_SQL}),
+sh AS (SELECT *, lower(trim(location)) AS site FROM latest WHERE start_time_converted IS NOT NULL),
+ep AS (SELECT observer, _ep, min(start_ts) AS episode_start, max(end_ts) AS episode_end FROM e GROUP BY ALL),
+att AS (SELECT e.observer, e._ep, e.id, lower(trim(e.location)) AS site, min(sh.shift_report_id) AS sid
+        FROM e JOIN sh ON lower(trim(e.location)) = sh.site
+         AND e.start_ts >= sh.start_time_converted AND e.start_ts < sh.end_time_converted
+        GROUP BY ALL),
+ps AS (SELECT observer, _ep, site, count(*) AS n, min(sid) AS sid FROM att GROUP BY ALL),
+pick AS (SELECT *, row_number() OVER (PARTITION BY observer, _ep ORDER BY n DESC, sid) AS _rn FROM ps),
+rows AS (SELECT pick.site, CAST(hour(ep.episode_start) AS INTEGER) AS start_hour, sh.staff,
+                epoch(ep.episode_end - ep.episode_start) AS el
+         FROM pick JOIN ep USING (observer, _ep) LEFT JOIN sh ON sh.shift_report_id = pick.sid
+         WHERE pick._rn = 1)
+SELECT site, start_hour, staff, count(*) AS n_episodes, CAST(sum(el) AS BIGINT) AS total_seconds,
+       avg(el) AS mean_seconds
+FROM rows GROUP BY ALL"""

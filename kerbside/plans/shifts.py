@@ -18,6 +18,7 @@ from kerbside.operators.columns import preview
 from kerbside.operators.relational import attach_by_key, latest_by_key
 from kerbside.plans.common import report_filed_at, with_shift_times
 from kerbside.plans.loads import SHIFT_MEASURES_SQL, resolve_shifts, shift_measures
+from kerbside.plans.patients import histogram_sql
 from kerbside.sources.extracts import SHIFT_REPORTS, read_extract
 
 #: Service measures summed per site and period.
@@ -355,3 +356,6 @@ r AS (
   FROM ranked)
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+#: Ten equal-width bins of each shift measure over all reports as filed.
+SHIFT_MEASURE_HISTOGRAM_SQL = histogram_sql("shift_reports", REPORT_MEASURES)

@@ -31,9 +31,15 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.functions.headers import normalize_headers
 from kerbside.functions.text import site_key
 from kerbside.plans.common import default_target
-from kerbside.plans.loads import indicator_rollup, resolve_shifts
-from kerbside.plans.observations import classify, clean_observations, episodes
-from kerbside.plans.shifts import latest_versions
+from kerbside.plans.loads import DIAGNOSIS_ROLLUP_SQL, indicator_rollup, resolve_shifts
+from kerbside.plans.observations import (
+    CONVERSATION_EPISODES_SQL,
+    OBSERVATION_CLEAN_SQL,
+    classify,
+    clean_observations,
+    episodes,
+)
+from kerbside.plans.shifts import SHIFT_REPORT_LATEST_SQL, latest_versions
 from kerbside.session import output_root
 from kerbside.sources.extracts import DIAGNOSIS, OBSERVATIONS, SHIFT_REPORTS, extract_path
 from kerbside.streaming.sinks import KeyedTable, is_directory
@@ -169,3 +175,19 @@ def observation_stream_episodes(spark: SparkSession, source_dir: str) -> DataFra
     sink, ck = _run_dirs(spark, source_dir, "episodes")
     _run(start_episodes(spark, source_dir, sink, ck))
     return KeyedTable(sink + "/episodes", ["observer"]).read(spark).select(*EPISODE_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw extracts)
+
+#: After the whole extract has arrived, each stream equals its batch job.
+INDICATOR_STREAM_ROLLUP_SQL = DIAGNOSIS_ROLLUP_SQL
+SHIFT_REPORT_STREAM_UPSERT_SQL = SHIFT_REPORT_LATEST_SQL
+OBSERVATION_STREAM_EPISODES_SQL = CONVERSATION_EPISODES_SQL
+
+#: Clean observations, one per id, per site and start hour.
+OBSERVATION_STREAM_HOURLY_COUNTS_SQL = (
+    "WITH o AS (" + OBSERVATION_CLEAN_SQL + "),\n"
+    "d AS (SELECT DISTINCT ON (id) * FROM o)\n"
+    "SELECT lower(trim(location)) AS site, date_trunc('hour', start_ts) AS window_start, count(*) AS n,\n"
+    "       sum(duration_sec) AS total_seconds\n"
+    "FROM d GROUP BY ALL")
