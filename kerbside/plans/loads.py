@@ -47,7 +47,15 @@ from kerbside.sources.extracts import (
     read_extract,
     read_raw,
 )
-from kerbside.sources.targets import PublishError, Target, manifest, publish, write_counted
+from kerbside.sources.targets import (
+    DEFAULT_CONCURRENCY,
+    PublishError,
+    Target,
+    manifest,
+    publish,
+    run_all,
+    write_counted,
+)
 
 log = logging.getLogger("kerbside.loads")
 
@@ -141,9 +149,10 @@ def wide_split_outputs(df: DataFrame, prefixes: Sequence[str] = FAMILY_PREFIXES,
     return outputs
 
 
-def publish_patient_split(spark: SparkSession, source_dir: str, target: Target) -> list[tuple[str, int, int]]:
+def publish_patient_split(spark: SparkSession, source_dir: str, target: Target,
+                          concurrency: int = DEFAULT_CONCURRENCY) -> list[tuple[str, int, int]]:
     patients = read_extract(spark, source_dir, PATIENTS)
-    return publish(patients, wide_split_outputs(patients), target)
+    return publish(patients, wide_split_outputs(patients), target, concurrency=concurrency)
 
 
 def patient_wide_split(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
@@ -259,9 +268,11 @@ def shift_measures_load(spark: SparkSession, source_dir: str, target: Target | N
     return target.read(spark, SHIFT_TABLE)
 
 
-def publish_observations(spark: SparkSession, source_dir: str, target: Target) -> list[tuple[str, int, int]]:
+def publish_observations(spark: SparkSession, source_dir: str, target: Target,
+                         concurrency: int = DEFAULT_CONCURRENCY) -> list[tuple[str, int, int]]:
     obs = read_extract(spark, source_dir, OBSERVATIONS)
-    return publish(obs, {TANDM_MASTER_TABLE: observation_master, TANDM_TASK_TABLE: observation_task}, target)
+    return publish(obs, {TANDM_MASTER_TABLE: observation_master, TANDM_TASK_TABLE: observation_task}, target,
+                   concurrency=concurrency)
 
 
 def observation_master_load(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
@@ -278,34 +289,33 @@ def observation_task_load(spark: SparkSession, source_dir: str, target: Target |
     return target.read(spark, TANDM_TASK_TABLE)
 
 
-def load_all(spark: SparkSession, source_dir: str, target: Target) -> list[tuple[str, int, int]]:
-    """Run every load in turn and publish the fifteen tables by overwrite.
+def load_all(spark: SparkSession, source_dir: str, target: Target,
+             concurrency: int = DEFAULT_CONCURRENCY) -> list[tuple[str, int, int]]:
+    """Run every load and publish the fifteen tables by overwrite.
 
-    Each table is replaced whole, so a rerun, or a rerun after a stop
-    part-way, converges to one clean run.  A failing load does not stop the
-    others; all failures are raised together, naming each table.
+    The loads are independent and run as concurrent Spark jobs.  Each table
+    is replaced whole, so a rerun, or a rerun after a stop part-way,
+    converges to one clean run.  A failing load does not stop the others;
+    all failures are raised together, naming each table.
     """
-    written: list[tuple[str, int, int]] = []
+    steps = {"patients": lambda: publish_patient_split(spark, source_dir, target, concurrency)}
+    for kind in INDICATOR_EXTRACTS:
+        steps[detail_table(kind)] = lambda k=kind: [publish_detail(spark, source_dir, k, target)]
+        steps[rollup_table(kind)] = lambda k=kind: [publish_rollup(spark, source_dir, k, target)]
+    steps[SHIFT_TABLE] = lambda: [write_counted(shift_measures(spark, source_dir), target, SHIFT_TABLE)]
+    steps["observations"] = lambda: publish_observations(spark, source_dir, target, concurrency)
+    step_tables = {"patients": [MASTER_TABLE] + [family_table(p) for p in FAMILY_PREFIXES],
+                   "observations": [TANDM_MASTER_TABLE, TANDM_TASK_TABLE]}
+    results, errors = run_all(steps, concurrency)
+    written: list[tuple[str, int, int]] = [row for name in steps if name in results for row in results[name]]
     failures: dict[str, BaseException] = {}
-
-    def attempt(names: Sequence[str], step):
-        try:
-            result = step()
-            written.extend(result if isinstance(result, list) else [result])
-        except PublishError as err:
+    for name, err in errors.items():
+        if isinstance(err, PublishError):
             written.extend(err.written)
             failures.update(err.failures)
-        except Exception as err:  # recorded against every table of the step
-            for name in names:
-                failures[name] = err
-
-    attempt([MASTER_TABLE] + [family_table(p) for p in FAMILY_PREFIXES],
-            lambda: publish_patient_split(spark, source_dir, target))
-    for kind in INDICATOR_EXTRACTS:
-        attempt([detail_table(kind)], lambda k=kind: publish_detail(spark, source_dir, k, target))
-        attempt([rollup_table(kind)], lambda k=kind: publish_rollup(spark, source_dir, k, target))
-    attempt([SHIFT_TABLE], lambda: write_counted(shift_measures(spark, source_dir), target, SHIFT_TABLE))
-    attempt([TANDM_MASTER_TABLE, TANDM_TASK_TABLE], lambda: publish_observations(spark, source_dir, target))
+        else:
+            for table in step_tables.get(name, [name]):
+                failures[table] = err
     if failures:
         raise PublishError(failures, written)
     return written

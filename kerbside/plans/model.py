@@ -12,7 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark import StorageLevel
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +44,9 @@ def risk_pipeline(df: DataFrame, label: str = LABEL, excluded: Sequence[str] = E
     if text:
         stages.append(StringIndexer(inputCols=text, outputCols=indexed, handleInvalid="keep"))
         stages.append(OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=imputed + onehot, outputCol="_raw", handleInvalid="keep"))
-    stages.append(StandardScaler(inputCol="_raw", outputCol="_features"))
-    stages.append(LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.01, maxIter=50))
+    stages.append(VectorAssembler(inputCols=imputed + onehot, outputCol="_features", handleInvalid="keep"))
+    # Features are standardised inside the regression.
+    stages.append(LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.01, maxIter=30))
     return Pipeline(stages=stages)
 
 
@@ -58,12 +59,20 @@ def _prepared(df: DataFrame, label: str, excluded: Sequence[str] = EXCLUDED) ->
 
 def fit_and_score(patients: DataFrame, model_path: str | None = None, label: str = LABEL,
                   score_quarters: Sequence[str] = SCORE_QUARTERS) -> DataFrame:
-    """Fit on quarters before the first scored one and return ``(patientid, score)`` for the scored ones."""
+    """Fit on quarters before the first scored one and return ``(patientid, score)`` for the scored ones.
+
+    The de-duplicated training rows are persisted while the pipeline is
+    fitted, since every stage and optimiser iteration passes over them.
+    """
     distinct = patients.dropDuplicates().where(F.col(label).isNotNull())
     data = _prepared(distinct, label)
     first = min(score_quarters)
     train = data.where(F.col("quartername").isNotNull() & (F.col("quartername") < first))
-    model = risk_pipeline(patients, label).fit(train)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = risk_pipeline(patients, label).fit(train)
+    finally:
+        train.unpersist()
     if model_path:
         model.write().overwrite().save(model_path)
         model = PipelineModel.load(model_path)

@@ -39,40 +39,47 @@ def classify(df: DataFrame) -> DataFrame:
     return d.withColumn("reason", reason)
 
 
-def clean_observations(df: DataFrame) -> DataFrame:
-    """One typed row per kept observation (headers already normalised).
+def distinct_classified(df: DataFrame) -> DataFrame:
+    """Each distinct row once, with ``_copies`` (how often it occurs), parsed times and ``reason``.
 
-    Exact copies are collapsed by an aggregation over the whole row, which
-    reduces repeats on the map side before any shuffle.
+    Exact copies are collapsed first, by an aggregation whose map-side step
+    merges repeats before the shuffle; the time parsing then runs once per
+    distinct row, spread over the post-shuffle tasks.
     """
-    raw_cols = df.columns
-    kept = classify(df).where(F.col("reason").isNull()).select(*raw_cols).dropDuplicates()
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return classify(counted)
+
+
+def _clean_columns(classified: DataFrame) -> DataFrame:
     primary, secondary = split_levels("task")
-    return kept.select(
+    return classified.select(
         "id", "observer", "observed", "location", "task_type",
         primary.alias("primary_task"), secondary.alias("secondary_task"),
-        observation_time("start_time").alias("start_ts"), observation_time("end_time").alias("end_ts"),
-        "duration_sec", "hour_of_day",
+        "start_ts", "end_ts", "duration_sec", "hour_of_day",
     )
 
 
+def clean_observations(df: DataFrame) -> DataFrame:
+    """One typed row per kept observation (headers already normalised); exact copies count once."""
+    return _clean_columns(distinct_classified(df).where(F.col("reason").isNull()))
+
+
 def rejected_observations(df: DataFrame) -> DataFrame:
     """``id, reason, action, start_time, end_time`` for every rejected row.
 
-    Rows breaking a rule keep their reason.  Of ``k`` identical kept rows,
-    ``k - 1`` are listed as ``duplicate``; the copies are counted per distinct
-    row and expanded again, so no group is ever gathered into one task.
+    A distinct row breaking a rule is listed once per copy with its reason;
+    of ``k`` identical kept rows, ``k - 1`` are listed as ``duplicate``.
+    Copies are counted and expanded again, so no group is gathered into one
+    task.
     """
-    raw_cols = df.columns
-    c = classify(df)
-    ruled = c.where(F.col("reason").isNotNull()).select("id", "reason", "action", "start_time", "end_time")
-    copies = (c.where(F.col("reason").isNull()).select(*raw_cols)
-               .groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_k"))
-               .where(F.col("_k") > 1)
-               .select("id", "action", "start_time", "end_time",
-                       F.explode(F.sequence(F.lit(2), F.col("_k"))).alias("_copy"))
-               .select("id", F.lit("duplicate").alias("reason"), "action", "start_time", "end_time"))
-    return ruled.unionByName(copies)
+    c = distinct_classified(df)
+    broken = F.col("reason").isNotNull()
+    first = F.when(broken, F.lit(1)).otherwise(F.lit(2))
+    return (c.where(broken | (F.col("_copies") > 1))
+             .select("id", F.coalesce(F.col("reason"), F.lit("duplicate")).alias("reason"),
+                     "action", "start_time", "end_time",
+                     F.explode(F.sequence(first, F.col("_copies"))).alias("_copy"))
+             .drop("_copy"))
 
 
 def clean_log(spark: SparkSession, source_dir: str) -> DataFrame:

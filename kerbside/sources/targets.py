@@ -12,6 +12,7 @@ rows, creating the table on first use; rerunning an append duplicates rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -122,25 +123,48 @@ class PublishError(RuntimeError):
         super().__init__("failed to publish " + str(len(failures)) + " table(s):\n" + "\n".join(lines))
 
 
+#: Tables written at the same time by :func:`publish` and :func:`run_all`.
+DEFAULT_CONCURRENCY = 4
+
+
+def run_all(steps: Mapping[str, Callable[[], object]], concurrency: int = DEFAULT_CONCURRENCY
+            ) -> tuple[dict[str, object], dict[str, BaseException]]:
+    """Run independent write steps as concurrent Spark jobs; return results and failures by name.
+
+    Spark schedules jobs submitted from several threads side by side, so the
+    fixed cost of each small job overlaps with the others and large jobs
+    share the executors.
+    """
+    results: dict[str, object] = {}
+    failures: dict[str, BaseException] = {}
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as err:  # reported with the others once all steps ran
+                failures[name] = err
+    return results, failures
+
+
 def publish(source: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataFrame]],
-            target: Target, mode: str = "overwrite") -> list[tuple[str, int, int]]:
+            target: Target, mode: str = "overwrite", concurrency: int = DEFAULT_CONCURRENCY
+            ) -> list[tuple[str, int, int]]:
     """Write several tables derived from one source, reading the source once.
 
     The source is persisted (memory, spilling to disk) while the outputs are
-    written and released afterwards.  A failing output does not stop the
-    others; failures are raised together once every output was tried.
+    written, concurrently, and released afterwards.  A failing output does
+    not stop the others; failures are raised together once every output was
+    tried.
     """
     cached = source.persist(StorageLevel.MEMORY_AND_DISK)
-    written: list[tuple[str, int, int]] = []
-    failures: dict[str, BaseException] = {}
     try:
-        for table, build in outputs.items():
-            try:
-                written.append(write_counted(build(cached), target, table, mode))
-            except Exception as err:  # a failed table is reported with the others
-                failures[table] = err
+        steps = {table: (lambda t=table, b=build: write_counted(b(cached), target, t, mode))
+                 for table, build in outputs.items()}
+        results, failures = run_all(steps, concurrency)
     finally:
         cached.unpersist()
+    written = [results[t] for t in outputs if t in results]
     if failures:
         raise PublishError(failures, written)
     return written
