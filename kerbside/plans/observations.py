@@ -50,7 +50,8 @@ def distinct_classified(df: DataFrame) -> DataFrame:
     return classify(counted)
 
 
-def _clean_columns(classified: DataFrame) -> DataFrame:
+def clean_columns(classified: DataFrame) -> DataFrame:
+    """The typed columns of a cleaned observation, from classified rows."""
     primary, secondary = split_levels("task")
     return classified.select(
         "id", "observer", "observed", "location", "task_type",
@@ -61,7 +62,7 @@ def _clean_columns(classified: DataFrame) -> DataFrame:
 
 def clean_observations(df: DataFrame) -> DataFrame:
     """One typed row per kept observation (headers already normalised); exact copies count once."""
-    return _clean_columns(distinct_classified(df).where(F.col("reason").isNull()))
+    return clean_columns(distinct_classified(df).where(F.col("reason").isNull()))
 
 
 def rejected_observations(df: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ arrived the sink holds exactly the batch job's result.
 * ``observation_stream_hourly_counts``: streaming de-duplication of ids and a
   streaming aggregation per site and hour; no watermark is set, so late rows
   still count in their own window.
-* ``observation_stream_episodes``: each batch's cleaned rows are added to a
-  de-duplicated observation store bucketed by observer, and the episodes of
-  the touched observer buckets are recomputed with the batch operator, so
-  episodes bridged by a late row merge.
+* ``observation_stream_episodes``: ids are de-duplicated in the stream's
+  state store; each batch's new intervals are merged with the stored
+  episodes they touch, so episodes bridged by a late row merge, and only
+  the observer buckets involved are rewritten.
 """
 
 from __future__ import annotations
@@ -36,9 +36,9 @@ from kerbside.plans.observations import (
     CONVERSATION_EPISODES_SQL,
     OBSERVATION_CLEAN_SQL,
     classify,
-    clean_observations,
-    episodes,
+    clean_columns,
 )
+from kerbside.operators.intervals import label_episodes, time_bucket
 from kerbside.plans.shifts import SHIFT_REPORT_LATEST_SQL, latest_versions
 from kerbside.session import output_root
 from kerbside.sources.extracts import DIAGNOSIS, OBSERVATIONS, SHIFT_REPORTS, extract_path
@@ -121,19 +121,107 @@ def start_hourly_counts(spark: SparkSession, source_dir: str, sink: str, checkpo
     return _start(counts, lambda df, _id: table.merge(df), checkpoint, "update", available_now)
 
 
+def episode_table(sink: str, buckets: int = 64) -> KeyedTable:
+    return KeyedTable(sink, ["observer"], buckets=buckets)
+
+
+def _touching(stored: DataFrame, new: DataFrame, gap_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
+    """Stored episodes of the same observer that overlap a new interval within ``gap_seconds``.
+
+    Both sides are spread over the hour buckets they cover (widened by the
+    gap), so the match is an equi-join on (observer, bucket) plus the overlap
+    test, never a comparison of every episode with every new row.
+    """
+    gap = F.lit(gap_seconds)
+
+    def spread(df, start, end, prefix):
+        lo = F.timestamp_add("SECOND", -gap, F.col(start))
+        hi = F.timestamp_add("SECOND", gap, F.col(end))
+        return df.select(
+            F.col("_okey").alias(prefix + "okey"), F.col(start).alias(prefix + "s"), F.col(end).alias(prefix + "e"),
+            F.explode(F.sequence(time_bucket(lo, bucket_seconds), time_bucket(hi, bucket_seconds))).alias(prefix + "b"))
+
+    st = spread(stored, "episode_start", "episode_end", "_st_")
+    nw = spread(new, "start_ts", "end_ts", "_nw_")
+    hit = st.join(nw, (F.col("_st_okey") == F.col("_nw_okey")) & (F.col("_st_b") == F.col("_nw_b"))).where(
+        (F.col("_st_s") <= F.timestamp_add("SECOND", gap, F.col("_nw_e")))
+        & (F.col("_nw_s") <= F.timestamp_add("SECOND", gap, F.col("_st_e"))))
+    return hit.select(F.col("_st_okey").alias("_okey"), F.col("_st_s").alias("episode_start")).distinct()
+
+
+def merge_new_intervals(stored: DataFrame | None, new: DataFrame, gap_seconds: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Merge new cleaned observations into stored episodes.
+
+    Returns ``(replaced, merged)``: the keys ``(_okey, episode_start)`` of
+    stored episodes absorbed by the merge, and the merged episodes that take
+    their place.  Stored episodes are maximal (no two touch), so only new
+    intervals can bridge them: the new rows and the stored episodes they
+    touch are merged as weighted intervals, and every other stored episode
+    stays as it is.
+    """
+    okey = F.coalesce(F.concat(F.lit("v:"), F.col("observer")), F.lit("n"))
+    rows = new.select(okey.alias("_okey"), "observer", "start_ts", "end_ts",
+                      F.lit(1).cast("long").alias("n_observations"),
+                      F.when(F.col("primary_task").isNotNull(), F.array("primary_task"))
+                       .otherwise(F.array().cast("array<string>")).alias("tasks"))
+    if stored is None:
+        replaced = rows.sparkSession.createDataFrame([], "_okey string, episode_start timestamp_ntz")
+        pieces = rows
+    else:
+        keyed = stored.withColumn("_okey", okey)
+        replaced = _touching(keyed, rows, gap_seconds)
+        absorbed = (keyed.join(replaced, ["_okey", "episode_start"])
+                    .select("_okey", "observer", F.col("episode_start").alias("start_ts"),
+                            F.col("episode_end").alias("end_ts"), "n_observations", "tasks"))
+        pieces = rows.unionByName(absorbed)
+    labelled = label_episodes(pieces, "_okey", "start_ts", "end_ts", gap_seconds=gap_seconds)
+    merged = labelled.groupBy("_okey", "episode_start").agg(
+        F.first("observer", ignorenulls=True).alias("observer"),
+        F.max("end_ts").alias("episode_end"),
+        F.sum("n_observations").alias("n_observations"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("tasks")))).alias("tasks"))
+    return replaced, merged.select("observer", "episode_start", "episode_end", "n_observations", "tasks")
+
+
 def start_episodes(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-                   available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Maintain conversation episodes in ``sink`` (with a de-duplicated observation store beside it)."""
+                   available_now: bool = True, max_files_per_trigger: int | None = None,
+                   gap_seconds: int = 0) -> StreamingQuery:
+    """Maintain conversation episodes in ``sink`` as observation rows arrive.
+
+    Rows are cleaned per row and de-duplicated by id in the stream's state
+    store, so each batch sees only first-seen observations.  A batch merges
+    its rows with the stored episodes they touch and rewrites the observer
+    buckets involved.  Replaying a batch after a failure is harmless: the
+    state store does not pass its ids again, and the rewrite of a bucket is
+    computed from the table as it stands.
+    """
     obs = stream_extract(spark, source_dir, OBSERVATIONS, max_files_per_trigger)
-    store = KeyedTable(sink + "/observations", ["observer"])
-    eps = KeyedTable(sink + "/episodes", ["observer"])
+    fresh = classify(obs).where(F.col("reason").isNull()).dropDuplicates(["id"])
+    table = episode_table(sink)
 
     def handle(batch: DataFrame, _id: int) -> None:
-        touched = store.merge(clean_observations(batch), combine=lambda u: u.dropDuplicates(["id"]))
-        if touched:
-            eps.replace_buckets(episodes(store.read_buckets(spark, touched)), touched)
-
-    return _start(obs, handle, checkpoint, "append", available_now)
+        new = clean_columns(batch)
+        touched = sorted(r[0] for r in new.select(table.bucket_of()).distinct().collect())
+        if not touched:
+            return
+        stored = table.read_buckets(spark, touched) if table.exists(spark) else None
+        replaced, merged = merge_new_intervals(stored, new, gap_seconds)
+        if stored is None:
+            table.replace_buckets(merged, touched)
+            return
+        okey = F.coalesce(F.concat(F.lit("v:"), F.col("observer")), F.lit("n"))
+        kept = stored.withColumn("_okey", okey).join(replaced, ["_okey", "episode_start"], "left_anti").drop("_okey")
+        table.replace_buckets(kept.unionByName(merged), touched)
+
+    return _start(fresh, handle, checkpoint, "append", available_now)
+
+
+def read_episodes(spark: SparkSession, sink: str) -> DataFrame:
+    """The episode table in the columns of the batch episode job."""
+    return episode_table(sink).read(spark).select(
+        "observer", "episode_start", "episode_end", "n_observations",
+        F.size("tasks").cast("long").alias("n_tasks"),
+        F.timestamp_diff("SECOND", F.col("episode_start"), F.col("episode_end")).alias("elapsed_seconds"))
 
 
 def _run_dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
@@ -174,7 +262,7 @@ def observation_stream_episodes(spark: SparkSession, source_dir: str) -> DataFra
     """Run the streaming episode maintenance over the whole log; return the episode table."""
     sink, ck = _run_dirs(spark, source_dir, "episodes")
     _run(start_episodes(spark, source_dir, sink, ck))
-    return KeyedTable(sink + "/episodes", ["observer"]).read(spark).select(*EPISODE_COLUMNS)
+    return read_episodes(spark, sink)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, over the raw extracts)

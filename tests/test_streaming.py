@@ -71,8 +71,25 @@ def test_episode_stream_merges_bridged_episodes(spark, scratch, sf0001):
     sink, ck = root + "/sink", root + "/ck"
     jobs.start_episodes(spark, root, sink, ck, max_files_per_trigger=1).awaitTermination()
     want = episodes(clean_observations(read_extract(spark, sf0001, "observations")))
-    got = KeyedTable(sink + "/episodes", ["observer"]).read(spark)
-    assert same_rows(got.select(*jobs.EPISODE_COLUMNS), want)
+    assert same_rows(jobs.read_episodes(spark, sink), want)
+
+
+def test_merge_new_intervals_bridges_stored_episodes(spark):
+    import datetime as dt
+    t = lambda m: dt.datetime(2020, 1, 1, 10, 0) + dt.timedelta(minutes=m)
+    stored = spark.createDataFrame(
+        [("a", t(0), t(10), 2, ["x"]), ("a", t(20), t(30), 1, ["y"]), ("a", t(50), t(55), 1, []),
+         (None, t(0), t(5), 1, ["z"])],
+        "observer string, episode_start timestamp_ntz, episode_end timestamp_ntz, n_observations long, tasks array<string>")
+    new = spark.createDataFrame(
+        [(1, "a", t(9), t(21), "y"), (2, None, t(5), t(6), None), (3, "b", t(0), t(1), "q")],
+        "id long, observer string, start_ts timestamp_ntz, end_ts timestamp_ntz, primary_task string")
+    replaced, merged = jobs.merge_new_intervals(stored, new)
+    assert sorted((r._okey, r.episode_start) for r in replaced.collect()) == sorted(
+        [("v:a", t(0)), ("v:a", t(20)), ("n", t(0))])
+    got = sorted(((r.observer or ""), r.episode_start, r.episode_end, r.n_observations, tuple(r.tasks))
+                 for r in merged.collect())
+    assert got == sorted([("a", t(0), t(30), 4, ("x", "y")), ("", t(0), t(6), 2, ("z",)), ("b", t(0), t(1), 1, ("q",))])
 
 
 def test_hourly_stream_counts_each_id_once(spark, scratch, sf0001):
