@@ -32,12 +32,9 @@ def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(epoch_seconds(ts) / F.lit(bucket_seconds)).cast("long")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = None
-    for lc, rc in pairs:
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
-    return cond
+def _group_key(c: Column) -> Column:
+    """A non-NULL text key that is equal for equal values and for NULLs, and distinct otherwise."""
+    return F.coalesce(F.concat(F.lit("v:"), c.cast("string")), F.lit("n"))
 
 
 def label_episodes(df: DataFrame, by: str, start: str, end: str, tiebreak: Sequence[str] = (),
@@ -52,25 +49,29 @@ def label_episodes(df: DataFrame, by: str, start: str, end: str, tiebreak: Seque
     that opens it.  For every column ``c`` in ``carry``, ``prev_<c>`` holds
     that column of the row before in the same episode (NULL on the first
     row; use ``is_first`` to tell it from a NULL value).
+
+    ``by`` is replaced by a non-NULL key for partitioning and joins, so the
+    joins with the per-bucket summaries are plain equi-joins and reuse the
+    windows' partitioning.
     """
     order = [F.col(start), F.col(end)] + [F.col(t) for t in tiebreak]
-    d = df.withColumn("_bucket", time_bucket(F.col(start), bucket_seconds))
+    d = df.withColumns({"_key": _group_key(F.col(by)), "_bucket": time_bucket(F.col(start), bucket_seconds)})
 
     # Summary 1, one row per (key, bucket): largest end, and the carried values of the last row.
     last_key = F.struct(*order)
     s1_aggs = [F.max(end).alias("_bmax")]
     if carry:
         s1_aggs.append(F.max_by(F.struct(*[F.col(c) for c in carry]), last_key).alias("_blast"))
-    s1 = d.groupBy(by, "_bucket").agg(*s1_aggs)
-    wb = Window.partitionBy(by).orderBy("_bucket")
+    s1 = d.groupBy("_key", "_bucket").agg(*s1_aggs)
+    wb = Window.partitionBy("_key").orderBy("_bucket")
     s1 = s1.select(
-        F.col(by).alias("_s1_by"), F.col("_bucket").alias("_s1_bucket"),
+        "_key", "_bucket",
         F.max("_bmax").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_end"),
         *([F.lag("_blast", 1).over(wb).alias("_carry_last")] if carry else []),
     )
-    d = d.join(s1, _null_safe_on(d, s1, [(by, "_s1_by"), ("_bucket", "_s1_bucket")])).drop("_s1_by", "_s1_bucket")
+    d = d.join(s1, ["_key", "_bucket"])
 
-    w = Window.partitionBy(by, "_bucket").orderBy(*order)
+    w = Window.partitionBy("_key", "_bucket").orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     prev_max = F.greatest(F.max(end).over(before), F.col("_carry_end"))
     d = d.withColumn("is_first", prev_max.isNull()
@@ -88,14 +89,12 @@ def label_episodes(df: DataFrame, by: str, start: str, end: str, tiebreak: Seque
 
     # Summary 2, one row per (key, bucket): start of the last episode opened in it,
     # carried forward to later buckets whose first rows continue that episode.
-    s2 = d.groupBy(by, "_bucket").agg(F.max(F.when(F.col("is_first"), F.col(start))).alias("_bstart"))
-    s2 = s2.select(
-        F.col(by).alias("_s2_by"), F.col("_bucket").alias("_s2_bucket"),
-        F.max("_bstart").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_start"),
-    )
-    d = d.join(s2, _null_safe_on(d, s2, [(by, "_s2_by"), ("_bucket", "_s2_bucket")]))
+    s2 = d.groupBy("_key", "_bucket").agg(F.max(F.when(F.col("is_first"), F.col(start))).alias("_bstart"))
+    s2 = s2.select("_key", "_bucket",
+                   F.max("_bstart").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_start"))
+    d = d.join(s2, ["_key", "_bucket"])
     d = d.withColumn("episode_start", F.coalesce(F.col("_local_start"), F.col("_carry_start")))
-    return d.drop("_s2_by", "_s2_bucket", "_bucket", "_carry_end", "_carry_last", "_local_start", "_carry_start")
+    return d.drop("_key", "_bucket", "_carry_end", "_carry_last", "_local_start", "_carry_start")
 
 
 def merge_intervals(df: DataFrame, by: str, start: str, end: str, tiebreak: Sequence[str] = (),
