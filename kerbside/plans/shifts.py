@@ -214,21 +214,52 @@ def current_shifts_all(spark: SparkSession, source_dir: str) -> DataFrame:
 __all__ = ["resolve_shifts", "with_shift_times"]
 
 
+def shift_refiling_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Re-filed reports: versions, first and latest filing times, and the measures that changed.
+
+    One aggregation per id takes the earliest and the current version (by
+    the version order of :func:`version_order`), so a heavily re-filed id is
+    reduced map-side.  ``changed_measures`` lists, in report order, the
+    measures whose value differs between the two (NULL and a value differ).
+    """
+    resolved = shift_measures(spark, source_dir)
+    order = version_order()
+    version = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
+                       *[F.col(c).alias(c) for c in resolved.columns])
+    per_id = resolved.groupBy("shift_report_id").agg(
+        F.count(F.lit(1)).alias("n_versions"), F.min(version).alias("_first"), F.max(version).alias("_last"))
+    changed = F.filter(F.array(*[F.when(~F.col(f"_first.{m}").eqNullSafe(F.col(f"_last.{m}")), F.lit(m))
+                                 for m in REPORT_MEASURES]), lambda x: x.isNotNull())
+    return (per_id.where(F.col("n_versions") > 1)
+                  .select("shift_report_id", "n_versions",
+                          F.col("_first.shift_report_date").alias("first_filed"),
+                          F.col("_last.shift_report_date").alias("latest_filed"),
+                          changed.alias("changed_measures")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, over the raw extracts)
 
 #: Filing time R of a report, strictly parsed.
 REPORT_TS_SQL = (r"CASE WHEN regexp_full_match(shift_report_date, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]') "
                  r"THEN try_strptime(shift_report_date, '%d/%m/%Y %I:%M:%S %p') END")
 
+_VERSION_COLUMNS = (
+    "shift_report_date", "start_time", "end_time", "location", "staff", "volunteers", "nursing_consult",
+    "medical_consult", "nurse_practitioner_consult", "allied_health", "mental_health", "health_education",
+    "medical_education", "referrals", "services", "patient_conversation", "service_conversation",
+    "substance_conversation", "suicide_conversation", "turned_away", "rating", "comments",
+)
+
+
+def _version_order_sql(latest_first: bool = True) -> str:
+    """Report versions ordered as the latest-filing rule ranks them, latest or earliest first."""
+    flag, direction = ("DESC", "DESC NULLS LAST") if latest_first else ("ASC", "ASC NULLS FIRST")
+    return (f"({REPORT_TS_SQL}) IS NOT NULL {flag}, ({REPORT_TS_SQL}) {direction}, "
+            + ", ".join(f"{c} {direction}" for c in _VERSION_COLUMNS))
+
+
 #: Version order: parsed R first, later R first, then every column, greatest first with NULL lowest.
-VERSION_ORDER_SQL = f"""({REPORT_TS_SQL}) IS NOT NULL DESC, ({REPORT_TS_SQL}) DESC,
-  shift_report_date DESC NULLS LAST, start_time DESC NULLS LAST, end_time DESC NULLS LAST, location DESC NULLS LAST,
-  staff DESC NULLS LAST, volunteers DESC NULLS LAST, nursing_consult DESC NULLS LAST, medical_consult DESC NULLS LAST,
-  nurse_practitioner_consult DESC NULLS LAST, allied_health DESC NULLS LAST, mental_health DESC NULLS LAST,
-  health_education DESC NULLS LAST, medical_education DESC NULLS LAST, referrals DESC NULLS LAST,
-  services DESC NULLS LAST, patient_conversation DESC NULLS LAST, service_conversation DESC NULLS LAST,
-  substance_conversation DESC NULLS LAST, suicide_conversation DESC NULLS LAST, turned_away DESC NULLS LAST,
-  rating DESC NULLS LAST, comments DESC NULLS LAST"""
+VERSION_ORDER_SQL = _version_order_sql()
 
 #: Current version of every report id.
 SHIFT_REPORT_LATEST_SQL = f"""
@@ -359,3 +390,18 @@ SELECT * FROM r WHERE len(reasons) > 0
 
 #: Ten equal-width bins of each shift measure over all reports as filed.
 SHIFT_MEASURE_HISTOGRAM_SQL = histogram_sql("shift_reports", REPORT_MEASURES)
+
+#: Re-filed reports with the measures changed between the first and the current version.
+SHIFT_REFILING_CHANGES_SQL = f"""
+WITH resolved AS ({SHIFT_MEASURES_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY shift_report_id ORDER BY {VERSION_ORDER_SQL}) AS _last_rank,
+                     row_number() OVER (PARTITION BY shift_report_id ORDER BY {_version_order_sql(False)}) AS _first_rank,
+                     count(*) OVER (PARTITION BY shift_report_id) AS n_versions
+           FROM resolved),
+f AS (SELECT * FROM ranked WHERE _first_rank = 1 AND n_versions > 1),
+l AS (SELECT * FROM ranked WHERE _last_rank = 1 AND n_versions > 1)
+SELECT f.shift_report_id, f.n_versions, f.shift_report_date AS first_filed, l.shift_report_date AS latest_filed,
+       list_filter([{", ".join(f"CASE WHEN f.{m} IS DISTINCT FROM l.{m} THEN '{m}' END" for m in REPORT_MEASURES)}],
+                   lambda x: x IS NOT NULL) AS changed_measures
+FROM f JOIN l USING (shift_report_id)
+"""
