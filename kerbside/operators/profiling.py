@@ -121,8 +121,10 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     counts = (long_values(df, columns, numeric=False, text=True)
               .groupBy("column_name", F.col("txt").alias("value")).agg(F.count(F.lit(1)).alias("n")))
-    total = F.sum("n").over(Window.partitionBy("column_name"))
-    return counts.withColumn("share", F.col("n") / total)
+    # One total per column: a table bounded by the column count, so it is broadcast.
+    totals = counts.groupBy("column_name").agg(F.sum("n").alias("_total"))
+    return (counts.join(F.broadcast(totals), "column_name")
+                  .select("column_name", "value", "n", (F.col("n") / F.col("_total")).alias("share")))
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
@@ -188,9 +190,11 @@ def crosstab(df: DataFrame, anchor: str, others: Sequence[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(o).alias("other"), _q(o).alias("other_value")) for o in others])
     counts = (df.select(_q(anchor).alias("anchor_value"), F.inline(pairs))
                 .groupBy("other", "anchor_value", "other_value").agg(F.count(F.lit(1)).alias("n")))
-    total = F.sum("n").over(Window.partitionBy("other", "anchor_value"))
-    return (counts.withColumn("share", F.col("n") / total)
-                  .select("other", "anchor_value", "other_value", "n", "share"))
+    totals = counts.groupBy(F.col("other").alias("_o"), F.col("anchor_value").alias("_a")).agg(
+        F.sum("n").alias("_total"))
+    on = (F.col("other") == F.col("_o")) & F.col("anchor_value").eqNullSafe(F.col("_a"))
+    return counts.join(totals, on).select("other", "anchor_value", "other_value", "n",
+                                          (F.col("n") / F.col("_total")).alias("share"))
 
 
 def set_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
