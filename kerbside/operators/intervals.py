@@ -23,10 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds since 1970-01-01 of a ``timestamp_ntz``."""
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
+from kerbside.functions.times import epoch_seconds, seconds_between
 
 def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(epoch_seconds(ts) / F.lit(bucket_seconds)).cast("long")
@@ -108,7 +105,7 @@ def merge_intervals(df: DataFrame, by: str, start: str, end: str, tiebreak: Sequ
     aggs = [F.max(end).alias("episode_end"), F.count(F.lit(1)).alias("n_observations")]
     aggs.append(F.count_distinct(count_distinct).alias("n_tasks") if count_distinct else F.lit(0).cast("long").alias("n_tasks"))
     return (labelled.groupBy(by, "episode_start").agg(*aggs)
-            .withColumn("elapsed_seconds", F.timestamp_diff("SECOND", F.col("episode_start"), F.col("episode_end")))
+            .withColumn("elapsed_seconds", seconds_between(F.col("episode_start"), F.col("episode_end")))
             .select(by, "episode_start", "episode_end", "n_observations", "n_tasks", "elapsed_seconds"))
 
 

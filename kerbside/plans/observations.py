@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import split_levels, strip_space
+from kerbside.functions.times import seconds_between
 from kerbside.operators.intervals import label_episodes, merge_intervals
 from kerbside.plans.common import observation_time
 from kerbside.sources.extracts import OBSERVATIONS, read_extract
@@ -182,7 +183,7 @@ def observation_duration_check(spark: SparkSession, source_dir: str) -> DataFram
     obs = read_extract(spark, source_dir, OBSERVATIONS).where(F.col("id").isNotNull())
     d = obs.select(
         "id",
-        F.timestamp_diff("SECOND", observation_time("start_time"), observation_time("end_time")).alias("span_seconds"),
+        seconds_between(observation_time("start_time"), observation_time("end_time")).alias("span_seconds"),
         "duration_sec",
         clock_seconds("duration_hhmmss").alias("clock_seconds"),
     ).dropDuplicates()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import site_key
+from kerbside.functions.times import seconds_between
 from kerbside.operators.intervals import interval_join
 from kerbside.plans.observations import OBSERVATION_CLEAN_SQL, episode_ctes_sql, clean_log, labelled_observations
 from kerbside.plans.shifts import SHIFT_REPORT_LATEST_SQL, current_shifts
@@ -60,23 +61,23 @@ def depth_by_staffing(spark: SparkSession, source_dir: str) -> DataFrame:
     An episode's site is the most frequent site among its observations'
     attributed shifts (ties to the smaller shift id) and its shift is that
     site's smallest attributed shift.  Episodes with no attributed
-    observation are left out.
+    observation are left out.  Everything derives from one labelled
+    observation plan; the shift's staff count travels with the capture join.
     """
-    obs = clean_log(spark, source_dir)
+    labelled = labelled_observations(clean_log(spark, source_dir))
     shifts = current_shifts(spark, source_dir)
-    labelled = labelled_observations(obs).select("id", "observer", "episode_start", "end_ts")
-    episodes = labelled.groupBy("observer", "episode_start").agg(F.max("end_ts").alias("episode_end"))
-    attributed = attribution(obs, shifts).where(F.col("shift_report_id").isNotNull())
-    per_site = (labelled.join(attributed.select(F.col("id"), "site", "shift_report_id"), "id")
-                .groupBy("observer", "episode_start", "site")
-                .agg(F.count(F.lit(1)).alias("_n"), F.min("shift_report_id").alias("_sid")))
-    chosen = per_site.groupBy("observer", "episode_start").agg(
-        F.max(F.struct(F.col("_n"), (-F.col("_sid")).alias("_neg"), F.col("site"), F.col("_sid"))).alias("_b"))
-    staff = shifts.select(F.col("shift_report_id").alias("_sid2"), F.col("staff"))
-    rows = (chosen.join(episodes, ["observer", "episode_start"])
-                  .join(staff, F.col("_b._sid") == F.col("_sid2"), "left")
-                  .select(F.col("_b.site").alias("site"), F.hour("episode_start").alias("start_hour"), "staff",
-                          F.timestamp_diff("SECOND", F.col("episode_start"), F.col("episode_end")).alias("el")))
+    ep_key = ["observer", "episode_start"]
+    episodes = labelled.groupBy(*ep_key).agg(F.max("end_ts").alias("episode_end"))
+    per_obs = (captures(labelled, shifts)
+               .groupBy("id", *ep_key, "site")
+               .agg(F.min(F.struct(F.col("_sid").alias("sid"), F.col("_staff").alias("staff"))).alias("_shift")))
+    per_site = per_obs.groupBy(*ep_key, "site").agg(F.count(F.lit(1)).alias("_n"), F.min("_shift").alias("_shift"))
+    chosen = per_site.groupBy(*ep_key).agg(
+        F.max(F.struct(F.col("_n"), (-F.col("_shift.sid")).alias("_neg"), F.col("site"), F.col("_shift"))).alias("_b"))
+    rows = chosen.join(episodes, ep_key).select(
+        F.col("_b.site").alias("site"), F.hour("episode_start").alias("start_hour"),
+        F.col("_b._shift.staff").alias("staff"),
+        seconds_between(F.col("episode_start"), F.col("episode_end")).alias("el"))
     return rows.groupBy("site", "start_hour", "staff").agg(
         F.count(F.lit(1)).alias("n_episodes"), F.sum("el").cast("long").alias("total_seconds"),
         F.avg("el").alias("mean_seconds"))

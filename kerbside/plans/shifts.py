@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import site_key
-from kerbside.functions.times import parse_clock_seconds
+from kerbside.functions.times import parse_clock_seconds, seconds_between
 from kerbside.operators.columns import preview
 from kerbside.operators.relational import attach_by_key, latest_by_key
 from kerbside.plans.common import report_filed_at, with_shift_times
@@ -157,7 +157,7 @@ def shift_measure_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def shift_duration_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site: shifts resolving to inverted, zero-length and overnight intervals, and the mean length."""
     s, e = F.col("start_time_converted"), F.col("end_time_converted")
-    hours = F.timestamp_diff("SECOND", s, e) / 3600.0
+    hours = seconds_between(s, e) / 3600.0
     return (current_shifts(spark, source_dir).where(e.isNotNull()).groupBy("site").agg(
         F.count(F.lit(1)).alias("n_shifts"),
         F.count_if(e < s).alias("n_inverted"),
@@ -184,7 +184,7 @@ def shift_filing_delay_summary(spark: SparkSession, source_dir: str) -> DataFram
               .withColumn("_r", report_filed_at())
               .where(r.isNotNull() & s.isNotNull() & e.isNotNull() & (e > s))
               .withColumn("site", site_key("location")))
-    delay = F.when(r >= e, F.timestamp_diff("SECOND", e, r) / 3600.0)
+    delay = F.when(r >= e, seconds_between(e, r) / 3600.0)
     return shifts.groupBy("site").agg(
         F.count(F.lit(1)).alias("n_reports"),
         F.count_if(r < s).alias("n_before"),

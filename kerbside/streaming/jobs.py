@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.headers import normalize_headers
 from kerbside.functions.text import site_key
+from kerbside.functions.times import hour_start, seconds_between
 from kerbside.plans.common import default_target
 from kerbside.plans.loads import DIAGNOSIS_ROLLUP_SQL, indicator_rollup, resolve_shifts
 from kerbside.plans.observations import (
@@ -109,7 +110,7 @@ def hourly_counts(obs: DataFrame) -> DataFrame:
     """Counts and tagged seconds per site and start hour of clean, de-duplicated observations."""
     clean = classify(obs).where(F.col("reason").isNull()).dropDuplicates(["id"])
     return clean.groupBy(site_key("location").alias("site"),
-                         F.date_trunc("hour", "start_ts").cast("timestamp_ntz").alias("window_start")).agg(
+                         hour_start(F.col("start_ts")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("duration_sec").alias("total_seconds"))
 
 
@@ -221,7 +222,7 @@ def read_episodes(spark: SparkSession, sink: str) -> DataFrame:
     return episode_table(sink).read(spark).select(
         "observer", "episode_start", "episode_end", "n_observations",
         F.size("tasks").cast("long").alias("n_tasks"),
-        F.timestamp_diff("SECOND", F.col("episode_start"), F.col("episode_end")).alias("elapsed_seconds"))
+        seconds_between(F.col("episode_start"), F.col("episode_end")).alias("elapsed_seconds"))
 
 
 def _run_dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:

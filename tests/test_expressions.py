@@ -67,3 +67,34 @@ def test_numeric_text(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = [r[0] for r in df.select(numeric_text("v")).collect()]
     assert got == [1.0, 1.0, 1.0, 0.5, 0.0, None, None, None, None, -1.0, 100.0, 2.0]
+
+
+def test_jobs_ignore_the_session_time_zone(spark, sf0001):
+    from kerbside.plans import loads, observations, shifts
+    from compare import spark_rows
+
+    jobs = [loads.shift_measures, observations.conversation_episodes, observations.observation_duration_check,
+            shifts.shift_duration_summary, shifts.shift_filing_delay_summary]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [spark_rows(job(spark, sf0001)) for job in jobs]
+        spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+        local = [spark_rows(job(spark, sf0001)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == local
+
+
+def test_daylight_saving_gap_keeps_wall_clock(spark):
+    from kerbside.functions.times import parse_observation_time, seconds_between
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+        df = spark.createDataFrame([("2019-Oct-06 02:30:00", "2019-Oct-06 01:30:00")], "a string, b string")
+        row = df.select(parse_observation_time("a").alias("a"), parse_observation_time("b").alias("b")).first()
+        assert row.a == dt.datetime(2019, 10, 6, 2, 30)
+        gap = df.select(seconds_between(parse_observation_time("b"), parse_observation_time("a"))).first()[0]
+        assert gap == 3600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
