@@ -11,7 +11,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.headers import normalize_name
 from kerbside.functions.text import numeric_text
 
 #: Column families of the wide patient extract, by name prefix (the underscore is part of it).
@@ -34,12 +33,6 @@ def select_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return df.select(*[F.col(_quote(c)) for c in columns])
 
 
-def select_raw_then_normalize(df: DataFrame, raw_columns: Sequence[str] | None = None) -> DataFrame:
-    """Choose columns by raw header name, then normalise the headers."""
-    from kerbside.functions.headers import normalize_headers
-    return normalize_headers(select_columns(df, raw_columns))
-
-
 def reshape(df: DataFrame, derive: Mapping[str, Column] | None = None,
             rename: Mapping[str, str] | None = None, drop: Iterable[str] = ()) -> DataFrame:
     """Add computed columns at the end, rename columns and drop scratch columns.
@@ -136,6 +129,3 @@ def preview(df: DataFrame, n: int = 1, order_by: Sequence[Column | str] | None =
         df = df.orderBy(*order_by)
     return df.limit(n)
 
-
-def normalized_list(names: Iterable[str]) -> list[str]:
-    return [normalize_name(n) for n in names]

@@ -1,11 +1,10 @@
-"""Pieces shared by the jobs: default targets and the cleaned views of each extract."""
+"""Pieces shared by the jobs: default targets, filing times and resolved shift times."""
 
 from __future__ import annotations
 
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbside.functions.times import (
     OBSERVATION_TS_FORMAT,
@@ -47,6 +46,3 @@ def observation_time(c: str) -> Column:
     """An observation log time (``yyyy-MMM-dd HH:mm:ss``) as ``timestamp_ntz``."""
     return parse_timestamp(c, OBSERVATION_TS_FORMAT)
 
-
-def cols(df: DataFrame, names) -> list[Column]:
-    return [F.col(f"`{n}`") for n in names]

@@ -37,10 +37,7 @@ from kerbside.operators.columns import (
 from kerbside.operators.relational import group_max
 from kerbside.plans.common import default_target, observation_time, with_shift_times
 from kerbside.sources.extracts import (
-    DIAGNOSIS,
-    IMMUNISATION,
     INDICATOR_EXTRACTS,
-    MEDICINE,
     OBSERVATIONS,
     PATIENTS,
     SHIFT_REPORTS,
@@ -326,12 +323,6 @@ def warehouse_full_load(spark: SparkSession, source_dir: str, target: Target | N
     return manifest(spark, load_all(spark, source_dir, _target(spark, source_dir, target)))
 
 
-__all__ = [
-    "DIAGNOSIS", "MEDICINE", "IMMUNISATION",
-    "clean_table", "indicator_rollup", "resolve_shifts", "observation_master", "observation_task",
-    "load_all",
-]
-
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, over the raw extracts)
 

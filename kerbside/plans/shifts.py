@@ -16,8 +16,8 @@ from kerbside.functions.text import site_key
 from kerbside.functions.times import parse_clock_seconds, seconds_between
 from kerbside.operators.columns import preview
 from kerbside.operators.relational import attach_by_key, latest_by_key
-from kerbside.plans.common import report_filed_at, with_shift_times
-from kerbside.plans.loads import SHIFT_MEASURES_SQL, resolve_shifts, shift_measures
+from kerbside.plans.common import report_filed_at
+from kerbside.plans.loads import SHIFT_MEASURES_SQL, shift_measures
 from kerbside.plans.patients import histogram_sql
 from kerbside.sources.extracts import SHIFT_REPORTS, read_extract
 
@@ -113,9 +113,8 @@ def shift_report_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def shift_report_date_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resolved reports per calendar month of their report date (NULL dates form one row)."""
-    return (shift_measures(spark, source_dir)
-            .groupBy(F.trunc("shift_report_date_converted", "month").alias("period"))
-            .agg(F.count(F.lit(1)).alias("n")))
+    from kerbside.operators.profiling import date_counts
+    return date_counts(shift_measures(spark, source_dir), "shift_report_date_converted", "month")
 
 
 def _month(c: str) -> Column:
@@ -211,8 +210,6 @@ def current_shifts_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return shift_report_latest(spark, source_dir).withColumn("site", site_key("location"))
 
 
-__all__ = ["resolve_shifts", "with_shift_times"]
-
 
 def shift_refiling_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Re-filed reports: versions, first and latest filing times, and the measures that changed.
