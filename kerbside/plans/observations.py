@@ -85,6 +85,7 @@ def rejected_observations(df: DataFrame) -> DataFrame:
 
 
 def clean_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned observation log of a source folder (see :func:`clean_observations`)."""
     return clean_observations(read_extract(spark, source_dir, OBSERVATIONS))
 
 

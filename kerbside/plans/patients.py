@@ -44,6 +44,7 @@ USAGE_ATTRIBUTES = ("gp_count_12mth", "other_count_6mth", "alcohol_consumption",
 
 
 def patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide patient extract with normalised headers."""
     return read_extract(spark, source_dir, PATIENTS)
 
 
