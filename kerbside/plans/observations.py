@@ -196,6 +196,24 @@ def observation_duration_check(spark: SparkSession, source_dir: str) -> DataFram
                    | apart("duration_sec", "clock_seconds"))
 
 
+def observer_role_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per observer and observed role: observations, tagged seconds and the share of the observer's seconds.
+
+    Roles are compared in canonical form (lower case, white space removed),
+    so spelling variants of one role count together.  The observer totals
+    are a second aggregation of the same per-role rows, joined back by
+    observer.
+    """
+    from kerbside.functions.text import canonical_label
+    obs = clean_log(spark, source_dir)
+    per_role = obs.groupBy("observer", canonical_label("observed").alias("role")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("duration_sec").alias("tagged_seconds"))
+    totals = per_role.groupBy(F.col("observer").alias("_obs")).agg(F.sum("tagged_seconds").alias("_total"))
+    joined = per_role.join(totals, F.col("observer").eqNullSafe(F.col("_obs")))
+    return joined.select("observer", "role", "n", "tagged_seconds",
+                         F.try_divide(F.col("tagged_seconds"), F.col("_total")).alias("share_of_seconds"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, over the raw extracts)
 
 _PARSE_START = (r"CASE WHEN regexp_full_match(start_time, '\d{4}-[A-Za-z]{3}-\d{2} \d{2}:\d{2}:\d{2}') "
@@ -301,3 +319,13 @@ SELECT * FROM d
 WHERE coalesce(abs(span_seconds - duration_sec) > 2, false)
    OR coalesce(abs(span_seconds - clock_seconds) > 2, false)
    OR coalesce(abs(duration_sec - clock_seconds) > 2, false)"""
+
+
+#: Observations and tagged seconds per observer and canonical role.
+OBSERVER_ROLE_MIX_SQL = "WITH " + _CLEAN_CTES + """,
+g AS (SELECT observer, lower(regexp_replace(observed, '\\s', '', 'g')) AS role, count(*) AS n,
+             sum(duration_sec) AS tagged_seconds FROM c GROUP BY ALL)
+SELECT observer, role, n, tagged_seconds,
+       CASE WHEN sum(tagged_seconds) OVER (PARTITION BY observer) <> 0
+            THEN tagged_seconds / sum(tagged_seconds) OVER (PARTITION BY observer) END AS share_of_seconds
+FROM g"""
