@@ -11,7 +11,7 @@ maximum, say) are ever broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,14 +67,28 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = T
     bounded memory, for very large extracts.
     """
     columns = list(columns or df.columns)
-    types = _types(df)
-    type_rows = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(types[c]))])
-    numeric_cols = F.array(*[F.lit(c) for c in columns if is_numeric(types[c])] or [F.lit(None).cast("string")])
-    longf = long_values(df, columns, numeric=True, text=True)
+    return profile_tables({"": df.select(*[_q(c) for c in columns])}, exact).drop("table_name")
+
+
+def profile_tables(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
+    """:func:`profile` of several tables at once: ``table_name`` first, one row per table and column.
+
+    The long forms of all tables are unioned before aggregating, so the
+    number of jobs and stages does not grow with the number of tables.
+    """
+    types = {(t, f.name): f.dataType.simpleString() for t, df in tables.items() for f in df.schema.fields}
+    type_rows = F.create_map(*[x for (t, c), typ in types.items() for x in (F.lit(t + "\u0000" + c), F.lit(typ))])
+    numeric_keys = [F.lit(t + "\u0000" + c) for (t, c), typ in types.items() if is_numeric(typ)]
+    numeric_cols = F.array(*(numeric_keys or [F.lit(None).cast("string")]))
+    longf = None
+    for t, df in tables.items():
+        part = long_values(df, df.columns, numeric=True, text=True).select(F.lit(t).alias("table_name"), "*")
+        longf = part if longf is None else longf.unionByName(part)
+    keys = ["table_name", "column_name"]
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     if exact:
-        values = longf.groupBy("column_name", "txt").agg(F.count(F.lit(1)).alias("c"), F.max("num").alias("num"))
-        stats = values.groupBy("column_name").agg(
+        values = longf.groupBy(*keys, "txt").agg(F.count(F.lit(1)).alias("c"), F.max("num").alias("num"))
+        stats = values.groupBy(*keys).agg(
             F.sum("c").alias("n_rows"),
             F.coalesce(F.sum(F.when(F.col("txt").isNotNull(), F.col("c"))), F.lit(0)).alias("non_null"),
             F.count("txt").alias("distinct_values"),
@@ -83,14 +97,15 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = T
             F.try_divide(F.sum(F.col("num") * F.col("c")), F.sum(F.when(F.col("num").isNotNull(), F.col("c")))).alias("mean"),
             F.percentile("num", probs, F.col("c")).alias("_q"),
         )
-        spread = (values.join(F.broadcast(stats.select("column_name", "mean", "non_null")), "column_name")
-                  .groupBy("column_name").agg(F.try_divide(
+        # One row per table and column: bounded by the schemas, so broadcast.
+        spread = (values.join(F.broadcast(stats.select(*keys, "mean", "non_null")), keys)
+                  .groupBy(*keys).agg(F.try_divide(
                       F.sum(F.col("c") * (F.col("num") - F.col("mean")) * (F.col("num") - F.col("mean"))),
                       F.max("non_null") - 1).alias("_var")))
-        stats = stats.join(spread, "column_name").withColumn(
+        stats = stats.join(spread, keys).withColumn(
             "stddev", F.when(F.col("_var").isNotNull(), F.sqrt(F.greatest(F.col("_var"), F.lit(0.0)))))
     else:
-        stats = longf.groupBy("column_name").agg(
+        stats = longf.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count("txt").alias("non_null"),
             F.approx_count_distinct("txt", APPROX_DISTINCT_RSD).alias("distinct_values"),
@@ -100,11 +115,15 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = T
             F.stddev_samp("num").alias("stddev"),
             F.percentile_approx("num", probs, APPROX_ACCURACY).alias("_q"),
         )
-    numeric = F.array_contains(numeric_cols, F.col("column_name"))
-    num = lambda c: F.when(numeric, c).cast("double")
+    key = F.concat(F.col("table_name"), F.lit("\u0000"), F.col("column_name"))
+    numeric = F.array_contains(numeric_cols, key)
+
+    def num(c: Column) -> Column:
+        return F.when(numeric, c).cast("double")
+
     return stats.select(
-        "column_name",
-        type_rows[F.col("column_name")].alias("data_type"),
+        "table_name", "column_name",
+        type_rows[key].alias("data_type"),
         F.col("n_rows").cast("long"), F.col("non_null").cast("long"),
         (F.col("n_rows") - F.col("non_null")).cast("long").alias("nulls"),
         F.col("distinct_values").cast("long"),

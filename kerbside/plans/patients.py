@@ -19,6 +19,7 @@ from kerbside.operators.profiling import (
     grouped_quantiles_approx,
     histogram,
     profile,
+    profile_tables,
     top_indicators,
     value_counts,
 )
@@ -105,11 +106,8 @@ def patient_column_profile_approx(spark: SparkSession, source_dir: str) -> DataF
 
 def extract_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact column profiles of the three long extracts and the shift reports."""
-    out = None
-    for table in ("patient_diagnosis", "patient_medicine", "patient_immunisation", "shift_reports"):
-        p = profile(read_extract(spark, source_dir, table), exact=True).select(F.lit(table).alias("table_name"), "*")
-        out = p if out is None else out.unionByName(p)
-    return out
+    tables = ("patient_diagnosis", "patient_medicine", "patient_immunisation", "shift_reports")
+    return profile_tables({t: read_extract(spark, source_dir, t) for t in tables}, exact=True)
 
 
 def patient_value_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
