@@ -55,13 +55,62 @@ def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (),
     return df.select(*[_q(k) for k in keep], F.inline(F.array(*fields)))
 
 
+def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                    count: str | None = None) -> DataFrame:
+    """Exact quantiles per group, linearly interpolated between the two nearest ranks.
+
+    ``values`` holds ``keys``, a numeric ``value`` and optionally ``count``
+    (the multiplicity of that row's value).  Returns ``keys`` and one column
+    ``q0, q1, ...`` per probability; groups with no non-NULL value are left
+    out.  For ``n`` values and probability ``p`` the quantile is at position
+    ``p * (n - 1)`` of the sorted values.
+
+    No group is gathered into one task: the rows are range-partitioned by
+    (group, value), running counts are taken inside each partition, and each
+    partition's offset within its group comes from a summary with one row
+    per partition and group.  The rows at the needed ranks are then picked
+    with a join to one target row per group and probability.
+    """
+    gkey = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("")
+    c = F.col(count).cast("long") if count else F.lit(1).cast("long")
+    v = values.where(F.col(value).isNotNull()).select(
+        gkey.alias("_g"), F.col(value).cast("double").alias("_v"), c.alias("_c"))
+    ranged = v.repartitionByRange("_g", "_v").withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_before", F.coalesce(F.sum("_c").over(
+        Window.partitionBy("_pid", "_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    parts = ranged.groupBy("_pid", "_g").agg(F.sum("_c").alias("_pc"))
+    offsets = parts.select("_pid", "_g", F.coalesce(F.sum("_pc").over(
+        Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    placed = local.join(offsets, ["_pid", "_g"]).select(
+        "_g", "_v", (F.col("_off") + F.col("_before")).alias("_from"),
+        (F.col("_off") + F.col("_before") + F.col("_c")).alias("_to"))
+    totals = v.groupBy("_g").agg(F.sum("_c").alias("_n"))
+    targets = totals.select("_g", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"))
+    targets = (targets.join(totals, "_g")
+               .withColumn("_pos", F.col("_p") * (F.col("_n") - 1))
+               .select("_g", "_i", F.floor("_pos").cast("long").alias("_lo"), F.ceil("_pos").cast("long").alias("_hi"),
+                       (F.col("_pos") - F.floor("_pos")).alias("_frac")))
+    covers = lambda r: (F.col(r) >= F.col("_from")) & (F.col(r) < F.col("_to"))
+    hits = placed.join(targets, "_g").where(covers("_lo") | covers("_hi"))
+    picked = hits.groupBy("_g", "_i").agg(
+        F.max(F.when(covers("_lo"), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(covers("_hi"), F.col("_v"))).alias("_vhi"),
+        F.first("_frac").alias("_frac"))
+    q = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
+    wide = picked.groupBy("_g").agg(*[F.max(F.when(F.col("_i") == i, q)).alias(f"q{i}") for i in range(len(probs))])
+    if not keys:
+        return wide.drop("_g")
+    names = values.select(gkey.alias("_g"), *[F.col(k) for k in keys]).dropDuplicates(["_g"])
+    return wide.join(names, "_g").select(*keys, *[f"q{i}" for i in range(len(probs))])
+
+
 def profile(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
     """One row per column: type, counts, distinct values and, for numbers, range, mean, spread and quartiles.
 
     Exact mode first collapses each column to its distinct values with their
     counts, then computes distinct counts and interpolated quartiles from
-    those; the sample standard deviation is taken around the exact mean.  Its
-    memory per column grows with the column's distinct values.  Approximate
+    those (:func:`exact_quantiles`, which never gathers a column into one
+    task); the sample standard deviation is taken around the exact mean.  Approximate
     mode keeps counts, range, mean and standard deviation exact and estimates
     distinct counts (HyperLogLog++) and quartiles (Greenwald-Khanna) with
     bounded memory, for very large extracts.
@@ -95,15 +144,16 @@ def profile_tables(tables: Mapping[str, DataFrame], exact: bool = True) -> DataF
             F.min("num").alias("min_value"),
             F.max("num").alias("max_value"),
             F.try_divide(F.sum(F.col("num") * F.col("c")), F.sum(F.when(F.col("num").isNotNull(), F.col("c")))).alias("mean"),
-            F.percentile("num", probs, F.col("c")).alias("_q"),
         )
         # One row per table and column: bounded by the schemas, so broadcast.
         spread = (values.join(F.broadcast(stats.select(*keys, "mean", "non_null")), keys)
                   .groupBy(*keys).agg(F.try_divide(
                       F.sum(F.col("c") * (F.col("num") - F.col("mean")) * (F.col("num") - F.col("mean"))),
                       F.max("non_null") - 1).alias("_var")))
-        stats = stats.join(spread, keys).withColumn(
-            "stddev", F.when(F.col("_var").isNotNull(), F.sqrt(F.greatest(F.col("_var"), F.lit(0.0)))))
+        quartiles = exact_quantiles(values, keys, "num", (0.25, 0.5, 0.75), count="c")
+        stats = (stats.join(spread, keys).join(quartiles, keys, "left")
+                 .withColumn("stddev", F.when(F.col("_var").isNotNull(), F.sqrt(F.greatest(F.col("_var"), F.lit(0.0)))))
+                 .withColumn("_q", F.array("q0", "q1", "q2")))
     else:
         stats = longf.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n_rows"),

@@ -183,13 +183,17 @@ def shift_filing_delay_summary(spark: SparkSession, source_dir: str) -> DataFram
               .withColumn("_r", report_filed_at())
               .where(r.isNotNull() & s.isNotNull() & e.isNotNull() & (e > s))
               .withColumn("site", site_key("location")))
-    delay = F.when(r >= e, seconds_between(e, r) / 3600.0)
-    return shifts.groupBy("site").agg(
+    from kerbside.operators.profiling import exact_quantiles
+    counts = shifts.groupBy("site").agg(
         F.count(F.lit(1)).alias("n_reports"),
         F.count_if(r < s).alias("n_before"),
         F.count_if((r >= s) & (r < e)).alias("n_during"),
-        F.count_if(r >= e).alias("n_after"),
-        F.percentile(delay, 0.5).alias("median_delay_hours"))
+        F.count_if(r >= e).alias("n_after"))
+    delays = shifts.where(r >= e).select("site", (seconds_between(e, r) / 3600.0).alias("delay"))
+    medians = exact_quantiles(delays, ["site"], "delay", (0.5,)).select(
+        F.col("site").alias("_site"), F.col("q0").alias("median_delay_hours"))
+    return (counts.join(medians, F.col("site").eqNullSafe(F.col("_site")), "left")
+                  .select("site", "n_reports", "n_before", "n_during", "n_after", "median_delay_hours"))
 
 
 def shift_measure_histogram(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:

@@ -149,3 +149,21 @@ def test_audits(spark):
     assert counts == {"a": (0, 2, 2), "b": (1, 1, 2)}
     audit = load_audit(spark, {"t": df}).collect()
     assert {(r.column_name, r.data_type, r.n_rows) for r in audit} == {("a", "int", 2), ("b", "string", 2)}
+
+
+def test_exact_quantiles_match_sorted_positions(spark):
+    import random
+    from kerbside.operators.profiling import exact_quantiles
+    rng = random.Random(5)
+    rows = [(g, float(rng.randint(0, 40)), rng.randint(1, 3)) for g in ("a", "b", None) for _ in range(rng.randint(1, 60))]
+    rows.append(("c", None, 2))
+    df = spark.createDataFrame(rows, "g string, v double, c long").repartition(5)
+    probs = (0.0, 0.25, 0.5, 0.9, 1.0)
+    got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in exact_quantiles(df, ["g"], "v", probs, count="c").collect()}
+    assert set(got) == {"a", "b", None}
+    for g in ("a", "b", None):
+        values = sorted(v for k, v, c in rows if k == g and v is not None for _ in range(c))
+        for p, q in zip(probs, got[g]):
+            pos = p * (len(values) - 1)
+            lo, hi = int(pos // 1), -int(-pos // 1)
+            assert q == pytest.approx(values[lo] + (pos - lo) * (values[hi] - values[lo]))
