@@ -3,8 +3,10 @@
 Records and keys form a bipartite graph: a record links to each of its keys,
 and two records sharing a key belong together, transitively.  Each record's
 label starts as its own id; every round a key takes the smallest label of its
-records and each record the smallest label of its keys, until no label
-changes.  A round is two grouped aggregations and two joins.  Labels are
+records, each record the smallest label of its keys, and then the label of
+its label (pointer jumping, which halves the distance to a component's
+smallest id, so long chains need logarithmically many rounds).  Rounds
+repeat until no label changes.  Labels are
 checkpointed to the session's shared checkpoint folder every round, so the
 plan does not grow with the number of rounds and a lost executor recomputes
 one round at most.
@@ -33,10 +35,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     while True:
         key_min = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kmin"))
         offered = edges.join(key_min, "k").groupBy("n").agg(F.min("kmin").alias("offer"))
-        updated = (labels.join(offered, "n", "left")
-                         .select("n", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                                 (F.col("offer") < F.col("label")).alias("_changed"))
-                         .checkpoint())
+        offered_labels = labels.join(offered, "n", "left").select(
+            "n", F.col("label").alias("_old"), F.least("label", F.coalesce("offer", "label")).alias("label"))
+        parents = offered_labels.select(F.col("n").alias("_parent"), F.col("label").alias("_grand"))
+        updated = (offered_labels.join(parents, offered_labels["label"] == parents["_parent"], "left")
+                   .select("n", F.least("label", F.coalesce("_grand", "label")).alias("label"), "_old")
+                   .withColumn("_changed", F.col("label") < F.col("_old"))
+                   .drop("_old")
+                   .checkpoint())
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -49,3 +49,15 @@ def test_patient_linkage_matches_union_find(spark):
            for r in patient_record_linkage_components(spark, sf).collect()}
     assert got == want
     assert any(size > 1 for _, size in got.values())
+
+
+def test_long_chain_collapses_to_its_smallest_id(spark):
+    # Records 0..99 linked in a shuffled chain: consecutive ids share one key.
+    order = list(range(100))
+    order = order[::2] + order[1::2]
+    edges = [(a, f"k{i}") for i, (a, b) in enumerate(zip(order, order[1:]))] + \
+            [(b, f"k{i}") for i, (a, b) in enumerate(zip(order, order[1:]))]
+    nodes = spark.createDataFrame([(i,) for i in range(100)], "node long")
+    got = {r.node: (r.component_id, r.component_size) for r in
+           connected_components(nodes, spark.createDataFrame(edges, "node long, key string")).collect()}
+    assert got == {i: (0, 100) for i in range(100)}
