@@ -27,17 +27,17 @@ DAY_FIRST_DATE_FORMAT = "d/M/yyyy"
 #: English month abbreviations, January to December, as matched by ``MMM`` (any case).
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-_OBSERVATION_RE = r"^(\d{4})-([A-Za-z]{3})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_REPORT_RE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
-_DATE_RE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_OBSERVATION_RE = r"^\d{4}-[A-Za-z]{3}-\d{2} \d{2}:\d{2}:\d{2}$"
+_REPORT_RE = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]$"
+_DATE_RE = r"^\d{1,2}/\d{1,2}/\d{4}$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(c: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(c, pattern, i).cast("int")
+def _int(c: Column) -> Column:
+    return c.cast("int")
 
 
 def _hour_of_12(hour: Column, marker: Column) -> Column:
@@ -49,31 +49,34 @@ def _hour_of_12(hour: Column, marker: Column) -> Column:
 def parse_observation_time(c: Column | str) -> Column:
     """``yyyy-MMM-dd HH:mm:ss`` (month abbreviation in any case) as ``timestamp_ntz``.
 
-    A full month name, a one-digit day, trailing text or an impossible date
-    gives NULL.
+    The format has fixed width, so once one pattern check passes the parts
+    are read by position.  A full month name, a one-digit day, trailing text
+    or an impossible date gives NULL.
     """
     t = _col(c)
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-                             F.lower(F.regexp_extract(t, _OBSERVATION_RE, 2))).cast("int")
-    made = F.try_make_timestamp_ntz(_part(t, _OBSERVATION_RE, 1), month, _part(t, _OBSERVATION_RE, 3),
-                                    _part(t, _OBSERVATION_RE, 4), _part(t, _OBSERVATION_RE, 5),
-                                    _part(t, _OBSERVATION_RE, 6))
+                             F.lower(F.substring(t, 6, 3))).cast("int")
+    made = F.try_make_timestamp_ntz(_int(F.substring(t, 1, 4)), month, _int(F.substring(t, 10, 2)),
+                                    _int(F.substring(t, 13, 2)), _int(F.substring(t, 16, 2)),
+                                    _int(F.substring(t, 19, 2)))
     return F.when(t.rlike(_OBSERVATION_RE) & (month > 0), made)
 
 
 def parse_report_time(c: Column | str) -> Column:
     """``d/M/yyyy h:mm:ss a`` (AM/PM in any case) as ``timestamp_ntz``; anything else gives NULL."""
     t = _col(c)
-    hour = _hour_of_12(_part(t, _REPORT_RE, 4), F.regexp_extract(t, _REPORT_RE, 7))
-    made = F.try_make_timestamp_ntz(_part(t, _REPORT_RE, 3), _part(t, _REPORT_RE, 2), _part(t, _REPORT_RE, 1),
-                                    hour, _part(t, _REPORT_RE, 5), _part(t, _REPORT_RE, 6))
+    p = F.split(t, "[/ :]")
+    hour = _hour_of_12(_int(F.get(p, 3)), F.get(p, 6))
+    made = F.try_make_timestamp_ntz(_int(F.get(p, 2)), _int(F.get(p, 1)), _int(F.get(p, 0)),
+                                    hour, _int(F.get(p, 4)), _int(F.get(p, 5)))
     return F.when(t.rlike(_REPORT_RE), made)
 
 
 def parse_day_first_date(c: Column | str) -> Column:
     """``d/M/yyyy`` as ``date``; anything else, or an impossible date, gives NULL."""
     t = _col(c)
-    made = F.try_make_timestamp_ntz(_part(t, _DATE_RE, 3), _part(t, _DATE_RE, 2), _part(t, _DATE_RE, 1),
+    p = F.split(t, "/")
+    made = F.try_make_timestamp_ntz(_int(F.get(p, 2)), _int(F.get(p, 1)), _int(F.get(p, 0)),
                                     F.lit(0), F.lit(0), F.lit(0))
     return F.when(t.rlike(_DATE_RE), made.cast("date"))
 
@@ -105,9 +108,10 @@ def parse_clock_seconds(c: Column | str, placeholder: str = CLOCK_PLACEHOLDER_DA
     gives NULL.
     """
     t = _col(c)
-    pattern = "^" + re.escape(placeholder) + r" (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
-    hour = _hour_of_12(_part(t, pattern, 1), F.regexp_extract(t, pattern, 4))
-    minute, second = _part(t, pattern, 2), _part(t, pattern, 3)
+    pattern = "^" + re.escape(placeholder) + r" \d{1,2}:\d{2}:\d{2} [AaPp][Mm]$"
+    p = F.split(F.substring(t, len(placeholder) + 2, 12), "[: ]")
+    hour = _hour_of_12(_int(F.get(p, 0)), F.get(p, 3))
+    minute, second = _int(F.get(p, 1)), _int(F.get(p, 2))
     valid = t.rlike(pattern) & (minute <= 59) & (second <= 59)
     return F.when(valid, hour * 3600 + minute * 60 + second)
 

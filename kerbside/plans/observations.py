@@ -62,8 +62,13 @@ def clean_columns(classified: DataFrame) -> DataFrame:
 
 
 def clean_observations(df: DataFrame) -> DataFrame:
-    """One typed row per kept observation (headers already normalised); exact copies count once."""
-    return clean_columns(distinct_classified(df).where(F.col("reason").isNull()))
+    """One typed row per kept observation (headers already normalised); exact copies count once.
+
+    The filter names the copy count, so it stays above the de-duplicating
+    aggregation and the time parsing runs in the post-shuffle tasks.
+    """
+    kept = F.when(F.col("_copies") > 0, F.col("reason")).isNull()
+    return clean_columns(distinct_classified(df).where(kept))
 
 
 def rejected_observations(df: DataFrame) -> DataFrame:
