@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import epoch_seconds, seconds_between
+from kerbside.session import materialize
 
 def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(epoch_seconds(ts) / F.lit(bucket_seconds)).cast("long")
@@ -36,7 +37,7 @@ def _group_key(c: Column) -> Column:
 
 def label_episodes(df: DataFrame, by: str, start: str, end: str, tiebreak: Sequence[str] = (),
                    gap_seconds: int = 0, carry: Sequence[str] = (),
-                   bucket_seconds: int = 3600) -> DataFrame:
+                   bucket_seconds: int = 3600, materialize_input: bool = True) -> DataFrame:
     """Add ``episode_start`` and ``is_first`` to each interval, and ``prev_<c>`` per carried column.
 
     Per value of ``by`` (NULL is one value), intervals ordered by ``start``,
@@ -49,10 +50,15 @@ def label_episodes(df: DataFrame, by: str, start: str, end: str, tiebreak: Seque
 
     ``by`` is replaced by a non-NULL key for partitioning and joins, so the
     joins with the per-bucket summaries are plain equi-joins and reuse the
-    windows' partitioning.
+    windows' partitioning.  The input feeds both a summary and the rows
+    joined to it, so it is written once to the checkpoint folder (unless
+    ``materialize_input`` is false) instead of being recomputed, and read
+    again, for each.
     """
     order = [F.col(start), F.col(end)] + [F.col(t) for t in tiebreak]
     d = df.withColumns({"_key": _group_key(F.col(by)), "_bucket": time_bucket(F.col(start), bucket_seconds)})
+    if materialize_input:
+        d = materialize(d)
 
     # Summary 1, one row per (key, bucket): largest end, and the carried values of the last row.
     last_key = F.struct(*order)

@@ -16,6 +16,7 @@ from kerbside.functions.times import seconds_between
 from kerbside.operators.intervals import interval_join
 from kerbside.plans.observations import OBSERVATION_CLEAN_SQL, episode_ctes_sql, clean_log, labelled_observations
 from kerbside.plans.shifts import SHIFT_REPORT_LATEST_SQL, current_shifts
+from kerbside.session import materialize
 
 
 def _shift_side(shifts: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def depth_by_staffing(spark: SparkSession, source_dir: str) -> DataFrame:
     observation are left out.  Everything derives from one labelled
     observation plan; the shift's staff count travels with the capture join.
     """
-    labelled = labelled_observations(clean_log(spark, source_dir))
+    labelled = materialize(labelled_observations(clean_log(spark, source_dir)))
     shifts = current_shifts(spark, source_dir)
     ep_key = ["observer", "episode_start"]
     episodes = labelled.groupBy(*ep_key).agg(F.max("end_ts").alias("episode_end"))

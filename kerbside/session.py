@@ -66,6 +66,17 @@ def output_root(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/kerbside"
 
 
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return a DataFrame reading it back.
+
+    Used where a plan would otherwise recompute an expensive input for each
+    of several consumers; it also cuts the lineage, so a lost executor
+    recomputes from the checkpoint rather than from the raw extract.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for reliable checkpoints.
 
