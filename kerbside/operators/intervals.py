@@ -102,12 +102,13 @@ def label_episodes(df: DataFrame, by: str, start: str, end: str, tiebreak: Seque
 
 def merge_intervals(df: DataFrame, by: str, start: str, end: str, tiebreak: Sequence[str] = (),
                     gap_seconds: int = 0, count_distinct: str | None = None,
-                    bucket_seconds: int = 3600) -> DataFrame:
+                    bucket_seconds: int = 3600, materialize_input: bool = True) -> DataFrame:
     """Episodes: ``by, episode_start, episode_end, n_observations, n_tasks, elapsed_seconds``.
 
     ``n_tasks`` counts distinct non-NULL values of ``count_distinct``.
     """
-    labelled = label_episodes(df, by, start, end, tiebreak, gap_seconds, bucket_seconds=bucket_seconds)
+    labelled = label_episodes(df, by, start, end, tiebreak, gap_seconds, bucket_seconds=bucket_seconds,
+                              materialize_input=materialize_input)
     aggs = [F.max(end).alias("episode_end"), F.count(F.lit(1)).alias("n_observations")]
     aggs.append(F.count_distinct(count_distinct).alias("n_tasks") if count_distinct else F.lit(0).cast("long").alias("n_tasks"))
     return (labelled.groupBy(by, "episode_start").agg(*aggs)

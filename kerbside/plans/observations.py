@@ -23,6 +23,7 @@ from kerbside.functions.text import split_levels, strip_space
 from kerbside.functions.times import seconds_between
 from kerbside.operators.intervals import label_episodes, merge_intervals
 from kerbside.plans.common import observation_time
+from kerbside.session import materialize
 from kerbside.sources.extracts import OBSERVATIONS, read_extract
 
 CLEAN_COLUMNS = ("id", "observer", "observed", "location", "task_type", "primary_task", "secondary_task",
@@ -104,10 +105,11 @@ def observation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return rejected_observations(read_extract(spark, source_dir, OBSERVATIONS))
 
 
-def episodes(obs: DataFrame, gap_seconds: int = 0) -> DataFrame:
+def episodes(obs: DataFrame, gap_seconds: int = 0, materialize_input: bool = True) -> DataFrame:
     """Per observer, overlapping or touching intervals (within ``gap_seconds``) merged into episodes."""
     return merge_intervals(obs, "observer", "start_ts", "end_ts", tiebreak=("id",),
-                           gap_seconds=gap_seconds, count_distinct="primary_task")
+                           gap_seconds=gap_seconds, count_distinct="primary_task",
+                           materialize_input=materialize_input)
 
 
 def labelled_observations(obs: DataFrame, gap_seconds: int = 0) -> DataFrame:
@@ -153,8 +155,8 @@ def observer_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     Observation rows and episode rows are unioned and aggregated once, so no
     join is needed to line the two up.
     """
-    obs = clean_log(spark, source_dir)
-    eps = episodes(obs)
+    obs = materialize(clean_log(spark, source_dir))
+    eps = episodes(obs, materialize_input=False)
     o = obs.select("observer", F.to_date("start_ts").alias("day"), F.lit(1).alias("o"),
                    F.col("duration_sec").alias("secs"), F.lit(0).alias("e"), F.lit(None).cast("long").alias("el"))
     e = eps.select("observer", F.to_date("episode_start").alias("day"), F.lit(0).alias("o"),

@@ -52,8 +52,12 @@ def attribution(obs: DataFrame, shifts: DataFrame) -> DataFrame:
 
 
 def observation_shift_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each located observation with the shift at its site during which it started."""
-    return attribution(clean_log(spark, source_dir), current_shifts(spark, source_dir))
+    """Each located observation with the shift at its site during which it started.
+
+    The cleaned log feeds both the capture join and the final list, so it is
+    materialized once.
+    """
+    return attribution(materialize(clean_log(spark, source_dir)), current_shifts(spark, source_dir))
 
 
 def depth_by_staffing(spark: SparkSession, source_dir: str) -> DataFrame:
