@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,10 @@ class KeyedTable:
     def read_buckets(self, spark: SparkSession, buckets: Sequence[int]) -> DataFrame:
         return spark.read.parquet(self.path).where(F.col(BUCKET).isin(list(buckets))).drop(BUCKET)
 
+    def _clustered(self, df: DataFrame) -> DataFrame:
+        """Rows with their bucket, each bucket gathered in one task so it is written as one file."""
+        return df.withColumn(BUCKET, self.bucket_of()).repartition(BUCKET)
+
     def _write(self, df: DataFrame) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(BUCKET).parquet(self.path))
@@ -68,32 +73,35 @@ class KeyedTable:
         new contents.
         """
         spark = batch.sparkSession
-        keyed = batch.withColumn(BUCKET, self.bucket_of())
-        touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
-        if not touched:
-            return []
-        cols = batch.columns
-        if not self.exists(spark):
-            merged = combine(batch) if combine else batch
-            self._write(merged.select(*cols).withColumn(BUCKET, self.bucket_of()))
+        # A micro-batch is recomputed for every action on it; keep it for the merge.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = sorted(r[0] for r in batch.select(self.bucket_of().alias(BUCKET)).distinct().collect())
+            if not touched:
+                return []
+            cols = batch.columns
+            if not self.exists(spark):
+                merged = combine(batch) if combine else batch
+                self._write(self._clustered(merged.select(*cols)))
+                return touched
+            stored = self.read_buckets(spark, touched).select(*cols)
+            if combine is None:
+                on = None
+                for k in self.keys:
+                    c = stored[k].eqNullSafe(batch[k])
+                    on = c if on is None else on & c
+                merged = stored.join(batch.select(*self.keys), on, "left_anti").unionByName(batch)
+            else:
+                merged = combine(stored.unionByName(batch))
+            checkpoint_dir(spark)
+            self._write(self._clustered(merged.select(*cols)).checkpoint(eager=True))
             return touched
-        stored = self.read_buckets(spark, touched).select(*cols)
-        if combine is None:
-            on = None
-            for k in self.keys:
-                c = stored[k].eqNullSafe(batch[k])
-                on = c if on is None else on & c
-            merged = stored.join(batch.select(*self.keys), on, "left_anti").unionByName(batch)
-        else:
-            merged = combine(stored.unionByName(batch))
-        checkpoint_dir(spark)
-        merged = merged.select(*cols).withColumn(BUCKET, self.bucket_of()).checkpoint(eager=True)
-        self._write(merged)
-        return touched
+        finally:
+            batch.unpersist()
 
     def replace_buckets(self, rows: DataFrame, buckets: Sequence[int]) -> None:
         """Replace the contents of ``buckets`` by ``rows`` (which must fall in them)."""
         spark = rows.sparkSession
         checkpoint_dir(spark)
-        keyed = rows.withColumn(BUCKET, self.bucket_of()).checkpoint(eager=True)
+        keyed = self._clustered(rows).checkpoint(eager=True)
         self._write(keyed.where(F.col(BUCKET).isin(list(buckets))))
