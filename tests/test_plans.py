@@ -43,3 +43,20 @@ def test_no_python_udfs(spark, sf0001):
 def test_episode_windows_are_partitioned_by_bucket(spark, sf0001):
     text = plan(observations.conversation_episodes(spark, sf0001))
     assert "_bucket" in text and "Window" in text
+
+
+def test_episode_plan_reads_the_materialized_input_not_the_log(spark, sf0001):
+    df = observations.conversation_episodes(spark, sf0001)
+    text = plan(df)
+    assert "Scan parquet" not in text, "interval merging should read its checkpointed input"
+    assert "LogicalRDD" in text or "Scan ExistingRDD" in text or "ExistingRDD" in text
+
+
+def test_streaming_sink_writes_one_file_per_bucket(spark, scratch):
+    import glob
+    import uuid as _uuid
+    from kerbside.streaming.sinks import KeyedTable
+    table = KeyedTable(f"{scratch}/buckets-{_uuid.uuid4().hex}", ["id"], buckets=8)
+    table.merge(spark.range(1000).repartition(16))
+    for folder in glob.glob(table.path + "/_bucket=*"):
+        assert len(glob.glob(folder + "/*.parquet")) == 1
