@@ -84,9 +84,9 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: S
     placed = local.join(offsets, ["_pid", "_g"]).select(
         "_g", "_v", (F.col("_off") + F.col("_before")).alias("_from"),
         (F.col("_off") + F.col("_before") + F.col("_c")).alias("_to"))
-    totals = v.groupBy("_g").agg(F.sum("_c").alias("_n"))
-    targets = totals.select("_g", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"))
-    targets = (targets.join(totals, "_g")
+    named = values.where(F.col(value).isNotNull()).select(gkey.alias("_g"), *[F.col(k) for k in keys], c.alias("_c"))
+    totals = named.groupBy("_g").agg(F.sum("_c").alias("_n"), *[F.first(k).alias(k) for k in keys])
+    targets = (totals.select("_g", "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"))
                .withColumn("_pos", F.col("_p") * (F.col("_n") - 1))
                .select("_g", "_i", F.floor("_pos").cast("long").alias("_lo"), F.ceil("_pos").cast("long").alias("_hi"),
                        (F.col("_pos") - F.floor("_pos")).alias("_frac")))
@@ -100,8 +100,7 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: S
     wide = picked.groupBy("_g").agg(*[F.max(F.when(F.col("_i") == i, q)).alias(f"q{i}") for i in range(len(probs))])
     if not keys:
         return wide.drop("_g")
-    names = values.select(gkey.alias("_g"), *[F.col(k) for k in keys]).dropDuplicates(["_g"])
-    return wide.join(names, "_g").select(*keys, *[f"q{i}" for i in range(len(probs))])
+    return wide.join(totals.select("_g", *keys), "_g").select(*keys, *[f"q{i}" for i in range(len(probs))])
 
 
 def profile(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
