@@ -1,7 +1,8 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
 Features are words and beginnings of words that go with the label clearly more
-often than chance among the examples, so a passage's topic doesn't drown them.
+often than chance among the examples, and do so between different neighbours.
+So neither a passage's topic nor copies of one toxic text drown them.
 Examples that have any are kept in an inverted index.  Its lists are cut into
 blocks with the greatest weight in each, which bounds what a block can add to
 a cosine: blocks are visited from the best bound down until none can still
@@ -108,11 +109,28 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
     total, positive = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     base = positive / total if total else 0.0
-    expected, spread = F.col("texts") * base, F.sqrt(F.col("texts") * base * (1 - base) + 1)
-    chosen = (sample.mapInArrow(counted, "feature string, texts long, toxic long").groupBy("feature")
-              .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-              .where(((F.col("toxic") - expected) / spread >= clear) & (F.col("toxic") * 2 > F.col("texts"))).collect())
-    idf = {row.feature: math.log(1 + total / row.texts) for row in chosen}
+    texts, toxic = F.col("texts"), F.col("toxic")
+    telling = ((toxic - texts * base) / F.sqrt(texts * base * (1 - base) + 1) >= clear) & (toxic * 2 > texts)
+    likely = {row.feature: row.texts for row in sample.mapInArrow(counted, "feature string, texts long, toxic long").groupBy("feature")
+              .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).where(telling).collect()}
+
+    def in_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Remembered(lambda word: tuple(f for f in _features(word) if f in likely))
+        for batch in bounded(batches):
+            places = set()
+            for text, label in zip(as_bytes(batch["text"]), batch["toxic"].to_pylist()):
+                words = [b"", *text.lower().split(), b""]
+                places.update((f, words[k - 1] + b" " + words[k + 1], label)
+                              for k, own in enumerate(map(known.__getitem__, words)) for f in own)
+            if places:
+                yield pa.record_batch([pa.array(column) for column in zip(*places)], ["feature", "context", "toxic"]).cast(
+                    pa.schema([("feature", pa.string()), ("context", pa.binary()), ("toxic", pa.int32())]))
+
+    # Copies of one toxic text would make all its words telling.  So what counts is how many
+    # different neighbours a feature has, and one that mostly stands between the same ones is none.
+    contexts = (sample.mapInArrow(in_context, "feature string, context binary, toxic int").distinct().groupBy("feature")
+                .agg(F.count(F.lit(1)).alias("texts"), F.sum("toxic").alias("toxic")).where(telling).collect())
+    idf = {row.feature: math.log(1 + total / likely[row.feature]) for row in contexts if 2 * row.texts >= likely[row.feature]}
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Remembered(lambda word: tuple(f for f in _features(word) if f in idf))
