@@ -31,15 +31,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.words import as_bytes, bounded, remembered_hashes, runs, word_hashes
+from kerbside.llm.words import Remembered, as_bytes, bounded, remembered_hashes, runs, word_hashes
 from kerbside.operators.linkage import connected_components
 from kerbside.session import materialize
 
 #: Hubs that the nodes of a posting meet before all that are still apart meet.
 HUBS = 2
+#: Bits that mark the texts to be compared: 8 MB, sent to every task.
+MARKS = 1 << 26
 
 
 def _signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -49,33 +52,61 @@ def _signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def shingle_sets(docs: DataFrame, words: int, coordinates: int, with_sets: bool = False) -> DataFrame:
-    """`(id, n_shingles, node, signature)` per row of `(id, text)`, or `(node, shingles)`; node names the set."""
+def _sets(texts: list[bytes], words: int, known: Remembered) -> Iterator[tuple[bytes | None, np.ndarray]]:
+    """Each text's set of shingles after a name for the set, which is null if the set is empty."""
+    for hashes in word_hashes(texts, known):
+        shingles = np.unique(runs(hashes, words))
+        yield xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None, shingles
+
+
+def signatures_of(docs: DataFrame, words: int, coordinates: int) -> DataFrame:
+    """`(id, n_shingles, node, signature)` for every row of `(id, text)`; `node` names the set of shingles."""
     factors = np.random.default_rng(7).integers(1, 1 << 63, coordinates, np.uint64) * np.uint64(2) + np.uint64(1)
     id_type = docs.schema["id"].dataType.simpleString()
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = remembered_hashes()
         for batch in bounded(batches):
-            sets = [np.unique(runs(hashes, words)) for hashes in word_hashes(as_bytes(batch["text"]), known)]
-            nodes = pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary())
-            if with_sets:
-                yield pa.record_batch([nodes, pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
-            else:
-                signatures = [_signature(s, factors) if len(s) else None for s in sets]
-                yield pa.record_batch(
-                    [batch["id"], pa.array(map(len, sets), pa.int64()), nodes, pa.array(signatures, pa.list_(pa.int32()))],
-                    ["id", "n_shingles", "node", "signature"])
+            nodes, sets = zip(*_sets(as_bytes(batch["text"]), words, known))
+            signatures = [_signature(s, factors) if len(s) else None for s in sets]
+            yield pa.record_batch(
+                [batch["id"], pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))],
+                ["id", "n_shingles", "node", "signature"])
+
+    return docs.select("id", "text").mapInArrow(signed, f"id {id_type}, n_shingles long, node binary, signature array<int>")
+
+
+def texts_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """`(node, packed)`: a compressed text for each of `nodes`.
+
+    A bitmap of fixed size tells tasks which texts can't be asked for, so that
+    those aren't shuffled; the join after it is exact.
+    """
+    place = F.conv(F.hex(F.substring("node", 1, 4)), 16, 10).cast("long") % MARKS + 1
+    marks = dict(nodes.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place"))).collect())
+    shared = docs.sparkSession.sparkContext.broadcast({bucket: bytes(bits) for bucket, bits in marks.items()})
+
+    def asked(node: bytes | None) -> bool:
+        if node is None:
+            return False
+        bucket, bit = divmod(int.from_bytes(node[:4], "big") % MARKS, 8 * 4096)
+        return bucket + 1 in shared.value and bool(shared.value[bucket + 1][bit >> 3] >> (bit & 7) & 1)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, compressor = remembered_hashes(), zstandard.ZstdCompressor()
+        for batch in bounded(batches):
+            texts = as_bytes(batch["text"])
+            found = {node: compressor.compress(text) for text, (node, _) in zip(texts, _sets(texts, words, known)) if asked(node)}
+            yield pa.record_batch([pa.array(found, pa.binary()), pa.array(found.values(), pa.binary())], ["node", "packed"])
 
-    schema = "node binary, shingles binary" if with_sets else (
-        f"id {id_type}, n_shingles long, node binary, signature array<int>")
-    return docs.select("id", "text").mapInArrow(digests, schema)
+    texts = docs.select("text").mapInArrow(packed, "node binary, packed binary").dropDuplicates(["node"])
+    return texts.join(nodes.select("node"), "node", "left_semi")
 
 
 def _prefixes(nodes: DataFrame, coordinates: int, agreeing: int) -> DataFrame:
-    """`(key, node, n_shingles)`: the postings of each node's prefix that others share."""
-    postings = nodes.select("node", "n_shingles", F.posexplode("signature").alias("at", "value")).select(
-        "node", "n_shingles", F.xxhash64("at", "value").alias("key"))
+    """`(key, node)`: the postings of each node's prefix that others share."""
+    postings = nodes.select("node", F.posexplode("signature").alias("at", "value")).select("node", F.xxhash64("at", "value").alias("key"))
     frequent = postings.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
     own = Window.partitionBy("node")
     return (postings.join(frequent, "key")
@@ -83,7 +114,7 @@ def _prefixes(nodes: DataFrame, coordinates: int, agreeing: int) -> DataFrame:
             .where(F.col("shared") >= agreeing)
             .withColumn("place", F.row_number().over(own.orderBy("length", "key")))
             .where(F.col("place") <= F.col("shared") - agreeing + 1)
-            .select("key", "node", "n_shingles"))
+            .select("key", "node"))
 
 
 def _hub_pairs(prefixes: DataFrame) -> DataFrame:
@@ -112,7 +143,7 @@ def _pairs_apart(prefixes: DataFrame, groups: DataFrame, percent: int) -> DataFr
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
-def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, agreeing: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, words: int, agreeing: int, percent: int) -> DataFrame:
     """The pairs whose signatures agree often enough and whose full sets are similar enough."""
     side = lambda table, at: table.select(*(F.col(c).alias(at if c == "node" else f"{at}_{c}") for c in table.columns))
     agreed = F.aggregate(F.zip_with("a_signature", "b_signature", lambda x, y: (x == y).cast("int")),
@@ -121,15 +152,19 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, agreein
               .where(agreed >= agreeing).select("a", "b"))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = remembered_hashes()
+        unpack = zstandard.ZstdDecompressor().decompress
+        sets = Remembered(lambda packed: next(_sets([unpack(packed)], words, known))[1], limit=500)
         for batch in batches:
             keep = []
-            for a, b in zip(batch["a_shingles"], batch["b_shingles"]):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            for a, b in zip(as_bytes(batch["a_packed"]), as_bytes(batch["b_packed"])):
+                sets.trim()
+                a, b = sets[a], sets[b]
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
+    return (likely.join(side(texts, "a"), "a").join(side(texts, "b"), "b")
             .mapInArrow(similar, "a binary, b binary").distinct())
 
 
@@ -148,21 +183,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     percent = round(100 * similarity)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = materialize(shingle_sets(docs, words, coordinates))
-    nodes = rows.where("node is not null").groupBy("node").agg(
-        F.first("n_shingles").alias("n_shingles"),
-        F.first("signature").alias("signature"), F.min("id").alias("id"))
+    rows = materialize(signatures_of(docs, words, coordinates))
+    nodes = rows.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     prefixes = materialize(_prefixes(nodes, coordinates, agreeing))
-    candidates = prefixes.select("node").distinct().join(nodes, "node")
-    signatures = materialize(candidates.select("node", "id", "signature"))
-    texts = docs.join(signatures.select(F.col("id").alias("of")).distinct(), F.col("id").eqNullSafe(F.col("of")), "left_semi")
-    sets = materialize(shingle_sets(texts, words, coordinates, with_sets=True)
-                       .join(signatures.select("node"), "node", "left_semi"))
-    signatures = signatures.drop("id")
-
-    links = materialize(_confirmed(_hub_pairs(prefixes), signatures, sets, agreeing, percent))
+    signatures = materialize(nodes.join(prefixes.select("node").distinct(), "node", "left_semi"))
+    texts = materialize(texts_of(docs, signatures, words))
+    confirmed = lambda pairs: materialize(_confirmed(pairs, signatures, texts, words, agreeing, percent))
+
+    links = confirmed(_hub_pairs(prefixes))
     groups = _components(links)
-    rest = materialize(_confirmed(_pairs_apart(prefixes, groups, percent), signatures, sets, agreeing, percent))
+    rest = confirmed(_pairs_apart(prefixes.join(signatures.drop("signature"), "node"), groups, percent))
     if not rest.isEmpty():
         groups = _components(links.union(rest))
     least = (rows.where("node is not null").groupBy("node").agg(F.min("id").alias("id")).join(groups, "node", "left")
