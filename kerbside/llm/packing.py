@@ -23,7 +23,7 @@ import zlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.tokenizer import PieceEncoder, read_vocabulary
+from kerbside.llm.tokenizer import encoder_of, read_vocabulary
 from kerbside.llm.words import bounded
 
 Piece = tuple[int, int, int]
@@ -97,7 +97,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int, size: int
     names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence", "offset", "ids"][: 8 if with_ids else 7]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer, documents, held, sequence = PieceEncoder(shared.value), Packer(size), [], 0, 0
+        encoder, packer, documents, held, sequence = encoder_of(shared.value), Packer(size), [], 0, 0
 
         def rows(windows) -> Iterator[tuple]:
             nonlocal sequence

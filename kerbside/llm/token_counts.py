@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.tokenizer import PieceEncoder, read_vocabulary
+from kerbside.llm.tokenizer import encoder_of, read_vocabulary
 from kerbside.llm.words import bounded
 from kerbside.session import checkpoint_dir, materialize
 
@@ -56,7 +56,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, cache_dir: str, id_col:
                .join(_cached(spark, cache_dir, version), "content", "left_anti").select("of").distinct())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(shared.value)
+        encoder = encoder_of(shared.value)
         for batch in bounded(batches):
             counts = [len(ids) for ids in encoder.ids(batch["text"].to_pylist())]
             yield pa.record_batch([batch["content"], pa.array(counts, pa.int64())], ["content", "n_tokens"])

@@ -8,6 +8,7 @@ Texts where that need not hold (white space beside a space) are encoded whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -25,7 +26,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known = Remembered(None)
+        self.known = Remembered(None, limit=1_000_000)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -46,6 +47,12 @@ class PieceEncoder:
             yield np.frombuffer(self._encode([text])[0] if WHOLE in parts else b"".join(parts), "<u4")
 
 
+@lru_cache(maxsize=1)
+def encoder_of(vocabulary: bytes) -> PieceEncoder:
+    """The encoder that this process keeps from task to task."""
+    return PieceEncoder(vocabulary)
+
+
 def read_vocabulary(path: str) -> bytes:
     """The file's content, to be sent to the tasks; vocabulary files hold a few MB."""
     with open(path, "rb") as file:
