@@ -83,7 +83,7 @@ def start_indicator_rollup(spark: SparkSession, source_dir: str, sink: str, chec
     """Maintain the diagnosis roll-up in ``sink`` as extract files arrive."""
     rolled = indicator_rollup(stream_extract(spark, source_dir, DIAGNOSIS, max_files_per_trigger), "diagnosis")
     table = rollup_table(sink)
-    return _start(rolled, lambda df, _id: table.merge(df), checkpoint, "update", available_now)
+    return _start(rolled, table.merge, checkpoint, "update", available_now)
 
 
 def shift_table(sink: str) -> KeyedTable:
@@ -96,8 +96,8 @@ def start_shift_upsert(spark: SparkSession, source_dir: str, sink: str, checkpoi
     reports = stream_extract(spark, source_dir, SHIFT_REPORTS, max_files_per_trigger)
     table = shift_table(sink)
 
-    def handle(batch: DataFrame, _id: int) -> None:
-        table.merge(latest_versions(resolve_shifts(batch)), combine=latest_versions)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.merge(latest_versions(resolve_shifts(batch)), batch_id, combine=latest_versions)
 
     return _start(reports, handle, checkpoint, "append", available_now)
 
@@ -119,7 +119,7 @@ def start_hourly_counts(spark: SparkSession, source_dir: str, sink: str, checkpo
     """Maintain observation counts per site and hour window in ``sink``."""
     counts = hourly_counts(stream_extract(spark, source_dir, OBSERVATIONS, max_files_per_trigger))
     table = hourly_table(sink)
-    return _start(counts, lambda df, _id: table.merge(df), checkpoint, "update", available_now)
+    return _start(counts, table.merge, checkpoint, "update", available_now)
 
 
 def episode_table(sink: str, buckets: int = 64) -> KeyedTable:
@@ -192,27 +192,26 @@ def start_episodes(spark: SparkSession, source_dir: str, sink: str, checkpoint:
     Rows are cleaned per row and de-duplicated by id in the stream's state
     store, so each batch sees only first-seen observations.  A batch merges
     its rows with the stored episodes they touch and rewrites the observer
-    buckets involved.  Replaying a batch after a failure is harmless: the
-    state store does not pass its ids again, and the rewrite of a bucket is
-    computed from the table as it stands.
+    buckets involved.  A batch replayed after a stop gets the same ids again and
+    starts from the table as it was before the batch.
     """
     obs = stream_extract(spark, source_dir, OBSERVATIONS, max_files_per_trigger)
     fresh = classify(obs).where(F.col("reason").isNull()).dropDuplicates(["id"])
     table = episode_table(sink)
 
-    def handle(batch: DataFrame, _id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         new = clean_columns(batch)
         touched = sorted(r[0] for r in new.select(table.bucket_of()).distinct().collect())
         if not touched:
             return
-        stored = table.read_buckets(spark, touched) if table.exists(spark) else None
+        stored = table.read_buckets(spark, touched, batch_id)
         replaced, merged = merge_new_intervals(stored, new, gap_seconds)
         if stored is None:
-            table.replace_buckets(merged, touched)
+            table.replace_buckets(merged, batch_id)
             return
         okey = F.coalesce(F.concat(F.lit("v:"), F.col("observer")), F.lit("n"))
         kept = stored.withColumn("_okey", okey).join(replaced, ["_okey", "episode_start"], "left_anti").drop("_okey")
-        table.replace_buckets(kept.unionByName(merged), touched)
+        table.replace_buckets(kept.unionByName(merged), batch_id)
 
     return _start(fresh, handle, checkpoint, "append", available_now)
 

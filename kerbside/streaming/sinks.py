@@ -1,12 +1,17 @@
 """A keyed Parquet table that streaming micro-batches merge into.
 
-Rows are spread over a fixed number of hash buckets of their key, stored as
-partition folders.  A merge reads only the buckets the batch touches, combines
-them with the batch, cuts the lineage with a reliable checkpoint (the new
-contents must not depend on the files they replace) and rewrites just those
-buckets with dynamic partition overwrite.  Every merge rule used by the jobs is
-idempotent, so a micro-batch replayed after a failure leaves the table as it
-was, which together with the stream's checkpoint gives exactly-once results.
+Rows are spread over hash buckets of their key.  A merge reads only the buckets
+the batch touches, combines them with the batch and writes them as a new
+version in a folder named for the batch.  Spark marks a folder complete as the
+last step of writing it, and readers use each bucket's newest complete version.
+
+A batch never reads its own version or a later one.  So a batch that is
+replayed after a stop starts from the table as it was before the batch first
+ran, and replaces what that run wrote, whether complete or not.  With the
+stream's checkpoint this gives exactly-once results for any merge rule.
+
+Older versions stay, since a reader may still use them.  Whoever runs the
+stream clears version folders none of whose buckets are current.
 """
 
 from __future__ import annotations
@@ -17,9 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.session import checkpoint_dir
-
-BUCKET = "_bucket"
+BUCKET, VERSION = "_bucket", "version="
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -47,24 +50,31 @@ class KeyedTable:
     def bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path + "/_SUCCESS") or path_exists(spark, self.path)
+    def _current(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
+        """The folder of each bucket's newest complete version, of the batches before ``before``."""
+        if not is_directory(spark, self.path):
+            return {}
+        root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        named = lambda path, prefix: {int(f.getPath().getName().removeprefix(prefix)): f.getPath() for f in files.listStatus(path)
+                                      if f.getPath().getName().startswith(prefix)}
+        current = {}
+        for version, folder in sorted(named(root, VERSION).items()):
+            if (before is None or version < before) and path_exists(spark, f"{folder.toString()}/_SUCCESS"):
+                current |= {bucket: path.toString() for bucket, path in named(folder, f"{BUCKET}=").items()}
+        return current
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(BUCKET)
-
-    def read_buckets(self, spark: SparkSession, buckets: Sequence[int]) -> DataFrame:
-        return spark.read.parquet(self.path).where(F.col(BUCKET).isin(list(buckets))).drop(BUCKET)
-
-    def _clustered(self, df: DataFrame) -> DataFrame:
-        """Rows with their bucket, each bucket gathered in one task so it is written as one file."""
-        return df.withColumn(BUCKET, self.bucket_of()).repartition(BUCKET)
+        """The rows of the newest complete versions."""
+        return spark.read.parquet(*self._current(spark).values())
 
-    def _write(self, df: DataFrame) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET).parquet(self.path))
+    def read_buckets(self, spark: SparkSession, buckets: Sequence[int], before: int | None = None) -> DataFrame | None:
+        """The rows of some buckets as they were before a batch; None if there were none."""
+        current = self._current(spark, before)
+        folders = [current[b] for b in buckets if b in current]
+        return spark.read.parquet(*folders) if folders else None
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None) -> list[int]:
+    def merge(self, batch: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame] | None = None) -> list[int]:
         """Merge a batch; return the buckets it touched.
 
         Without ``combine`` a batch row replaces the stored row of its key
@@ -79,13 +89,10 @@ class KeyedTable:
             touched = sorted(r[0] for r in batch.select(self.bucket_of().alias(BUCKET)).distinct().collect())
             if not touched:
                 return []
-            cols = batch.columns
-            if not self.exists(spark):
+            stored = self.read_buckets(spark, touched, batch_id)
+            if stored is None:
                 merged = combine(batch) if combine else batch
-                self._write(self._clustered(merged.select(*cols)))
-                return touched
-            stored = self.read_buckets(spark, touched).select(*cols)
-            if combine is None:
+            elif combine is None:
                 on = None
                 for k in self.keys:
                     c = stored[k].eqNullSafe(batch[k])
@@ -93,15 +100,13 @@ class KeyedTable:
                 merged = stored.join(batch.select(*self.keys), on, "left_anti").unionByName(batch)
             else:
                 merged = combine(stored.unionByName(batch))
-            checkpoint_dir(spark)
-            self._write(self._clustered(merged.select(*cols)).checkpoint(eager=True))
+            self.replace_buckets(merged.select(*batch.columns), batch_id)
             return touched
         finally:
             batch.unpersist()
 
-    def replace_buckets(self, rows: DataFrame, buckets: Sequence[int]) -> None:
-        """Replace the contents of ``buckets`` by ``rows`` (which must fall in them)."""
-        spark = rows.sparkSession
-        checkpoint_dir(spark)
-        keyed = self._clustered(rows).checkpoint(eager=True)
-        self._write(keyed.where(F.col(BUCKET).isin(list(buckets))))
+    def replace_buckets(self, rows: DataFrame, batch_id: int) -> None:
+        """Write ``rows`` as the batch's version of the buckets that they fall in."""
+        keyed = rows.withColumn(BUCKET, self.bucket_of()).repartition(BUCKET)
+        (keyed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(BUCKET).parquet(f"{self.path}/{VERSION}{batch_id}"))

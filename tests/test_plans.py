@@ -57,6 +57,6 @@ def test_streaming_sink_writes_one_file_per_bucket(spark, scratch):
     import uuid as _uuid
     from kerbside.streaming.sinks import KeyedTable
     table = KeyedTable(f"{scratch}/buckets-{_uuid.uuid4().hex}", ["id"], buckets=8)
-    table.merge(spark.range(1000).repartition(16))
-    for folder in glob.glob(table.path + "/_bucket=*"):
+    table.merge(spark.range(1000).repartition(16), 0)
+    for folder in glob.glob(table.path + "/version=0/_bucket=*"):
         assert len(glob.glob(folder + "/*.parquet")) == 1

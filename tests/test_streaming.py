@@ -103,8 +103,23 @@ def test_hourly_stream_counts_each_id_once(spark, scratch, sf0001):
 def test_keyed_table_merge_is_idempotent(spark, scratch):
     table = KeyedTable(f"{scratch}/keyed-{uuid.uuid4().hex}", ["k"], buckets=4)
     batch = spark.createDataFrame([(1, "a"), (None, "n"), (3, "c")], "k int, v string")
-    table.merge(batch)
-    table.merge(batch)
-    table.merge(spark.createDataFrame([(1, "b")], "k int, v string"))
+    table.merge(batch, 0)
+    table.merge(batch, 0)
+    table.merge(spark.createDataFrame([(1, "b")], "k int, v string"), 1)
     got = sorted((tuple(r) for r in table.read(spark).collect()), key=str)
     assert got == sorted([(1, "b"), (3, "c"), (None, "n")], key=str)
+
+
+def test_replayed_batch_does_not_count_twice(spark, sf0001, scratch):
+    from kerbside.plans.observations import conversation_episodes
+    from kerbside.streaming import jobs
+    base = f"{scratch}/replay-{uuid.uuid4().hex}"
+    os.makedirs(f"{base}/sink/version=0")  # a first write that was cut off
+    for _ in range(2):
+        jobs.start_episodes(spark, sf0001, f"{base}/sink", f"{base}/progress").awaitTermination()
+        commits = sorted(f for f in os.listdir(f"{base}/progress/commits") if f.isdigit())
+        for name in (commits[-1], f".{commits[-1]}.crc"):  # as if stopped between the write and the commit
+            os.remove(f"{base}/progress/commits/{name}")
+    want = conversation_episodes(spark, sf0001)
+    found = jobs.read_episodes(spark, f"{base}/sink").select(*want.columns)
+    assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
