@@ -27,9 +27,9 @@ DAY_FIRST_DATE_FORMAT = "d/M/yyyy"
 #: English month abbreviations, January to December, as matched by ``MMM`` (any case).
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-_OBSERVATION_RE = r"^\d{4}-[A-Za-z]{3}-\d{2} \d{2}:\d{2}:\d{2}$"
-_REPORT_RE = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]$"
-_DATE_RE = r"^\d{1,2}/\d{1,2}/\d{4}$"
+_OBSERVATION_RE = r"^\d{4}-[A-Za-z]{3}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_REPORT_RE = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]\z"
+_DATE_RE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -108,7 +108,7 @@ def parse_clock_seconds(c: Column | str, placeholder: str = CLOCK_PLACEHOLDER_DA
     gives NULL.
     """
     t = _col(c)
-    pattern = "^" + re.escape(placeholder) + r" \d{1,2}:\d{2}:\d{2} [AaPp][Mm]$"
+    pattern = "^" + re.escape(placeholder) + r" \d{1,2}:\d{2}:\d{2} [AaPp][Mm]\z"
     p = F.split(F.substring(t, len(placeholder) + 2, 12), "[: ]")
     hour = _hour_of_12(_int(F.get(p, 0)), F.get(p, 3))
     minute, second = _int(F.get(p, 1)), _int(F.get(p, 2))

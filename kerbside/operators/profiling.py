@@ -16,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.session import materialize
+
 NUMERIC_TYPES = {"tinyint", "smallint", "int", "bigint", "float", "double"}
 
 #: Quantile accuracy of the approximate jobs: rank error at most n / accuracy.
@@ -68,22 +70,20 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: S
     No group is gathered into one task: the rows are range-partitioned by
     (group, value), running counts are taken inside each partition, and each
     partition's offset within its group comes from a summary with one row
-    per partition and group.  The rows at the needed ranks are then picked
-    with a join to one target row per group and probability.
+    per partition and group.  The summary also tells which partition holds a
+    needed rank, so rows are picked by partition and group.  The partitioned
+    rows are stored once: running counts and summary must see the same numbers.
     """
     gkey = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("")
     c = F.col(count).cast("long") if count else F.lit(1).cast("long")
     v = values.where(F.col(value).isNotNull()).select(
         gkey.alias("_g"), F.col(value).cast("double").alias("_v"), c.alias("_c"))
-    ranged = v.repartitionByRange("_g", "_v").withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(v.repartitionByRange("_g", "_v").withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn("_before", F.coalesce(F.sum("_c").over(
         Window.partitionBy("_pid", "_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     parts = ranged.groupBy("_pid", "_g").agg(F.sum("_c").alias("_pc"))
-    offsets = parts.select("_pid", "_g", F.coalesce(F.sum("_pc").over(
+    offsets = parts.select("_pid", "_g", "_pc", F.coalesce(F.sum("_pc").over(
         Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    placed = local.join(offsets, ["_pid", "_g"]).select(
-        "_g", "_v", (F.col("_off") + F.col("_before")).alias("_from"),
-        (F.col("_off") + F.col("_before") + F.col("_c")).alias("_to"))
     named = values.where(F.col(value).isNotNull()).select(gkey.alias("_g"), *[F.col(k) for k in keys], c.alias("_c"))
     totals = named.groupBy("_g").agg(F.sum("_c").alias("_n"), *[F.first(k).alias(k) for k in keys])
     targets = (totals.select("_g", "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"))
@@ -91,7 +91,9 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: S
                .select("_g", "_i", F.floor("_pos").cast("long").alias("_lo"), F.ceil("_pos").cast("long").alias("_hi"),
                        (F.col("_pos") - F.floor("_pos")).alias("_frac")))
     covers = lambda r: (F.col(r) >= F.col("_from")) & (F.col(r) < F.col("_to"))
-    hits = placed.join(targets, "_g").where(covers("_lo") | covers("_hi"))
+    wanted = offsets.join(targets, "_g").where((F.col("_hi") >= F.col("_off")) & (F.col("_lo") < F.col("_off") + F.col("_pc")))
+    placed = local.join(wanted, ["_pid", "_g"]).withColumn("_from", F.col("_off") + F.col("_before"))
+    hits = placed.withColumn("_to", F.col("_from") + F.col("_c")).where(covers("_lo") | covers("_hi"))
     picked = hits.groupBy("_g", "_i").agg(
         F.max(F.when(covers("_lo"), F.col("_v"))).alias("_vlo"),
         F.max(F.when(covers("_hi"), F.col("_v"))).alias("_vhi"),

@@ -15,19 +15,18 @@ from kerbside.sources.csv import read_csv, write_csv
 from kerbside.sources.extracts import DIAGNOSIS, OBSERVATIONS, PATIENTS, read_extract, read_raw
 from kerbside.sources.targets import Target, write_table
 
-#: Observation log columns that hold time text and must not be inferred as timestamps.
-OBSERVATION_TEXT_COLUMNS = ("start_time", "end_time", "duration_hhmmss", "origstarttime", "origendtime")
-
-
 def _export_dir(spark: SparkSession, source_dir: str, name: str) -> str:
     scope = default_target(spark, source_dir).location.rsplit("/", 1)[-1]
     return f"{output_root(spark)}/exports/{scope}/{name}"
 
 
-def csv_roundtrip(df: DataFrame, path: str, keep_text=OBSERVATION_TEXT_COLUMNS) -> DataFrame:
-    """Write ``df`` as a CSV folder, read it back with inferred types, and restore the input types."""
+def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a CSV folder, read it back with inferred types, and restore the input types.
+
+    Text columns are read as text, so clock times and numbers with leading zeros stay as they are.
+    """
     write_csv(df, path)
-    back = read_csv(df.sparkSession, path, keep_text=keep_text)
+    back = read_csv(df.sparkSession, path, keep_text=[name for name, kind in df.dtypes if kind == "string"])
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
 
 

@@ -41,17 +41,6 @@ def classify(df: DataFrame) -> DataFrame:
     return d.withColumn("reason", reason)
 
 
-def distinct_classified(df: DataFrame) -> DataFrame:
-    """Each distinct row once, with ``_copies`` (how often it occurs), parsed times and ``reason``.
-
-    Exact copies are collapsed first, by an aggregation whose map-side step
-    merges repeats before the shuffle; the time parsing then runs once per
-    distinct row, spread over the post-shuffle tasks.
-    """
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return classify(counted)
-
-
 def clean_columns(classified: DataFrame) -> DataFrame:
     """The typed columns of a cleaned observation, from classified rows."""
     primary, secondary = split_levels("task")
@@ -65,29 +54,26 @@ def clean_columns(classified: DataFrame) -> DataFrame:
 def clean_observations(df: DataFrame) -> DataFrame:
     """One typed row per kept observation (headers already normalised); exact copies count once.
 
-    The filter names the copy count, so it stays above the de-duplicating
-    aggregation and the time parsing runs in the post-shuffle tasks.
+    Rows are parsed and filtered where they are read, so only the typed columns
+    of kept rows are shuffled to find copies, and free text is never read.
     """
-    kept = F.when(F.col("_copies") > 0, F.col("reason")).isNull()
-    return clean_columns(distinct_classified(df).where(kept))
+    return clean_columns(classify(df).where(F.col("reason").isNull())).distinct()
 
 
 def rejected_observations(df: DataFrame) -> DataFrame:
     """``id, reason, action, start_time, end_time`` for every rejected row.
 
-    A distinct row breaking a rule is listed once per copy with its reason;
-    of ``k`` identical kept rows, ``k - 1`` are listed as ``duplicate``.
-    Copies are counted and expanded again, so no group is gathered into one
-    task.
+    A row breaking a rule is listed with its reason, as it is read; of ``k``
+    identical kept rows, ``k - 1`` are listed as ``duplicate``.  Copies are
+    counted and expanded again, so no group is gathered into one task.
     """
-    c = distinct_classified(df)
-    broken = F.col("reason").isNotNull()
-    first = F.when(broken, F.lit(1)).otherwise(F.lit(2))
-    return (c.where(broken | (F.col("_copies") > 1))
-             .select("id", F.coalesce(F.col("reason"), F.lit("duplicate")).alias("reason"),
-                     "action", "start_time", "end_time",
-                     F.explode(F.sequence(first, F.col("_copies"))).alias("_copy"))
-             .drop("_copy"))
+    listed, rows = ("action", "start_time", "end_time"), classify(df)
+    broken = rows.where(F.col("reason").isNotNull()).select("id", "reason", *listed)
+    kept = rows.where(F.col("reason").isNull()).select(
+        *listed, "id", "observer", "observed", "location", "task_type", "task", "duration_sec", "hour_of_day")
+    copies = kept.groupBy(*kept.columns).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    again = F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy")
+    return broken.union(copies.select("id", F.lit("duplicate").alias("reason"), *listed, again).drop("_copy"))
 
 
 def clean_log(spark: SparkSession, source_dir: str) -> DataFrame:

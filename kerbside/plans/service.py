@@ -79,7 +79,10 @@ def depth_by_staffing(spark: SparkSession, source_dir: str) -> DataFrame:
     per_site = per_obs.groupBy(*ep_key, "site").agg(F.count(F.lit(1)).alias("_n"), F.min("_shift").alias("_shift"))
     chosen = per_site.groupBy(*ep_key).agg(
         F.max(F.struct(F.col("_n"), (-F.col("_shift.sid")).alias("_neg"), F.col("site"), F.col("_shift"))).alias("_b"))
-    rows = chosen.join(episodes, ep_key).select(
+    # Observations without an observer count as one observer's, so the join must match nulls.
+    ends = episodes.select(F.col("observer").alias("_observer"), F.col("episode_start").alias("_start"), "episode_end")
+    same = F.col("observer").eqNullSafe(F.col("_observer")) & (F.col("episode_start") == F.col("_start"))
+    rows = chosen.join(ends, same).select(
         F.col("_b.site").alias("site"), F.hour("episode_start").alias("start_hour"),
         F.col("_b._shift.staff").alias("staff"),
         seconds_between(F.col("episode_start"), F.col("episode_end")).alias("el"))
@@ -140,7 +143,7 @@ ps AS (SELECT observer, _ep, site, count(*) AS n, min(sid) AS sid FROM att GROUP
 pick AS (SELECT *, row_number() OVER (PARTITION BY observer, _ep ORDER BY n DESC, sid) AS _rn FROM ps),
 rows AS (SELECT pick.site, CAST(hour(ep.episode_start) AS INTEGER) AS start_hour, sh.staff,
                 epoch(ep.episode_end - ep.episode_start) AS el
-         FROM pick JOIN ep USING (observer, _ep) LEFT JOIN sh ON sh.shift_report_id = pick.sid
+         FROM pick JOIN ep ON pick.observer IS NOT DISTINCT FROM ep.observer AND pick._ep = ep._ep LEFT JOIN sh ON sh.shift_report_id = pick.sid
          WHERE pick._rn = 1)
 SELECT site, start_hour, staff, count(*) AS n_episodes, CAST(sum(el) AS BIGINT) AS total_seconds,
        avg(el) AS mean_seconds

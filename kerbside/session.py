@@ -1,14 +1,12 @@
 """Session settings shared by every job.
 
-Jobs work in wall-clock time on ``timestamp_ntz`` columns; parsing goes through
-the session time zone, so sessions built here pin it to UTC, where no
-daylight-saving gap can move a parsed time.
+Jobs work in wall-clock time on ``timestamp_ntz`` columns and parse times from
+their parts, so their results don't depend on the session time zone.  Sessions
+built here set it to UTC, so that shown timestamps agree everywhere.
 """
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import SparkSession
 
 #: Session setting naming the folder that published tables go to.

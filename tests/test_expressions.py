@@ -98,3 +98,9 @@ def test_daylight_saving_gap_keeps_wall_clock(spark):
         assert gap == 3600
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_times_ending_in_a_line_break_are_unreadable(spark):
+    from kerbside.functions.times import parse_clock_seconds, parse_observation_time, parse_report_time
+    row = spark.createDataFrame([("3/2/2020 9:30:00 PM\n", "30/12/1899 6:30:00 PM\n", "2019-Sep-17 17:43:26\n")], "a string, b string, c string")
+    assert row.select(parse_report_time("a"), parse_clock_seconds("b"), parse_observation_time("c")).first() == (None, None, None)

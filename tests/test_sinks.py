@@ -48,11 +48,11 @@ def test_publish_reports_every_failure_and_writes_the_rest(spark, scratch):
 def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     # Made-up free text for the test: commas, quotes, line breaks, spaces and non-ASCII.
     rows = [(1, "a, b", ' "quoted" ', "line1\nline2", "café ünï", "00:03:33.757", 2.5),
-            (2, None, "", "  lead", "trail  ", "0:3:33", None),
+            (2, None, "", "  lead", "007", "0:3:33", None),
             (None, None, None, None, None, None, None)]
     schema = "id long, a string, b string, c string, d string, clock string, x double"
     df = spark.createDataFrame(rows, schema)
-    back = csv_roundtrip(df, f"{scratch}/csv-{uuid.uuid4().hex}", keep_text=("clock",))
+    back = csv_roundtrip(df, f"{scratch}/csv-{uuid.uuid4().hex}")
     assert back.schema == df.schema
     norm = lambda rs: sorted((tuple("" if v is None else v for v in r) for r in rs), key=str)
     assert norm(back.collect()) == norm(df.collect())
