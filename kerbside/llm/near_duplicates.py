@@ -13,10 +13,14 @@ coordinate and value:
   nobody shares use up the prefix without making pairs, so most documents drop
   out here, and the long postings of passages that many documents share are
   skipped.
-* In the postings that remain, nodes first meet a few hubs of each posting.
+* In the postings that remain, nodes first meet two hubs of each posting.
   Groups of copies grow together that way with a number of pairs in proportion
-  to their size.  Only nodes that are still apart are then compared with all
-  others of their postings.
+  to their size.
+* Postings whose nodes are still in different groups need a closer look.  Their
+  nodes are posted once more, under the rarest shingles of their full sets, of
+  which similar sets must share one.  They too meet hubs first, then all nodes
+  of other groups.  A copy that is edited too much to belong to its group
+  differs from it in just those shingles, so it meets few others.
 * Candidates are counted over whole signatures, and pairs above the threshold
   are confirmed on the full shingle sets.
 
@@ -39,8 +43,8 @@ from kerbside.llm.words import Remembered, as_bytes, bounded, remembered_hashes,
 from kerbside.operators.linkage import connected_components
 from kerbside.session import materialize
 
-#: Hubs that the nodes of a posting meet before all that are still apart meet.
-HUBS = 2
+#: Counters for how common shingles are: 8 MB, sent to every task.
+COUNTERS = 1 << 21
 #: Bits that mark the texts to be compared: 8 MB, sent to every task.
 MARKS = 1 << 26
 
@@ -105,42 +109,103 @@ def texts_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
 
 
 def _prefixes(nodes: DataFrame, coordinates: int, agreeing: int) -> DataFrame:
-    """`(key, node)`: the postings of each node's prefix that others share."""
+    """`(key, node, met)`: the postings of each node's prefix that others share, and how often the node meets others."""
     postings = nodes.select("node", F.posexplode("signature").alias("at", "value")).select("node", F.xxhash64("at", "value").alias("key"))
     frequent = postings.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
     own = Window.partitionBy("node")
     return (postings.join(frequent, "key")
             .withColumn("shared", F.count(F.lit(1)).over(own))
             .where(F.col("shared") >= agreeing)
+            .withColumn("met", F.sum("length").over(own))
             .withColumn("place", F.row_number().over(own.orderBy("length", "key")))
             .where(F.col("place") <= F.col("shared") - agreeing + 1)
-            .select("key", "node"))
+            .select("key", "node", "met"))
 
 
 def _hub_pairs(prefixes: DataFrame) -> DataFrame:
-    """Each node with the hub that it shares most postings with, for each of HUBS ways to choose hubs."""
-    hubs = prefixes.groupBy("key").agg(F.array(*(
-        F.struct(F.lit(way).alias("way"), F.min_by("node", F.xxhash64(F.lit(way), "node")).alias("hub"))
-        for way in range(HUBS))).alias("hubs")).select("key", F.inline("hubs"))
+    """Each node with the hub that it shares most postings with: once of those in the middle of groups, once of any."""
+    hubs = prefixes.groupBy("key").agg(
+        F.max_by("node", F.struct("met", "node")).alias("middle"), F.min_by("node", F.xxhash64("node")).alias("any"),
+    ).select("key", F.expr("stack(2, 0, middle, 1, any) as (way, hub)"))
     return (prefixes.join(hubs, "key").where("node <> hub")
-            .groupBy("node", "way", "hub").agg(F.count(F.lit(1)).alias("met"))
-            .groupBy("node", "way").agg(F.max_by("hub", F.struct("met", "hub")).alias("hub"))
+            .groupBy("node", "way", "hub").agg(F.count(F.lit(1)).alias("shared"))
+            .groupBy("node", "way").agg(F.max_by("hub", F.struct("shared", "hub")).alias("hub"))
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
-def _pairs_apart(prefixes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes that share a posting of their prefixes and are in different groups."""
-    placed = prefixes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    largest = (placed.groupBy("key", "group").agg(F.count(F.lit(1)).alias("size"))
-               .groupBy("key").agg(F.max_by("group", F.struct("size", "group")).alias("main"),
-                                   F.count(F.lit(1)).alias("n_groups"))
-               .where("n_groups > 1").drop("n_groups"))
-    apart = placed.join(largest, "key").where(F.col("group") != F.col("main")).select(
-        "key", F.col("node").alias("other"), F.col("group").alias("other_group"), F.col("n_shingles").alias("other_n"))
-    small, large = F.least("n_shingles", "other_n"), F.greatest("n_shingles", "other_n")
-    return (placed.join(apart, "key")
-            .where((F.col("group") != F.col("other_group")) & (small * 100 >= large * percent))
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+def _mixed(postings: DataFrame) -> DataFrame:
+    """`(key, main)`: the postings that hold more than one group, and the group with most nodes there."""
+    return (postings.groupBy("key", "group").agg(F.count(F.lit(1)).alias("size"))
+            .groupBy("key").agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.count(F.lit(1)).alias("n_groups"))
+            .where("n_groups > 1").drop("n_groups"))
+
+
+def _unpacked_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[list[bytes], list[np.ndarray]]]:
+    """Nodes and their sets of shingles, some at a time."""
+    known, unpack = remembered_hashes(), zstandard.ZstdDecompressor().decompress
+    for batch in bounded(batches, "packed", 500_000):
+        yield as_bytes(batch["node"]), [s for _, s in _sets([unpack(p) for p in as_bytes(batch["packed"])], words, known)]
+
+
+def _common(texts: DataFrame, words: int) -> np.ndarray:
+    """How many texts hold a shingle, added up over the shingles that share a counter."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(COUNTERS, np.int64)
+        for _, sets in _unpacked_sets(batches, words):
+            totals += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        places = np.flatnonzero(totals)
+        yield pa.record_batch([pa.array(places), pa.array(totals[places])], ["place", "total"])
+
+    found = texts.mapInArrow(counted, "place long, total long").groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+    common = np.zeros(COUNTERS, np.uint32)
+    common[found["place"].to_numpy()] = np.minimum(found["total"].to_numpy(), np.iinfo(np.uint32).max)
+    return common
+
+
+def _rarest_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """`(key, node, place, n_shingles)`: so many of each node's shingles, from the rarest, that similar sets share one.
+
+    The order is the same for all texts, which is all that this needs; that
+    rare ones come first only keeps the postings short.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(_common(texts, words))
+
+    def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, sets in _unpacked_sets(batches, words):
+            keys = [s[np.lexsort((s, shared.value[s % np.uint64(COUNTERS)]))[: len(s) + 1 + -len(s) * percent // 100]] for s in sets]
+            lengths = [len(k) for k in keys]
+            yield pa.record_batch(
+                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(nodes, pa.binary()).take(pa.array(np.repeat(np.arange(len(nodes)), lengths))),
+                 pa.array(np.concatenate([np.arange(n) for n in lengths])), pa.array(np.repeat([len(s) for s in sets], lengths))],
+                ["key", "node", "place", "n_shingles"])
+
+    return texts.select("node", "packed").mapInArrow(posted, "key long, node binary, place long, n_shingles long")
+
+
+def _grouped(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings with each node's group; a node without links is its own."""
+    return postings.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+
+def _unclear(prefixes: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of nodes that share a posting with a node of another group."""
+    placed = _grouped(prefixes, groups)
+    return texts.join(placed.join(_mixed(placed), "key").select("node").distinct(), "node", "left_semi")
+
+
+def _pairs_apart(rarest: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes in different groups that share one of their rarest shingles and may be similar enough."""
+    placed = _grouped(rarest, groups)
+    mixed = placed.join(_mixed(placed), "key")
+    apart = mixed.where(F.col("group") != F.col("main")).select(
+        "key", *(F.col(c).alias(f"other_{c}") for c in ("node", "group", "place", "n_shingles")))
+    # What two sets can share at most if this is the first shingle that they share.
+    most = F.least(F.col("n_shingles") - F.col("place"), F.col("other_n_shingles") - F.col("other_place"))
+    return (mixed.join(apart, "key")
+            .where((F.col("group") != F.col("other_group"))
+                   & (most * (100 + percent) >= (F.col("n_shingles") + F.col("other_n_shingles")) * percent))
+            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
 
 
 def _confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, words: int, agreeing: int, percent: int) -> DataFrame:
@@ -192,9 +257,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     links = confirmed(_hub_pairs(prefixes))
     groups = _components(links)
-    rest = confirmed(_pairs_apart(prefixes.join(signatures.drop("signature"), "node"), groups, percent))
-    if not rest.isEmpty():
-        groups = _components(links.union(rest))
+    rarest = materialize(_rarest_shingles(materialize(_unclear(prefixes, groups, texts)), words, percent))
+    # A node with few shingles rarer than a posting's is in the middle of its group.
+    central = rarest.join(_mixed(_grouped(rarest, groups)), "key").select("key", "node", (-F.col("place")).alias("met"))
+    for pairs in (lambda: _hub_pairs(central), lambda: _pairs_apart(rarest, groups, percent)):
+        found = confirmed(pairs())
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = _components(links)
     least = (rows.where("node is not null").groupBy("node").agg(F.min("id").alias("id")).join(groups, "node", "left")
              .withColumn("group", F.coalesce("group", "node")))
     named = least.join(least.groupBy("group").agg(F.min("id").alias("component_id")), "group").select("node", "component_id")
