@@ -43,8 +43,8 @@ from kerbside.llm.words import Remembered, as_bytes, bounded, remembered_hashes,
 from kerbside.operators.linkage import connected_components
 from kerbside.session import materialize
 
-#: Counters for how common shingles are: 8 MB, sent to every task.
-COUNTERS = 1 << 21
+#: Counters for how common shingles are: 1 MB, sent to every task.
+COUNTERS = 1 << 18
 #: Bits that mark the texts to be compared: 8 MB, sent to every task.
 MARKS = 1 << 26
 
