@@ -267,9 +267,14 @@ def shift_measures_load(spark: SparkSession, source_dir: str, target: Target | N
 
 def publish_observations(spark: SparkSession, source_dir: str, target: Target,
                          concurrency: int = DEFAULT_CONCURRENCY) -> list[tuple[str, int, int]]:
+    """Write both observation tables, each from a scan of its own columns, so free text is never read."""
     obs = read_extract(spark, source_dir, OBSERVATIONS)
-    return publish(obs, {TANDM_MASTER_TABLE: observation_master, TANDM_TASK_TABLE: observation_task}, target,
-                   concurrency=concurrency)
+    outputs = {TANDM_MASTER_TABLE: observation_master, TANDM_TASK_TABLE: observation_task}
+    results, failures = run_all({table: lambda t=table, b=build: write_counted(b(obs), target, t)
+                                 for table, build in outputs.items()}, concurrency)
+    if failures:
+        raise PublishError(failures, list(results.values()))
+    return list(results.values())
 
 
 def observation_master_load(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:

@@ -22,9 +22,14 @@ from pyspark.sql import functions as F
 from kerbside.functions.text import split_levels, strip_space
 from kerbside.functions.times import seconds_between
 from kerbside.operators.intervals import label_episodes, merge_intervals
-from kerbside.plans.common import observation_time
+from kerbside.plans.common import default_target, observation_time
 from kerbside.session import materialize
 from kerbside.sources.extracts import OBSERVATIONS, read_extract
+from kerbside.sources.targets import Target, write_table
+
+#: Published table names.
+CLEAN_TABLE = "OBSERVATION_CLEAN"
+QUARANTINE_TABLE = "OBSERVATION_QUARANTINE"
 
 CLEAN_COLUMNS = ("id", "observer", "observed", "location", "task_type", "primary_task", "secondary_task",
                  "start_ts", "end_ts", "duration_sec", "hour_of_day")
@@ -81,14 +86,19 @@ def clean_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_observations(read_extract(spark, source_dir, OBSERVATIONS))
 
 
-def observation_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleaned observation log: one typed row per observation id."""
-    return clean_log(spark, source_dir)
+def observation_clean(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
+    """Publish the cleaned observation log, one typed row per id, and the rejected rows; return the clean table."""
+    target = target or default_target(spark, source_dir)
+    write_table(clean_log(spark, source_dir), target, CLEAN_TABLE)
+    observation_quarantine(spark, source_dir, target)
+    return target.read(spark, CLEAN_TABLE)
 
 
-def observation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows of the observation log rejected by cleaning, each with its reason."""
-    return rejected_observations(read_extract(spark, source_dir, OBSERVATIONS))
+def observation_quarantine(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
+    """Publish the observation rows rejected by cleaning, each with its reason, and return the written table."""
+    target = target or default_target(spark, source_dir)
+    write_table(rejected_observations(read_extract(spark, source_dir, OBSERVATIONS)), target, QUARANTINE_TABLE)
+    return target.read(spark, QUARANTINE_TABLE)
 
 
 def episodes(obs: DataFrame, gap_seconds: int = 0, materialize_input: bool = True) -> DataFrame:

@@ -99,6 +99,18 @@ def uncaptured_shift_share(spark: SparkSession, source_dir: str) -> DataFrame:
                .withColumn("share", F.col("n_uncaptured") / F.col("n_shifts")))
 
 
+def site_weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per site and starting weekday (1 = Monday): shifts, observations attributed to them and people turned away."""
+    captured = (observation_shift_attribution(spark, source_dir).where(F.col("shift_report_id").isNotNull())
+                .groupBy("shift_report_id").agg(F.count(F.lit(1)).alias("_n")))
+    weekday = (F.weekday("start_time_converted") + 1).alias("weekday")
+    return (current_shifts(spark, source_dir).join(captured, "shift_report_id", "left").groupBy("site", weekday).agg(
+        F.count(F.lit(1)).alias("n_shifts"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_observations"),
+        F.sum("turned_away").cast("long").alias("turned_away"),
+        F.avg("turned_away").alias("turned_away_per_shift")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, over the raw extracts)
 
 _SHIFTS_AND_OBS = f"""
@@ -130,6 +142,17 @@ SELECT site, CAST(date_trunc('month', start_time_converted) AS DATE) AS period,
        count(*) FILTER (WHERE n_observations = 0) / count(*) AS share
 FROM cov GROUP BY ALL"""
 
+#: Shifts, attributed observations and people turned away per site and weekday.
+SITE_WEEKDAY_PROFILE_SQL = _SHIFTS_AND_OBS + """,
+m AS (SELECT ob.id, min(sh.shift_report_id) AS shift_report_id FROM ob JOIN sh
+        ON ob.site = sh.site AND ob.start_ts >= sh.start_time_converted AND ob.start_ts < sh.end_time_converted
+      GROUP BY 1),
+n AS (SELECT shift_report_id, count(*) AS n FROM m GROUP BY 1)
+SELECT site, CAST(isodow(start_time_converted) AS INTEGER) AS weekday, count(*) AS n_shifts,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS n_observations, CAST(sum(turned_away) AS BIGINT) AS turned_away,
+       avg(turned_away) AS turned_away_per_shift
+FROM sh LEFT JOIN n USING (shift_report_id) GROUP BY ALL"""
+
 #: Episodes by site, start hour and shift staff count.
 DEPTH_BY_STAFFING_SQL = "WITH " + episode_ctes_sql(0) + f""",
 latest AS ({SHIFT_REPORT_LATEST_SQL}),

@@ -16,10 +16,14 @@ from kerbside.functions.text import site_key
 from kerbside.functions.times import parse_clock_seconds, seconds_between
 from kerbside.operators.columns import preview
 from kerbside.operators.relational import attach_by_key, latest_by_key
-from kerbside.plans.common import report_filed_at
+from kerbside.plans.common import default_target, report_filed_at
 from kerbside.plans.loads import SHIFT_MEASURES_SQL, shift_measures
 from kerbside.plans.patients import histogram_sql
 from kerbside.sources.extracts import SHIFT_REPORTS, read_extract
+from kerbside.sources.targets import Target, write_table
+
+#: Published table of rejected reports.
+QUARANTINE_TABLE = "SHIFT_REPORT_QUARANTINE"
 
 #: Service measures summed per site and period.
 SERVICE_MEASURES = (
@@ -106,9 +110,11 @@ def report_quarantine(raw: DataFrame) -> DataFrame:
                 .where(F.size("reasons") > 0))
 
 
-def shift_report_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shift report rows with a missing id, unparsable times or an out-of-date version."""
-    return report_quarantine(read_extract(spark, source_dir, SHIFT_REPORTS))
+def shift_report_quarantine(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
+    """Publish report rows with a missing id, unparsable times or an out-of-date version; return the written table."""
+    target = target or default_target(spark, source_dir)
+    write_table(report_quarantine(read_extract(spark, source_dir, SHIFT_REPORTS)), target, QUARANTINE_TABLE)
+    return target.read(spark, QUARANTINE_TABLE)
 
 
 def shift_report_date_distribution(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -152,13 +152,17 @@ def publish(source: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataF
             ) -> list[tuple[str, int, int]]:
     """Write several tables derived from one source, reading the source once.
 
-    The source is persisted (memory, spilling to disk) while the outputs are
-    written, concurrently, and released afterwards.  A failing output does
-    not stop the others; failures are raised together once every output was
-    tried.
+    The source is persisted (memory, spilling to disk) by one pass before the
+    outputs are written, concurrently, and released afterwards.  A failing
+    output does not stop the others; failures are raised together once every
+    output was tried.
     """
     cached = source.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        try:
+            cached.count()
+        except Exception as err:
+            raise PublishError(dict.fromkeys(outputs, err), []) from err
         steps = {table: (lambda t=table, b=build: write_counted(b(cached), target, t, mode))
                  for table, build in outputs.items()}
         results, failures = run_all(steps, concurrency)
