@@ -4,14 +4,15 @@ Every document's set of word shingles gets a signature: for each of
 `coordinates` hash functions, the least hash over the set.  Two sets of
 similarity s agree in a coordinate with probability s, so pairs that agree in
 few coordinates are no candidates.  The join works on postings, one for each
-coordinate and value:
+coordinate with its value and that of the next coordinate.  Two values
+together rarely agree by chance, however many documents there are:
 
 * Documents with equal sets are one node from the start.
-* A pair must agree in `agreeing` coordinates.  If a node's postings are
-  ordered from rare to frequent, any such pair therefore meets within the
-  first `coordinates - agreeing + 1` of either (its prefix).  Postings that
-  nobody shares use up the prefix without making pairs, so most documents drop
-  out here, and the long postings of passages that many documents share are
+* A pair must share `postings` postings.  If a node's postings are ordered from
+  rare to frequent, any such pair therefore meets within the first
+  `coordinates - postings + 1` of either (its prefix).  Postings that nobody
+  shares use up the prefix without making pairs, so most documents drop out
+  here, and the long postings of passages that many documents share are
   skipped.
 * In the postings that remain, nodes first meet two hubs of each posting.
   Groups of copies grow together that way with a number of pairs in proportion
@@ -24,8 +25,8 @@ coordinate and value:
 * Candidates are counted over whole signatures, and pairs above the threshold
   are confirmed on the full shingle sets.
 
-With the defaults, a pair of similarity 0.8 falls below the threshold about
-four times in a million.
+With the defaults, a pair of similarity 0.8 falls below one of the thresholds
+about six times in a million.
 """
 
 from __future__ import annotations
@@ -108,17 +109,19 @@ def texts_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return texts.join(nodes.select("node"), "node", "left_semi")
 
 
-def _prefixes(nodes: DataFrame, coordinates: int, agreeing: int) -> DataFrame:
+def _prefixes(nodes: DataFrame, least: int) -> DataFrame:
     """`(key, node, met)`: the postings of each node's prefix that others share, and how often the node meets others."""
-    postings = nodes.select("node", F.posexplode("signature").alias("at", "value")).select("node", F.xxhash64("at", "value").alias("key"))
+    following = F.concat(F.slice("signature", 2, F.size("signature")), F.slice("signature", 1, 1))
+    postings = (nodes.select("node", F.posexplode(F.arrays_zip(F.col("signature").alias("value"), following.alias("next"))).alias("at", "values"))
+                .select("node", F.xxhash64("at", "values").alias("key")))
     frequent = postings.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
     own = Window.partitionBy("node")
     return (postings.join(frequent, "key")
             .withColumn("shared", F.count(F.lit(1)).over(own))
-            .where(F.col("shared") >= agreeing)
+            .where(F.col("shared") >= least)
             .withColumn("met", F.sum("length").over(own))
             .withColumn("place", F.row_number().over(own.orderBy("length", "key")))
-            .where(F.col("place") <= F.col("shared") - agreeing + 1)
+            .where(F.col("place") <= F.col("shared") - least + 1)
             .select("key", "node", "met"))
 
 
@@ -234,7 +237,7 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, words:
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                          similarity: float = 0.8, coordinates: int = 64, agreeing: int = 36) -> DataFrame:
+                          similarity: float = 0.8, coordinates: int = 64, agreeing: int = 36, postings: int = 17) -> DataFrame:
     """`(id_col, n_shingles, component_id, kept)` for every row of `docs`.
 
     Documents are linked if their sets of `words`-word shingles have a Jaccard
@@ -250,7 +253,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = materialize(signatures_of(docs, words, coordinates))
     nodes = rows.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
-    prefixes = materialize(_prefixes(nodes, coordinates, agreeing))
+    prefixes = materialize(_prefixes(nodes, postings))
     signatures = materialize(nodes.join(prefixes.select("node").distinct(), "node", "left_semi"))
     texts = materialize(texts_of(docs, signatures, words))
     confirmed = lambda pairs: materialize(_confirmed(pairs, signatures, texts, words, agreeing, percent))
