@@ -25,22 +25,22 @@ _READ_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             keep_text: Iterable[str] = ()) -> DataFrame:
+             keep_text: Iterable[str] = (), infer_times: bool = True) -> DataFrame:
     """Read a CSV file or folder with a header.
 
     With ``schema`` no inference pass runs.  Otherwise types are inferred, and
     the columns in ``keep_text`` (raw or normalised header names) are read as
-    string.
+    string.  So are all dates and times unless ``infer_times`` is set.
     """
     reader = spark.read.options(**_READ_OPTIONS)
     if schema is not None:
         return reader.schema(schema).csv(path)
     inferred = reader.option("inferSchema", "true").csv(path).schema
     keep = {normalize_name(n) for n in keep_text}
-    if not keep:
-        return reader.schema(inferred).csv(path)
+    times = () if infer_times else (T.DateType, T.TimestampType, T.TimestampNTZType)
     fields = [
-        T.StructField(f.name, T.StringType(), True) if normalize_name(f.name) in keep else f
+        T.StructField(f.name, T.StringType(), True)
+        if normalize_name(f.name) in keep or isinstance(f.dataType, times) else f
         for f in inferred.fields
     ]
     return reader.schema(T.StructType(fields)).csv(path)

@@ -1,15 +1,18 @@
 """Reading the six extracts.
 
-An extract is stored as ``<source_dir>/<table>.parquet`` (one file or a folder
-of part files).  Reading normalises the headers; Catalyst then prunes columns
-and pushes filters into the Parquet scan for whatever the job uses.
+An extract is stored as ``<source_dir>/<table>.parquet``, or else as
+``<source_dir>/<table>.csv`` with a header (one file or a folder of part
+files).  Reading normalises the headers; Catalyst then prunes columns and
+pushes filters into the scan for whatever the job uses.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions.headers import normalize_headers
+from kerbside.sources.csv import read_csv
 
 PATIENTS = "patients"
 DIAGNOSIS = "patient_diagnosis"
@@ -30,8 +33,13 @@ def extract_path(source_dir: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """An extract with its headers exactly as stored."""
-    return spark.read.parquet(extract_path(source_dir, table))
+    """An extract with its headers exactly as stored; jobs parse times themselves, so CSV times stay text."""
+    try:
+        return spark.read.parquet(extract_path(source_dir, table))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_csv(spark, f"{source_dir.rstrip('/')}/{table}.csv", infer_times=False)
 
 
 def read_extract(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

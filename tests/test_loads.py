@@ -7,6 +7,8 @@ import uuid
 import pytest
 
 from kerbside.plans.loads import load_all
+from kerbside.sources.csv import write_csv
+from kerbside.sources.extracts import EXTRACTS, read_raw
 from kerbside.sources.targets import PublishError, Target
 
 
@@ -30,3 +32,16 @@ def test_missing_extract_fails_only_its_tables(spark, scratch, sf0001):
         load_all(spark, source, target)
     assert set(err.value.failures) == {"TANDM_MASTER", "TANDM_TASK"}
     assert len(err.value.written) == 13
+
+
+def test_csv_extracts_load_like_parquet(spark, scratch, sf0001):
+    source = f"{scratch}/csv-{uuid.uuid4().hex}"
+    for table in EXTRACTS:
+        write_csv(read_raw(spark, sf0001, table), f"{source}/{table}.csv")
+    from_parquet, from_csv = (Target.folder(f"{scratch}/warehouse-{uuid.uuid4().hex}") for _ in range(2))
+    loaded = sorted(load_all(spark, sf0001, from_parquet))
+    assert sorted(load_all(spark, source, from_csv)) == loaded
+    for table in ("TANDM_MASTER", "TANDM_TASK"):
+        expected, found = from_parquet.read(spark, table), from_csv.read(spark, table)
+        found = found.select(*(found[f.name].cast(f.dataType).alias(f.name) for f in expected.schema))
+        assert expected.exceptAll(found).isEmpty() and found.exceptAll(expected).isEmpty()
