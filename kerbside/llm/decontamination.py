@@ -3,8 +3,8 @@
 A seed is a run of words of which a fixed mask looks at some and ignores the
 others, so it still matches where ignored words were replaced.  Seeds of every
 document are looked up among those of the benchmark's items.  Around each hit,
-document and item are compared word by word, and the stretch that agrees best
-is a leak if it is long and similar enough.
+document and item are compared word by word, and a stretch that is long and
+similar enough is a leak.
 
 The benchmark is the stated set: every document meets all of it.  It is sent
 to the tasks in blocks of bounded size, each in a pass over the documents.
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.words import MIX, Remembered, as_bytes, bounded, word_hashes
 
-#: Words of a seed that count (1) and that may differ (0).
-MASKS = ("111001011", "110110101", "101011101")
+#: Words of a seed that count (1) and that may differ (0).  However the replaced words lie,
+#: one of the two fits into every stretch of 12 words or more of which 80% are equal.
+MASKS = ("111011", "11111")
 #: Bytes of benchmark text sent to the tasks at once.
 BLOCK_TEXT = 16_000_000
 
@@ -80,20 +81,30 @@ class Benchmark:
         best: dict[int, tuple[int, int, int]] = {}
         for k, shift in sorted(lines):
             start, length, same = self._stretch(words, self.words[k], shift)
-            if length >= self.least_words and 100 * same >= self.percent * length and same > best.get(k, (0, 0, 0))[2]:
+            if same > best.get(k, (0, 0, 0))[2]:
                 best[k] = start, length, same
         yield from ((k, *found) for k, found in best.items())
 
     def _stretch(self, words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-        """The stretch of the text, moved by `shift` against the item, where equal words outweigh others most."""
+        """The long and similar enough stretch with most equal words between the text, moved by `shift`, and the item."""
         start, stop = max(0, shift), min(len(words), shift + len(item))
         same = words[start:stop] == item[start - shift : stop - shift]
-        cost = self.percent / (100 - self.percent) if self.percent < 100 else len(item)
-        total = np.insert(np.cumsum(np.where(same, 1.0, -cost)), 0, 0)
-        low = np.minimum.accumulate(total)
-        end = int(np.argmax(total - low))
-        begin = int(np.flatnonzero(total[: end + 1] == low[end])[-1])
-        return start + begin, end - begin, int(same[begin:end].sum())
+        if 100 * np.count_nonzero(same) < self.percent * self.least_words:
+            return start, 0, 0
+        # A stretch is similar enough if this total is no less at its end than at its beginning.
+        total = np.insert(np.cumsum(np.where(same, 100 - self.percent, -self.percent)), 0, 0)
+        begins = np.searchsorted(-np.minimum.accumulate(total), -total)
+        equal = np.insert(np.cumsum(same), 0, 0)
+        equal = np.where(np.arange(len(total)) - begins >= self.least_words, equal - equal[begins], 0)
+        end = int(np.argmax(equal))
+        if not equal[end]:
+            return start, 0, 0
+        begin = int(begins[end])
+        while end - begin > self.least_words and not same[begin]:
+            begin += 1
+        while end - begin > self.least_words and not same[end - 1]:
+            end -= 1
+        return start + begin, end - begin, int(equal.max())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
@@ -104,7 +115,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     `similarity` are equal, replaced words counting as different.  Case and
     punctuation don't count.  An item with fewer words leaks only into a text
     that is equal to it.  Of several stretches with one item, the one with most
-    equal words counts, then the first.  Null and empty texts neither leak nor
+    equal words counts, then the first, without differing words at its ends
+    where it is long enough without them.  Null and empty texts neither leak nor
     are leaked into; repeated rows each give their rows.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null").distinct()

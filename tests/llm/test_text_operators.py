@@ -178,6 +178,23 @@ def test_leaks_survive_replaced_words(spark, docs, empty):
     assert find_leaks(docs, benchmark.limit(0)).collect() == find_leaks(empty, benchmark).collect() == []
 
 
+def test_leaks_are_found_wherever_the_replaced_words_lie(spark):
+    items, rows = [], []
+    for k in range(300):
+        item = prose(15 + k % 16)
+        copy, replaced = list(item), len(item) // (5 + k % 6)
+        for at in RANDOM.sample(range(len(item)), replaced):
+            copy[at] = "replaced"
+        items.append((k, " ".join(item)))
+        rows.append((k, " ".join(prose(40) + copy + prose(40))))
+    evenly = prose(20)
+    items.append((300, " ".join(evenly)))
+    rows.append((300, " ".join("replaced" if k in (5, 10, 15) else word for k, word in enumerate(evenly))))
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(301)]
+    assert all(r.length >= 12 and r.same_words >= 0.8 * r.length for r in found)
+
+
 def test_toxicity_is_learned_from_words_in_context(spark, empty):
     rows, labels = [], []
     for k in range(600):
