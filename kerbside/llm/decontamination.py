@@ -4,7 +4,7 @@ A seed is a run of words of which a fixed mask looks at some and ignores the
 others, so it still matches where ignored words were replaced.  Seeds of every
 document are looked up among those of the benchmark's items.  Around each hit,
 document and item are compared word by word, and a stretch that is long and
-similar enough is a leak.
+similar enough is a leak.  Items too short for that are looked up as runs of words.
 
 The benchmark is the stated set: every document meets all of it.  It is sent
 to the tasks in blocks of bounded size, each in a pass over the documents.
@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.words import MIX, Remembered, as_bytes, bounded, word_hashes
+from kerbside.llm.words import MIX, Remembered, as_bytes, bounded, runs, word_hashes
 
 #: Words of a seed that count (1) and that may differ (0).  However the replaced words lie,
 #: one of the two fits into every stretch of 12 words or more of which 80% are equal.
@@ -48,16 +48,20 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
 class Benchmark:
     """The seeds of some items, and the comparison of a text with the items that it shares seeds with."""
 
-    def __init__(self, items: list[tuple], least_words: int, percent: int):
+    def __init__(self, items: list[tuple], least_words: int, percent: int, least_run: int):
         known = Remembered(_plain_hash)
         self.ids = [item for item, _ in items]
         self.words = [w[w != 0] for w in word_hashes([(text or "").encode() for _, text in items], known)]
         self.least_words, self.percent = least_words, percent
         self.whole: dict[bytes, list[int]] = {}
+        short: dict[int, dict[int, list[int]]] = {}
         self.seeds = []
         for k, words in enumerate(self.words):
-            if 0 < len(words) < least_words:
+            if least_run <= len(words) < least_words:
+                short.setdefault(len(words), {}).setdefault(int(runs(words, len(words))[0]), []).append(k)
+            elif 0 < len(words) < least_words:
                 self.whole.setdefault(words.tobytes(), []).append(k)
+        self.short = [(length, np.array(sorted(own), np.uint64), own) for length, own in short.items()]
         for mask in MASKS:
             own = [_seeds(w, mask) if len(w) >= least_words else w[:0] for w in self.words]
             seeds = np.concatenate(own) if own else np.array([], np.uint64)
@@ -70,6 +74,11 @@ class Benchmark:
         """`(item, start, length, same)`: the best stretch with each item that leaks into the text."""
         for k in self.whole.get(words.tobytes(), ()) if len(words) < self.least_words else ():
             yield k, 0, len(words), len(words)
+        for length, known, short in self.short:
+            own = runs(words, length) if len(words) >= length else words[:0]
+            at = np.flatnonzero(np.isin(own, known))
+            held, first = np.unique(own[at], return_index=True)
+            yield from ((k, start, length, length) for run, start in zip(held.tolist(), at[first].tolist()) for k in short[run])
         lines = set()
         for mask, seeds, item, at in self.seeds:
             own = _seeds(words, mask)
@@ -108,13 +117,15 @@ class Benchmark:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-               item_text_col: str = "text", least_words: int = 12, similarity: float = 0.8) -> DataFrame:
+               item_text_col: str = "text", least_words: int = 12, similarity: float = 0.8, least_run: int = 5) -> DataFrame:
     """`(id_col, item_col, start, length, same_words)` for every document and item that leaks into it.
 
     A leak is a stretch of at least `least_words` words of which at least
     `similarity` are equal, replaced words counting as different.  Case and
-    punctuation don't count.  An item with fewer words leaks only into a text
-    that is equal to it.  Of several stretches with one item, the one with most
+    punctuation don't count.  An item with fewer words leaks where all of them
+    stand in a row.  Runs of fewer than `least_run` words are common phrases
+    that texts share by chance, so such an item leaks only into a text that is
+    equal to it.  Of several stretches with one item, the one with most
     equal words counts, then the first, without differing words at its ends
     where it is long enough without them.  Null and empty texts neither leak nor
     are leaked into; repeated rows each give their rows.
@@ -130,7 +141,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         shared = spark.sparkContext.broadcast(sorted(map(tuple, rows), key=str))
 
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, own = Remembered(_plain_hash), Benchmark(shared.value, least_words, percent)
+            known, own = Remembered(_plain_hash), Benchmark(shared.value, least_words, percent, max(1, least_run))
             for batch in bounded(batches):
                 leaks = [(row, own.ids[k], *place) for row, words in enumerate(word_hashes(as_bytes(batch["text"]), known))
                          for k, *place in own.leaks(words[words != 0])]

@@ -195,6 +195,13 @@ def test_leaks_are_found_wherever_the_replaced_words_lie(spark):
     assert all(r.length >= 12 and r.same_words >= 0.8 * r.length for r in found)
 
 
+def test_short_items_leak_as_whole_runs_of_words(spark):
+    benchmark = spark.createDataFrame([(1, "Who built the old harbour wall?"), (2, "Who built it?")], "item_id long, text string")
+    rows = [(1, "Quiz: who built the old harbour wall? Who built it? Who built the old harbour wall?"), (2, "who built the new harbour wall"), (3, "who built it")]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.start, r.length, r.same_words) for r in found} == {(1, 1, 1, 6, 6), (3, 2, 0, 3, 3)} and len(found) == 2
+
+
 def test_toxicity_is_learned_from_words_in_context(spark, empty):
     rows, labels = [], []
     for k in range(600):
