@@ -2,7 +2,9 @@
 
 A page is read into blocks of text, each with its slot: the path of the
 elements around it.  Menus, headers, footers, side bars, notices, adverts,
-forms, scripts and reader comments are left out by what their elements say.
+scripts and reader comments are left out by what their elements say.  Forms
+and articles inside of what is left out count only where they hold most of the
+page's text, as a form around the whole page does.
 
 What elements don't say, the host's template does.  Every text of a slot has
 an occurrence vector: how often it stands on each of the host's pages.  Texts
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,11 +37,12 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 #: Elements whose content is no text of the page.
 RAW = {"script", "style", "noscript", "template", "title", "textarea", "svg", "iframe", "object", "select"}
 #: Elements and names that hold what is not the article.
-ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "head"}
+ASIDE = {"nav", "footer", "aside", "menu", "dialog", "button", "head"}
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:nav\w*|menu|header|footer|side-?bar|aside|ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|pop-?up|modal|"
-    r"comments?|respond|repl(?:y|ies)|disqus|share|sharing|social|related|recommended|bread-?crumbs?|subscribe|newsletter|sign-?up|log-?in|search|widget|pagination)"
-    r"(?=$|[\s_-])", re.IGNORECASE)
+    r"(?:(?:site|main|top|global|primary|secondary)-)?(?:nav|navbar|navigation|menu|header|footer|side-?bar)|(?:post|posts|comment)-navigation|aside|ads?|advert\w*|"
+    r"sponsor(?:ed|s)?|promo(?:tion)?|banner|cookies?(?:-(?:banner|bar|consent|notice))?|consent|notices?|alert|pop-?up|modal|comments?(?:-(?:area|list|section))?|"
+    r"respond|repl(?:y|ies)|disqus(?:_thread)?|share|sharing|social|(?:share|social)-(?:buttons|icons|links)|related(?:-(?:articles|posts))?|recommended|"
+    r"bread-?crumbs?|subscribe|newsletter|sign-?up|log-?in|search|widget|pagination", re.IGNORECASE)
 #: Elements that don't end a block of text.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup "
              "time tt u var wbr".split())
@@ -47,21 +51,25 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 LOOSE = set("p li dt dd tr td th option thead tbody tfoot h1 h2 h3 h4 h5 h6".split())
 
 
-def read_blocks(page: str) -> Iterator[tuple[str, str, bool]]:
-    """`(slot, text, in the article)` for each block outside of what isn't main text."""
-    open_elements: list[tuple[str, bool, bool]] = []  # with whether it is left out, and whether it is in the article
+def read_blocks(page: str) -> Iterator[tuple[str, str, str]]:
+    """`(slot, text, part)` for each block outside of what isn't main text.
+
+    Parts are "article", "page" outside of any, "form", and "inner" for an
+    article inside of what is left out.
+    """
+    open_elements: list[tuple[str, str]] = []  # with the part, empty if it is left out
     path, parts, at = "", [], 0
 
-    def block() -> Iterator[tuple[str, str, bool]]:
+    def block() -> Iterator[tuple[str, str, str]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield path, text, bool(open_elements) and open_elements[-1][2]
+            yield path, text, open_elements[-1][1] if open_elements else "page"
 
     while at < len(page):
         found = MARKUP.search(page, at)
-        left_out, article = open_elements[-1][1:] if open_elements else (False, False)
-        if not left_out:
+        part = open_elements[-1][1] if open_elements else "page"
+        if part:
             parts.append(page[at : found.start() if found else len(page)])
         if not found:
             break
@@ -70,7 +78,7 @@ def read_blocks(page: str) -> Iterator[tuple[str, str, bool]]:
         if not name:
             continue
         if name in INLINE:
-            if name == "br" and not left_out:
+            if name == "br" and part:
                 parts.append(" ")
             continue
         yield from block()
@@ -82,13 +90,27 @@ def read_blocks(page: str) -> Iterator[tuple[str, str, bool]]:
                 while open_elements.pop()[0] != name:
                     pass
         elif name not in EMPTY and name not in LOOSE:
-            names = " ".join(filter(None, (x for m in NAMES.findall(attributes) for x in m)))
-            aside = name in ASIDE or name == "header" and not article or bool(ASIDE_NAMES.search(names)) and name not in ("body", "html", "article", "main")
-            open_elements.append((name, left_out or aside, article or name in ("article", "main")))
+            if name in ("article", "main"):
+                part = "article" if part in ("page", "article") else "inner"
+            elif part and name not in ("body", "html"):
+                names = {name if name == "header" else "", *(n.lower() for m in NAMES.findall(attributes) for x in m for n in x.split())}
+                if part in ("article", "inner"):
+                    names.discard("header")
+                part = "" if name in ASIDE or any(map(ASIDE_NAMES.fullmatch, names)) else "form" if name == "form" else part
+            open_elements.append((name, part))
         path = "/".join(e[0] for e in open_elements)
     yield from block()
 
 
+def main_blocks(page: str) -> tuple[bool, list[tuple[str, str]]]:
+    """Whether the page marks its article, and `(slot, text)` of the blocks of that, or else of the part with most text."""
+    blocks, sizes = list(read_blocks(page)), Counter()
+    for _, text, part in blocks:
+        sizes[part] += len(text)
+    main = "article" if sizes["article"] else max(("page", "form", "inner"), key=sizes.__getitem__)
+    return main in ("article", "inner"), [(slot, text) for slot, text, part in blocks if part == main]
+
+
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_pages: int = 3) -> DataFrame:
     """`(id_col, url_col, text, n_chars)` for every row of `pages`.
 
@@ -106,10 +128,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         for batch in bounded(batches, "html"):
             blocks, marked = [], []
             for page in batch["html"].to_pylist():
-                own = list(read_blocks(page or ""))
-                marked.append(any(article for _, _, article in own))
-                blocks.append([{"token": xxhash.xxh3_64_intdigest(f"{slot}\n{text}") - 2**63, "text": text}
-                               for slot, text, article in own if article or not marked[-1]])
+                article, own = main_blocks(page or "")
+                marked.append(article)
+                blocks.append([{"token": xxhash.xxh3_64_intdigest(f"{slot}\n{text}") - 2**63, "text": text} for slot, text in own])
             yield pa.record_batch([batch["id"], batch["url"], pa.array(marked), pa.array(blocks, kind)], ["id", "url", "marked", "blocks"])
 
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))

@@ -19,7 +19,7 @@ from kerbside.llm.decontamination import find_leaks
 from kerbside.llm.language_model import score_texts
 from kerbside.llm.near_duplicates import near_duplicate_groups
 from kerbside.llm.packing import pack_documents
-from kerbside.llm.pages import extract_text
+from kerbside.llm.pages import extract_text, main_blocks
 from kerbside.llm.sharding import assign_shards
 from kerbside.llm.token_counts import count_tokens
 from kerbside.llm.toxicity import score_toxicity
@@ -228,3 +228,16 @@ def test_page_text_without_what_surrounds_it(spark):
     assert found[1] == "A & B\nOne two three\nFour"
     assert (found[2], found[3]) == ("", "plain <text")
     assert [found[10 + k] for k in range(4)] == [f"Story {k}" for k in range(4)]
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><article><h1>Title</h1><p>Story</article></div>",
+    "<form id='aspnetForm'><div>Title</div><div>Story</div></form><p>(c)</p>",
+    "<form><nav>Menu</nav><main><h1>Title</h1><p>Story</p></main></form>",
+    "<div class='widget'><article><h1>Title</h1>Story</article></div>",
+    "<article><header class='entry-header'><h1>Title</h1></header><p>Story</p><form>Sign up</form></article><aside><article>Another story</article></aside>",
+    "<article><div class='post-header'>Title</div><p>Story</p><div class='comments'><article>Nice!</article></div></article>",
+    "<div class='site-header'>Site</div><div>Title</div><div>Story</div><form>Search</form>",
+])
+def test_wrappers_and_headers_do_not_hide_the_text(page):
+    assert [text for _, text in main_blocks(f"<html><body>{page}</body></html>")[1]] == ["Title", "Story"]
