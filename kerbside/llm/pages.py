@@ -1,17 +1,17 @@
 """Main text of web pages, with templates deduced from pages of the same host.
 
 A page is read into blocks of text, each with its slot: the path of the
-elements around it.  Menus, headers, footers, side bars, notices, adverts,
+elements around it, with their class names.  Menus, headers, footers, side bars, notices, adverts,
 scripts and reader comments are left out by what their elements say.  Forms
 and articles inside of what is left out count only where they hold most of the
 page's text, as a form around the whole page does.
 
-What elements don't say, the host's template does.  Every text of a slot has
-an occurrence vector: how often it stands on each of the host's pages.  Texts
-with the same vector form a class, and a class that stands once on every
-distinct page is the template's own text.  It is taken out, and what the slots
-hold besides remains.  Vectors are compared by sums of page hashes, which
-Spark adds up before it shuffles, so a host may have any number of pages.
+What elements don't say, the host's template does.  A text is the template's
+own if it stands on most of the host's distinct pages that have its slot.  So a
+few pages that differ don't matter, and a layout with slots of its own gets its
+own template.  Template text is taken out, and what the slots hold besides
+remains.  Spark adds the counts up before it shuffles, so a host may have any
+number of pages.
 
 Where a page marks its article, the text is what that holds, and its text is
 never taken for the template's, however many copies of the page there are.
@@ -33,6 +33,7 @@ from kerbside.llm.words import bounded
 from kerbside.session import materialize
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)/?>""", re.DOTALL)
+CLASSES = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 #: Elements whose content is no text of the page.
 RAW = {"script", "style", "noscript", "template", "title", "textarea", "svg", "iframe", "object", "select"}
@@ -57,7 +58,7 @@ def read_blocks(page: str) -> Iterator[tuple[str, str, str]]:
     Parts are "article", "page" outside of any, "form", and "inner" for an
     article inside of what is left out.
     """
-    open_elements: list[tuple[str, str]] = []  # with the part, empty if it is left out
+    open_elements: list[tuple[str, str, str]] = []  # with the part, empty if it is left out, and the step of the path
     path, parts, at = "", [], 0
 
     def block() -> Iterator[tuple[str, str, str]]:
@@ -97,8 +98,10 @@ def read_blocks(page: str) -> Iterator[tuple[str, str, str]]:
                 if part in ("article", "inner"):
                     names.discard("header")
                 part = "" if name in ASIDE or any(map(ASIDE_NAMES.fullmatch, names)) else "form" if name == "form" else part
-            open_elements.append((name, part))
-        path = "/".join(e[0] for e in open_elements)
+            # Numbers in class names are often the page's own, as are all class names of an article.
+            classes = "" if name in ("body", "html", "article", "main") else re.sub(r"\d+", "", " ".join(x for m in CLASSES.findall(attributes) for x in m if x))
+            open_elements.append((name, part, f"{name}.{classes}"))
+        path = "/".join(e[2] for e in open_elements)
     yield from block()
 
 
@@ -116,33 +119,36 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     White space inside a block becomes one space, and blocks are joined by a
     line break in page order.  A null or empty page has an empty text.  A
-    host's template is deduced from `least_pages` distinct pages or more;
-    copies of a page count as one.  Pages without a host have no template.
+    host's template has texts of `least_pages` distinct pages or more; copies
+    of a page count as one.  Pages without a host have no template.
     Repeated rows each give a row.
     """
     id_type = pages.schema[id_col].dataType.simpleString()
-    block = "array<struct<token: bigint, text: string>>"
+    block = "array<struct<slot: bigint, token: bigint, text: string>>"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("token", pa.int64()), ("text", pa.string())]))
+        kind = pa.list_(pa.struct([("slot", pa.int64()), ("token", pa.int64()), ("text", pa.string())]))
         for batch in bounded(batches, "html"):
             blocks, marked = [], []
             for page in batch["html"].to_pylist():
                 article, own = main_blocks(page or "")
                 marked.append(article)
-                blocks.append([{"token": xxhash.xxh3_64_intdigest(f"{slot}\n{text}") - 2**63, "text": text} for slot, text in own])
+                blocks.append([{"slot": xxhash.xxh3_64_intdigest(slot) - 2**63, "token": xxhash.xxh3_64_intdigest(f"{slot}\n{text}") - 2**63, "text": text}
+                               for slot, text in own])
             yield pa.record_batch([batch["id"], batch["url"], pa.array(marked), pa.array(blocks, kind)], ["id", "url", "marked", "blocks"])
 
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     rows = materialize(rows.mapInArrow(read, f"id {id_type}, url string, marked boolean, blocks {block}")
                        .withColumn("host", F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))))
 
-    distinct = (rows.where("not marked and host <> '' and size(blocks) > 0").select("host", F.col("blocks.token").alias("tokens"))
-                .withColumn("page", F.xxhash64("tokens")).dropDuplicates(["host", "page"]))
-    vector = F.sum(F.col("page").cast("decimal(38,0)"))
-    template = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), vector.alias("every")).where(F.col("pages") >= least_pages)
-    fixed = (distinct.select("host", "page", F.explode("tokens").alias("token")).groupBy("host", "token").agg(vector.alias("vector"))
-             .join(template, "host").where(F.col("vector") == F.col("every")).groupBy("host").agg(F.collect_set("token").alias("fixed")))
+    distinct = (rows.where("not marked and host <> '' and size(blocks) > 0")
+                .select("host", F.transform("blocks", lambda b: F.struct(b["slot"], b["token"])).alias("places"))
+                .withColumn("page", F.xxhash64("places")).dropDuplicates(["host", "page"]))
+    slots = (distinct.select("host", F.explode(F.array_distinct("places.slot")).alias("slot"))
+             .groupBy("host", "slot").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages))
+    fixed = (distinct.select("host", F.explode(F.array_distinct("places")).alias("place")).groupBy("host", "place.slot", "place.token")
+             .agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= least_pages)
+             .join(slots, ["host", "slot"]).where(2 * F.col("held") > F.col("pages")).groupBy("host").agg(F.collect_set("token").alias("fixed")))
     kept = F.filter("blocks", lambda b: F.col("marked") | F.col("fixed").isNull() | ~F.array_contains("fixed", b["token"]))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return (rows.join(fixed, "host", "left").select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))

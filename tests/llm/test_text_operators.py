@@ -241,3 +241,12 @@ def test_page_text_without_what_surrounds_it(spark):
 ])
 def test_wrappers_and_headers_do_not_hide_the_text(page):
     assert [text for _, text in main_blocks(f"<html><body>{page}</body></html>")[1]] == ["Title", "Story"]
+
+
+def test_differing_pages_keep_the_template_of_the_others(spark):
+    pages = [f"<div>Our shop</div><div>Story {k}</div>" for k in range(8)]
+    pages += [f"<div class='top{k}'>Our forum</div><p>Thread {k}</p>" for k in range(4)]
+    pages += ["<div>Not found</div>", "<div>Our shop</div><div>Our shop</div><div>Twice</div>"]
+    rows = [(k, f"http://a.example/{k}", f"<body>{page}</body>") for k, page in enumerate(pages)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[k] for k in range(14)] == [*(f"Story {k}" for k in range(8)), *(f"Thread {k}" for k in range(4)), "Not found", "Twice"]
