@@ -13,8 +13,9 @@ own template.  Template text is taken out, and what the slots hold besides
 remains.  Spark adds the counts up before it shuffles, so a host may have any
 number of pages.
 
-Where a page marks its article, the text is what that holds, and its text is
-never taken for the template's, however many copies of the page there are.
+Where a page marks its article, the text is what that holds, without template
+text.  Inside an article, texts need more pages to count as the template's, so
+a few edited copies of one article don't empty each other.
 """
 
 from __future__ import annotations
@@ -114,13 +115,14 @@ def main_blocks(page: str) -> tuple[bool, list[tuple[str, str]]]:
     return main in ("article", "inner"), [(slot, text) for slot, text, part in blocks if part == main]
 
 
-def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_pages: int = 3) -> DataFrame:
+def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_pages: int = 3,
+                 least_articles: int = 10) -> DataFrame:
     """`(id_col, url_col, text, n_chars)` for every row of `pages`.
 
     White space inside a block becomes one space, and blocks are joined by a
     line break in page order.  A null or empty page has an empty text.  A
     host's template has texts of `least_pages` distinct pages or more; copies
-    of a page count as one.  Pages without a host have no template.
+    of a page count as one.  Inside marked articles, `least_articles` are needed.  Pages without a host have no template.
     Repeated rows each give a row.
     """
     id_type = pages.schema[id_col].dataType.simpleString()
@@ -141,15 +143,16 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     rows = materialize(rows.mapInArrow(read, f"id {id_type}, url string, marked boolean, blocks {block}")
                        .withColumn("host", F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))))
 
-    distinct = (rows.where("not marked and host <> '' and size(blocks) > 0")
-                .select("host", F.transform("blocks", lambda b: F.struct(b["slot"], b["token"])).alias("places"))
+    distinct = (rows.where("host <> '' and size(blocks) > 0")
+                .select("host", "marked", F.transform("blocks", lambda b: F.struct(b["slot"], b["token"])).alias("places"))
                 .withColumn("page", F.xxhash64("places")).dropDuplicates(["host", "page"]))
     slots = (distinct.select("host", F.explode(F.array_distinct("places.slot")).alias("slot"))
              .groupBy("host", "slot").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages))
-    fixed = (distinct.select("host", F.explode(F.array_distinct("places")).alias("place")).groupBy("host", "place.slot", "place.token")
-             .agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= least_pages)
+    fixed = (distinct.select("host", "marked", F.explode(F.array_distinct("places")).alias("place")).groupBy("host", "place.slot", "place.token")
+             .agg(F.count(F.lit(1)).alias("held"), F.max("marked").alias("marked"))
+             .where(F.col("held") >= F.when(F.col("marked"), least_articles).otherwise(least_pages))
              .join(slots, ["host", "slot"]).where(2 * F.col("held") > F.col("pages")).groupBy("host").agg(F.collect_set("token").alias("fixed")))
-    kept = F.filter("blocks", lambda b: F.col("marked") | F.col("fixed").isNull() | ~F.array_contains("fixed", b["token"]))
+    kept = F.filter("blocks", lambda b: F.col("fixed").isNull() | ~F.array_contains("fixed", b["token"]))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return (rows.join(fixed, "host", "left").select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

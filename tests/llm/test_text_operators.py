@@ -250,3 +250,12 @@ def test_differing_pages_keep_the_template_of_the_others(spark):
     rows = [(k, f"http://a.example/{k}", f"<body>{page}</body>") for k, page in enumerate(pages)]
     found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [found[k] for k in range(14)] == [*(f"Story {k}" for k in range(8)), *(f"Thread {k}" for k in range(4)), "Not found", "Twice"]
+
+
+def test_template_text_inside_articles_goes(spark):
+    rows = [(k, f"http://a.example/{k}", f"<article><h1>Title {k}</h1><p>Story {k}</p><p>{'A quote' if k < 5 else f'Line {k}'}</p><div>Read us daily</div></article>") for k in range(12)]
+    rows += [(20 + k, f"http://b.example/{k}", f"<article><p>A copied story</p><p>Edit {k}</p></article>") for k in range(4)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == "Title 1\nStory 1\nA quote"
+    assert all("Read us daily" not in text for text in found.values())
+    assert [found[20 + k] for k in range(4)] == [f"A copied story\nEdit {k}" for k in range(4)]
