@@ -44,9 +44,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group stays, that with the least id; of repeated rows, one."""
+    """One document of each group stays, that with the least id; of rows with its id and text, one.
+
+    Documents without words are in no group, so of them only repeated rows go.
+    """
     groups = near_duplicate_groups(docs.select(_key().alias("key"), "text"), id_col="key")
-    return _without(docs, groups.where(~F.col("kept"))).dropDuplicates()
+    others = F.struct(F.lit(0), *(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")))
+    wordless = F.when(F.col("text").rlike(r"[^ \x09-\x0D]"), None).otherwise(others)
+    return _without(docs, groups.where(~F.col("kept"))).withColumn("_wordless", wordless).dropDuplicates(["doc_id", "text", "_wordless"]).drop("_wordless")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -48,3 +48,13 @@ def test_pipeline_stages_take_no_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     assert all(stage(spark, docs, folder).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_one_document_stays_of_rows_that_share_id_and_text(spark):
+    rows = [(1, "the same few words", "web"), (1, "the same few words", "books"), (None, "words without an id", "web"), (None, "words without an id", "books"),
+            (2, "the same few words", "news"), (3, None, "web"), (3, None, "books"), (3, None, "books"), (4, " ", "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text or "") for r in found.collect())) == [
+        (0, "words without an id"), (1, "the same few words"), (3, ""), (3, ""), (4, " ")]
