@@ -133,3 +133,29 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[tuple[
         cond = cond & (pts[pc] == exploded[ic])
     joined = pts.join(exploded, cond).where((F.col(at) >= F.col(start)) & (F.col(at) < F.col(end)))
     return joined.drop("_pb", "_ib")
+
+
+def peak_overlap(df: DataFrame, by: str, start: str, end: str, bucket_seconds: int = 3600) -> DataFrame:
+    """``(by, peak, peak_start)``: the most intervals under way at once per value of ``by``, and since when.
+
+    An interval is under way from ``start`` up to, but not including, ``end``;
+    one that isn't longer than zero is left out.  ``peak_start`` is the earliest
+    moment with ``peak`` intervals.
+
+    Starts and ends are swept in order within each time bucket.  How many
+    intervals are open as a bucket begins comes from one row per bucket, so no
+    task holds all intervals of a busy key.
+    """
+    ends = F.array(F.struct(F.col(start).alias("_at"), F.lit(1).alias("_change")),
+                   F.struct(F.col(end).alias("_at"), F.lit(-1).alias("_change")))
+    changes = materialize(df.where(F.col(end) > F.col(start)).select(by, F.inline(ends))
+                            .groupBy(by, "_at").agg(F.sum("_change").alias("_change"))
+                            .withColumn("_bucket", time_bucket(F.col("_at"), bucket_seconds)))
+    earlier = Window.partitionBy(by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    opened = (changes.groupBy(by, "_bucket").agg(F.sum("_change").alias("_change"))
+                     .select(by, "_bucket", F.coalesce(F.sum("_change").over(earlier), F.lit(0)).alias("_open")))
+    so_far = F.sum("_change").over(Window.partitionBy(by, "_bucket").orderBy("_at"))
+    busiest = F.min(F.struct((-(F.col("_open") + F.col("_so_far"))).alias("n"), F.col("_at").alias("at")))
+    return (changes.withColumn("_so_far", so_far).join(opened, [by, "_bucket"])
+                   .groupBy(by).agg(busiest.alias("_busiest"))
+                   .select(by, (-F.col("_busiest.n")).alias("peak"), F.col("_busiest.at").alias("peak_start")))

@@ -11,8 +11,10 @@ maximum, say) are ever broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -231,25 +233,54 @@ def date_counts(df: DataFrame, column: str, unit: str = "month") -> DataFrame:
     return df.groupBy(F.trunc(F.to_date(_q(column)), unit).alias("period")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each two columns: moments of the first over rows where both are present, and of their product."""
+    names, at, sums = ["i", "j", "n", "mean", "spread", "least", "most", "other", "product"], None, None
+    for batch in batches:
+        values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        there = np.array([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns]).T
+        if at is None:
+            # Sums are taken around a value of each column's own size, so that large values lose no digits.
+            at = np.array([column[own][0] if own.any() else 0.0 for column, own in zip(values.T, there.T)])
+            sums, least, most = np.zeros((4, len(at), len(at))), np.full((len(at),) * 2, np.inf), np.full((len(at),) * 2, -np.inf)
+        around, both = np.where(there, values - at, 0.0), there.astype(float)
+        sums += both.T @ both, around.T @ both, (around * around).T @ both, around.T @ around
+        for j, own in enumerate(there.T):
+            least[:, j] = np.minimum(least[:, j], np.where(there[own], values[own], np.inf).min(axis=0, initial=np.inf))
+            most[:, j] = np.maximum(most[:, j], np.where(there[own], values[own], -np.inf).max(axis=0, initial=-np.inf))
+    if at is None:
+        return
+    n, total, squares, products = sums
+    mean = np.divide(total, n, out=np.zeros_like(n), where=n > 0)
+    i, j = np.indices(n.shape).reshape(2, -1)
+    columns = (n, mean + at[:, None], squares - n * mean**2, least, most, mean.T + at, products - n * mean * mean.T)
+    yield pa.record_batch([pa.array(i), pa.array(j), *(pa.array(c.ravel()) for c in columns)], names)
+
+
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every pair ``x`` before ``y`` over rows where both are present.
 
     ``(x, y, n, r)``; ``r`` is NULL when fewer than two rows have both or
-    either column is constant on them.  Pairs are unpivoted in the scan, so
-    the work is one grouped aggregation over pairs.
+    either column is constant on them.  Each task takes the moments of all
+    pairs from its rows as matrix products, in one pass, and hands on one row a
+    pair.  The moments of all tasks then add up.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    pair_rows = F.array(*[
-        F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
-                 _q(a).cast("double").alias("xv"), _q(b).cast("double").alias("yv"))
-        for a, b in pairs])
-    longf = df.select(F.inline(pair_rows)).where(F.col("xv").isNotNull() & F.col("yv").isNotNull())
-    stats = longf.groupBy("x", "y").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.try_divide(F.covar_samp("xv", "yv"), F.stddev_samp("xv") * F.stddev_samp("yv")).alias("r"))
-    grid = df.sparkSession.createDataFrame(pairs, "x string, y string")
-    return (grid.join(F.broadcast(stats), ["x", "y"], "left")
-                .select("x", "y", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "r"))
+    given = df.select(*(_q(c).cast("double").alias(f"c{k}") for k, c in enumerate(columns)))
+    parts = given.mapInArrow(_pair_moments, "i long, j long, n double, mean double, spread double, least double, most double, other double, product double")
+    # How far each task's means lie from those of all rows; there is one row a task and pair.
+    n, pair = F.col("n"), Window.partitionBy("i", "j")
+    off, other_off = (F.col(c) - F.sum(n * F.col(c)).over(pair) / F.sum(n).over(pair) for c in ("mean", "other"))
+    sides = materialize(parts.where("n > 0").withColumns({"off": off, "other_off": other_off}).groupBy("i", "j").agg(
+        F.sum("n").alias("n"), (F.min("least") < F.max("most")).alias("varies"),
+        F.sum(F.col("spread") + n * F.col("off") ** 2).alias("spread"),
+        F.sum(F.col("product") + n * F.col("off") * F.col("other_off")).alias("product")))
+    x, y = sides.alias("x"), sides.alias("y")
+    found = x.join(y, (F.col("x.i") == F.col("y.j")) & (F.col("x.j") == F.col("y.i"))).select(
+        F.col("x.i").alias("i"), F.col("x.j").alias("j"), F.col("x.n").alias("n"),
+        F.when(F.col("x.varies") & F.col("y.varies"), F.try_divide("x.product", F.sqrt(F.col("x.spread") * F.col("y.spread")))).alias("r"))
+    pairs = [(i, j, a, b) for i, a in enumerate(columns) for j, b in enumerate(columns) if i < j]
+    grid = df.sparkSession.createDataFrame(pairs, "i long, j long, x string, y string")
+    return grid.join(found, ["i", "j"], "left").select("x", "y", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r")
 
 
 def crosstab(df: DataFrame, anchor: str, others: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.text import site_key
 from kerbside.functions.times import seconds_between
-from kerbside.operators.intervals import interval_join
+from kerbside.operators.intervals import interval_join, merge_intervals, peak_overlap
 from kerbside.plans.observations import OBSERVATION_CLEAN_SQL, episode_ctes_sql, clean_log, labelled_observations
 from kerbside.plans.shifts import SHIFT_REPORT_LATEST_SQL, current_shifts
 from kerbside.session import materialize
@@ -111,6 +111,30 @@ def site_weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         F.avg("turned_away").alias("turned_away_per_shift")))
 
 
+def peak_workload(obs: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Per shift with attributed observations: its observers, and the most of them recording work at the same moment.
+
+    An observer's overlapping observations are merged first, so they count once.
+    """
+    observer = F.coalesce(F.concat(F.lit("v"), F.col("observer")), F.lit("n"))
+    seats = materialize(
+        captures(obs, shifts).groupBy("id", "observer", "start_ts", "end_ts").agg(F.min("_sid").alias("shift_report_id"))
+        .withColumn("seat", F.concat(F.col("shift_report_id").cast("string"), F.lit(":"), observer)))
+    spells = merge_intervals(seats.where("end_ts > start_ts"), "seat", "start_ts", "end_ts", tiebreak=("id",), materialize_input=False)
+    spells = spells.withColumn("shift_report_id", F.substring_index("seat", ":", 1).cast("long"))
+    peaks = peak_overlap(spells, "shift_report_id", "episode_start", "episode_end")
+    return (shifts.select("shift_report_id", "site", "staff", "turned_away")
+                  .join(seats.groupBy("shift_report_id").agg(F.count_distinct("seat").alias("n_observers")), "shift_report_id")
+                  .join(peaks, "shift_report_id", "left")
+                  .select("shift_report_id", "site", "staff", "turned_away", "n_observers",
+                          F.coalesce("peak", F.lit(0)).cast("long").alias("peak_observers"), "peak_start"))
+
+
+def shift_peak_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether everyone was busy when people were turned away: the most observers at work at once in each shift."""
+    return peak_workload(clean_log(spark, source_dir), current_shifts(spark, source_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, over the raw extracts)
 
 _SHIFTS_AND_OBS = f"""
@@ -171,3 +195,17 @@ rows AS (SELECT pick.site, CAST(hour(ep.episode_start) AS INTEGER) AS start_hour
 SELECT site, start_hour, staff, count(*) AS n_episodes, CAST(sum(el) AS BIGINT) AS total_seconds,
        avg(el) AS mean_seconds
 FROM rows GROUP BY ALL"""
+
+
+#: The most observers at work at the start of any of a shift's observations.
+SHIFT_PEAK_WORKLOAD_SQL = _SHIFTS_AND_OBS + """,
+m AS (SELECT ob.id, coalesce('v' || ob.observer, 'n') AS seat, ob.start_ts, ob.end_ts, min(sh.shift_report_id) AS shift_report_id
+      FROM ob JOIN sh ON ob.site = sh.site AND ob.start_ts >= sh.start_time_converted AND ob.start_ts < sh.end_time_converted
+      GROUP BY ALL),
+b AS (SELECT a.shift_report_id, a.start_ts AS moment, count(DISTINCT o.seat) AS n
+      FROM m a JOIN m o ON a.shift_report_id = o.shift_report_id AND o.start_ts <= a.start_ts AND a.start_ts < o.end_ts
+      GROUP BY ALL),
+p AS (SELECT shift_report_id, max(n) AS peak, arg_min(moment, row(-n, moment)) AS peak_start FROM b GROUP BY 1),
+c AS (SELECT shift_report_id, count(DISTINCT seat) AS n_observers FROM m GROUP BY 1)
+SELECT shift_report_id, site, staff, turned_away, n_observers, coalesce(peak, 0) AS peak_observers, peak_start
+FROM sh JOIN c USING (shift_report_id) LEFT JOIN p USING (shift_report_id)"""

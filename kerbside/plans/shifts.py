@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import site_key
-from kerbside.functions.times import parse_clock_seconds, seconds_between
+from kerbside.functions.times import latest_at_or_before, parse_clock_seconds, seconds_between
 from kerbside.operators.columns import preview
 from kerbside.operators.relational import attach_by_key, latest_by_key
 from kerbside.plans.common import default_target, report_filed_at
@@ -181,15 +181,23 @@ def turned_away_by_staffing(spark: SparkSession, source_dir: str) -> DataFrame:
         F.try_divide(F.count_if(ta > 0), F.count(ta)).cast("double").alias("share_any")))
 
 
-def shift_filing_delay_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per site: reports filed before, during and after the shift, and the median delay after it."""
-    r = F.col("_r")
-    s, e = F.col("start_time_converted"), F.col("end_time_converted")
-    shifts = (shift_report_latest(spark, source_dir)
-              .withColumn("_r", report_filed_at())
-              .where(r.isNotNull() & s.isNotNull() & e.isNotNull() & (e > s))
-              .withColumn("site", site_key("location")))
+def shift_filing_delay_summary(spark: SparkSession, source_dir: str, early_hours: int = 3) -> DataFrame:
+    """Per site: reports filed before, during and after the shift, and the median delay after it.
+
+    A report names clock times but no day, and may be filed up to
+    ``early_hours`` before its shift.  So the shift starts at the latest
+    occurrence of its start time up to that long after filing, and ends at the
+    next occurrence of its end time.  Shifts with equal times are left out.
+    """
     from kerbside.operators.profiling import exact_quantiles
+    r, s, e = F.col("_r"), F.col("_s"), F.col("_e")
+    opens, closes = parse_clock_seconds("start_time"), parse_clock_seconds("end_time")
+    latest_start = latest_at_or_before(F.timestamp_add("HOUR", F.lit(early_hours), r), opens)
+    shifts = (latest_versions(shift_measures(spark, source_dir))
+              .select(site_key("location").alias("site"), report_filed_at().alias("_r"), "start_time", "end_time")
+              .withColumns({"_s": latest_start, "_length": F.pmod(closes - opens, F.lit(86400))})
+              .withColumn("_e", F.timestamp_add("SECOND", F.col("_length"), s))
+              .where(e.isNotNull() & (F.col("_length") > 0)))
     counts = shifts.groupBy("site").agg(
         F.count(F.lit(1)).alias("n_reports"),
         F.count_if(r < s).alias("n_before"),
@@ -202,6 +210,28 @@ def shift_filing_delay_summary(spark: SparkSession, source_dir: str) -> DataFram
                   .select("site", "n_reports", "n_before", "n_during", "n_after", "median_delay_hours"))
 
 
+def comment_words(reports: DataFrame) -> DataFrame:
+    """Per word of ``comments``: comments that hold it, those of shifts that turned people away, and their lift.
+
+    A word is a longest run of letters, combining marks and digits of any
+    script, in small letters, and counts once a comment.  ``lift`` compares the
+    word's share of comments with people turned away to that of all comments.
+    """
+    words = F.array_distinct(F.transform(F.regexp_extract_all("comments", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)), F.lower))
+    told = (reports.where(F.col("turned_away").isNotNull())
+                   .select((F.col("turned_away") > 0).alias("_away"), words.alias("_words")).where(F.size("_words") > 0))
+    share = told.agg((F.count_if("_away") / F.count(F.lit(1))).alias("_share"))
+    counts = told.select("_away", F.explode("_words").alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_comments"), F.count_if("_away").alias("n_turned_away"))
+    lift = F.try_divide(F.col("n_turned_away") / F.col("n_comments"), F.col("_share"))
+    return counts.crossJoin(F.broadcast(share)).select("word", "n_comments", "n_turned_away", lift.alias("lift"))
+
+
+def turned_away_comment_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The words of shift comments, and how much more often they are used when people were turned away."""
+    return comment_words(latest_versions(shift_measures(spark, source_dir)))
+
+
 def shift_measure_histogram(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:
     """Ten equal-width bins for each shift measure, over all reports as filed."""
     from kerbside.operators.profiling import histogram
@@ -338,18 +368,35 @@ FROM cur GROUP BY ALL
 """
 
 #: Reports filed before, during and after the shift per site, and the median delay after it.
-SHIFT_FILING_DELAY_SUMMARY_SQL = f"""
+SHIFT_FILING_DELAY_SUMMARY_SQL = rf"""
+WITH latest AS ({SHIFT_REPORT_LATEST_SQL}),
+t AS (SELECT lower(trim(location)) AS site, {REPORT_TS_SQL} AS r,
+             CASE WHEN regexp_full_match(start_time, '30/12/1899 \d{{1,2}}:\d{{2}}:\d{{2}} [AaPp][Mm]')
+                  THEN CAST(try_strptime(substr(start_time, 12), '%I:%M:%S %p') AS TIME) END AS opens,
+             CASE WHEN regexp_full_match(end_time, '30/12/1899 \d{{1,2}}:\d{{2}}:\d{{2}} [AaPp][Mm]')
+                  THEN CAST(try_strptime(substr(end_time, 12), '%I:%M:%S %p') AS TIME) END AS closes
+      FROM latest),
+d AS (SELECT *, (SELECT max(day + opens) FROM (VALUES (CAST(r AS DATE)), (CAST(r AS DATE) - 1), (CAST(r AS DATE) + 1)) v(day)
+                 WHERE day + opens <= r + INTERVAL 3 HOUR) AS s
+      FROM t WHERE r IS NOT NULL AND opens IS NOT NULL AND closes IS NOT NULL AND opens <> closes),
+e AS (SELECT *, CASE WHEN closes > opens THEN CAST(s AS DATE) + closes ELSE CAST(s AS DATE) + 1 + closes END AS e FROM d)
+SELECT site, count(*) AS n_reports, count(*) FILTER (WHERE r < s) AS n_before,
+       count(*) FILTER (WHERE r >= s AND r < e) AS n_during, count(*) FILTER (WHERE r >= e) AS n_after,
+       median(CASE WHEN r >= e THEN epoch(r - e) / 3600.0 END) AS median_delay_hours
+FROM e GROUP BY site
+"""
+
+#: Comments with and without people turned away, per word.
+TURNED_AWAY_COMMENT_WORDS_SQL = rf"""
 WITH latest AS ({SHIFT_REPORT_LATEST_SQL}),
-d AS (SELECT *, lower(trim(location)) AS site, {REPORT_TS_SQL} AS _r FROM latest)
-SELECT site, count(*) AS n_reports,
-  count(*) FILTER (WHERE _r < start_time_converted) AS n_before,
-  count(*) FILTER (WHERE _r >= start_time_converted AND _r < end_time_converted) AS n_during,
-  count(*) FILTER (WHERE _r >= end_time_converted) AS n_after,
-  median(CASE WHEN _r >= end_time_converted THEN epoch(_r - end_time_converted) / 3600.0 END) AS median_delay_hours
-FROM d
-WHERE _r IS NOT NULL AND start_time_converted IS NOT NULL AND end_time_converted IS NOT NULL
-  AND end_time_converted > start_time_converted
-GROUP BY site
+c AS (SELECT turned_away > 0 AS away,
+             list_distinct(regexp_extract_all(lower(comments), '[\p{{L}}\p{{M}}\p{{Nd}}]+')) AS words
+      FROM latest WHERE turned_away IS NOT NULL),
+k AS (SELECT * FROM c WHERE len(words) > 0),
+w AS (SELECT unnest(words) AS word, away FROM k)
+SELECT word, count(*) AS n_comments, count(*) FILTER (WHERE away) AS n_turned_away,
+       count(*) FILTER (WHERE away) / count(*) / (SELECT nullif(count(*) FILTER (WHERE away), 0) / count(*) FROM k) AS lift
+FROM w GROUP BY word
 """
 
 #: Resolved reports per month of the report date.

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from kerbside.operators.intervals import interval_join, label_episodes, merge_intervals
+from kerbside.operators.intervals import interval_join, label_episodes, merge_intervals, peak_overlap
 
 BASE = dt.datetime(2020, 1, 1, 22, 0, 0)
 
@@ -82,3 +82,17 @@ def test_interval_join_matches_brute_force(spark):
     want = sorted((pid, sid) for pid, site, at in points for sid, ssite, st, en in spans
                   if site is not None and site == ssite and en is not None and st <= at < en)
     assert got == want
+
+
+@pytest.mark.parametrize("bucket", [600, 3600, 10**6])
+def test_peak_overlap_matches_a_sequential_sweep(spark, bucket):
+    """Long intervals cross many buckets; equal ends and starts don't overlap, and empty intervals never count."""
+    rows = [(k % 3, *interval[2:4]) for k, interval in enumerate(random_intervals(5, 240))] + [(9, BASE, BASE)]
+    df = spark.createDataFrame(rows, "shift long, s timestamp_ntz, e timestamp_ntz")
+    want = {}
+    for shift in range(3):
+        own = [(s, e) for k, s, e in rows if k == shift]
+        open_at = {at: sum(s <= at < e for s, e in own) for at, _ in own}
+        peak = max(open_at.values())
+        want[shift] = (peak, min(at for at, n in open_at.items() if n == peak))
+    assert {r.shift: (r.peak, r.peak_start) for r in peak_overlap(df, "shift", "s", "e", bucket).collect()} == want

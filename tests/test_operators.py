@@ -1,3 +1,5 @@
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +116,21 @@ def test_correlations_null_for_constant_and_short(spark):
     assert len(got) == 6
 
 
+def test_correlations_over_many_tasks(spark):
+    """Large values that hardly vary, gaps, and a pair that is constant only where both are present."""
+    draw = np.random.default_rng(3)
+    x = 1e9 + draw.normal(size=3000)
+    table = pd.DataFrame({"x": x, "y": x * 2 + draw.normal(size=3000), "z": draw.normal(size=3000), "k": np.where(draw.random(3000) < 0.5, 7.1, 8.3)})
+    table.loc[table.k == 8.3, "z"] = None
+    rows = [tuple(None if pd.isna(v) else float(v) for v in row) for row in table.itertuples(index=False)]
+    df = spark.createDataFrame(rows, "x double, y double, z double, k double").repartition(7)
+    for r in correlations(df, ["x", "y", "z", "k"]).collect():
+        both = table[[r.x, r.y]].dropna()
+        assert r.n == len(both)
+        assert r.r is None if {r.x, r.y} == {"z", "k"} else r.r == pytest.approx(both.corr().iloc[0, 1], abs=1e-6)
+    assert [(r.n, r.r) for r in correlations(df.limit(0), ["x", "y"]).collect()] == [(0, None)]
+
+
 def test_crosstab_shares(spark):
     df = spark.createDataFrame([(1, 0, 1), (1, 1, None), (0, 0, 0), (None, 1, 1)], "a int, b int, c int")
     rows = crosstab(df, "a", ["b", "c"]).collect()
