@@ -46,6 +46,7 @@ from kerbside.sources.extracts import (
 )
 from kerbside.sources.targets import (
     DEFAULT_CONCURRENCY,
+    AuditedTarget,
     PublishError,
     Target,
     manifest,
@@ -328,6 +329,17 @@ def warehouse_full_load(spark: SparkSession, source_dir: str, target: Target | N
     return manifest(spark, load_all(spark, source_dir, _target(spark, source_dir, target)))
 
 
+def audited_load(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
+    """Publish all fifteen tables and list every column written, with the rows of its table and its non-null values.
+
+    The extracts may be CSV files with a header, whose text arrives unchanged
+    but for empty fields, which are null.
+    """
+    audited = AuditedTarget(_target(spark, source_dir, target))
+    load_all(spark, source_dir, audited)
+    rows = [(table, *column) for table, columns in audited.columns.items() for column in columns]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, n_rows bigint, n_values bigint")
+
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, over the raw extracts)
 

@@ -96,6 +96,28 @@ class Target:
         raise ValueError(f"unknown target kind {self.kind!r}")
 
 
+class AuditedTarget:
+    """Writes to a target and keeps, per table, its columns with how many rows and values were written.
+
+    The counts are observed while each write runs, so no extra pass is made.
+    """
+
+    def __init__(self, target: Target):
+        self.target = target
+        self.columns: dict[str, list[tuple[int, str, str, int, int]]] = {}
+
+    def write(self, df: DataFrame, table: str, mode: str = "overwrite") -> None:
+        obs = Observation(f"values_{table}")
+        values = [F.count(df[f"`{f.name.replace('`', '``')}`"]).alias(f"c{i}") for i, f in enumerate(df.schema.fields)]
+        self.target.write(df.observe(obs, F.count(F.lit(1)).alias("n"), *values), table, mode)
+        found = obs.get
+        self.columns[table] = [(i, f.name, f.dataType.simpleString(), int(found["n"]), int(found[f"c{i}"]))
+                               for i, f in enumerate(df.schema.fields)]
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return self.target.read(spark, table)
+
+
 def write_table(df: DataFrame, target: Target, table: str, mode: str = "overwrite") -> None:
     """Write ``df`` as ``table``: ``overwrite`` replaces it, ``append`` adds rows."""
     if mode not in {"overwrite", "append"}:

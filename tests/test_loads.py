@@ -1,4 +1,4 @@
-"""The full load: reruns converge, and a failing extract is reported per table while the rest publish."""
+"""Loads: reruns converge, failures are reported per table, CSV files load like Parquet, and releases switch at once."""
 
 import os
 import shutil
@@ -6,10 +6,14 @@ import uuid
 
 import pytest
 
-from kerbside.plans.loads import load_all
-from kerbside.sources.csv import write_csv
+from pyspark.sql import functions as F
+
+from kerbside.operators.audit import row_changes
+from kerbside.plans.loads import audited_load, load_all
+from kerbside.sources.csv import fields_span_lines, read_csv, write_csv
 from kerbside.sources.extracts import EXTRACTS, read_raw
-from kerbside.sources.targets import PublishError, Target
+from kerbside.sources.releases import Releases
+from kerbside.sources.targets import PublishError, Target, write_table
 
 
 def test_rerun_converges_to_one_clean_run(spark, scratch, sf0001):
@@ -34,14 +38,73 @@ def test_missing_extract_fails_only_its_tables(spark, scratch, sf0001):
     assert len(err.value.written) == 13
 
 
-def test_csv_extracts_load_like_parquet(spark, scratch, sf0001):
+def test_csv_extracts_load_like_parquet(spark, scratch):
+    """All fifteen tables, value by value; an empty field is null, so the Parquet side takes empty text as null too."""
+    given = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     source = f"{scratch}/csv-{uuid.uuid4().hex}"
     for table in EXTRACTS:
-        write_csv(read_raw(spark, sf0001, table), f"{source}/{table}.csv")
-    from_parquet, from_csv = (Target.folder(f"{scratch}/warehouse-{uuid.uuid4().hex}") for _ in range(2))
-    loaded = sorted(load_all(spark, sf0001, from_parquet))
-    assert sorted(load_all(spark, source, from_csv)) == loaded
-    for table in ("TANDM_MASTER", "TANDM_TASK"):
+        df = read_raw(spark, given, table)
+        text = {name: F.when(F.col(name) != "", F.col(name)) for name, kind in df.dtypes if kind == "string"}
+        df.withColumns(text).write.parquet(f"{source}/parquet/{table}.parquet")
+        write_csv(df, f"{source}/csv/{table}.csv")
+    from_parquet, from_csv = (Target.folder(f"{source}/{name}-tables") for name in ("parquet", "csv"))
+    loaded = sorted(load_all(spark, f"{source}/parquet", from_parquet))
+    audit = audited_load(spark, f"{source}/csv", from_csv).collect()
+    assert sorted({(r.table_name, r.n_rows) for r in audit}) == [(table, n_rows) for table, n_rows, _ in loaded] and len(loaded) == 15
+    for table, _, _ in loaded:
         expected, found = from_parquet.read(spark, table), from_csv.read(spark, table)
-        found = found.select(*(found[f.name].cast(f.dataType).alias(f.name) for f in expected.schema))
-        assert expected.exceptAll(found).isEmpty() and found.exceptAll(expected).isEmpty()
+        assert found.dtypes == expected.dtypes
+        assert tuple(row_changes(expected, found).first()) == (0, 0), table
+        values = expected.agg(*(F.count(c) for c in expected.columns)).first()
+        assert [r.n_values for r in sorted(audit) if r.table_name == table] == list(values)
+
+
+def test_csv_text_arrives_unchanged(spark, scratch):
+    """Made-up text that a CSV reader may mistake for something else."""
+    texts = ["007", "1.0", "30/12/1899", "12:30:00", " both ends ", "a \\ b\\", 'say "no", twice', "one\ntwo\r\nthree\rfour", "\u00e9 \u4e2d", "#1", "NULL", '"']
+    rows = spark.createDataFrame([(k, text, text) for k, text in enumerate(texts)], "patientid long, medicare_no string, other string")
+    write_csv(rows, f"{scratch}/texts/patients.csv")
+    found = read_raw(spark, f"{scratch}/texts", "patients")
+    assert found.dtypes == rows.dtypes and sorted(found.collect()) == sorted(rows.collect())
+
+
+def test_files_without_line_breaks_in_fields_are_split(spark, scratch):
+    rows = spark.range(20_000).select("id", F.concat(F.lit('a "quoted", text '), "id").alias("task"))
+    write_csv(rows.coalesce(1), f"{scratch}/split.csv")
+    assert not fields_span_lines(spark, f"{scratch}/split.csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+        found = read_csv(spark, f"{scratch}/split.csv", types={"id": "bigint"})
+        assert found.rdd.getNumPartitions() > 3 and found.exceptAll(rows).isEmpty() and found.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    write_csv(rows.limit(5).union(spark.createDataFrame([(9, "two\nlines")], rows.schema)), f"{scratch}/whole.csv")
+    assert fields_span_lines(spark, f"{scratch}/whole.csv") and read_csv(spark, f"{scratch}/whole.csv").count() == 6
+
+
+def test_readers_see_one_release_at_a_time(spark, scratch):
+    releases = Releases(spark, f"{scratch}/releases-{uuid.uuid4().hex}")
+
+    def load(value, stop=False):
+        def write(target):
+            write_table(spark.range(value), target, "A")
+            if stop:
+                raise RuntimeError("stopped")
+            write_table(spark.range(value), target, "B")
+        return write
+
+    def seen():
+        return releases.read("A").count(), releases.read("B").count()
+
+    with pytest.raises(LookupError):
+        releases.current()
+    releases.publish("monday", load(3))
+    with pytest.raises(RuntimeError):
+        releases.publish("tuesday", load(5, stop=True))
+    assert seen() == (3, 3)
+    releases.publish("tuesday", load(5))
+    assert seen() == (5, 5)
+    with pytest.raises(ValueError):
+        releases.publish("monday", load(7))
+    assert seen() == (5, 5) and releases.tables("monday").read(spark, "B").count() == 3
