@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from kerbside.functions.times import (
     parse_timestamp,
 )
 from kerbside.sources.targets import Target
+from kerbside.streaming.sinks import KeyedTable
 
 
 def default_target(spark: SparkSession, source_dir: str) -> Target:
@@ -22,6 +24,12 @@ def default_target(spark: SparkSession, source_dir: str) -> Target:
     return Target.default(spark).child(re.sub(r"[^A-Za-z0-9._-]", "_", name))
 
 
+def current_table(spark: SparkSession, source_dir: str, name: str, key: str) -> KeyedTable:
+    """The table in the session's output folder that deliveries in one source folder are merged into."""
+    folder = f"{name}-{zlib.crc32(source_dir.rstrip('/').encode()):08x}"
+    return KeyedTable(default_target(spark, source_dir).path(folder), [key])
+
+
 def report_filed_at(c: str = "shift_report_date") -> Column:
     """The filing timestamp R of a shift report; NULL when the text is not ``d/M/yyyy h:mm:ss a``."""
     return parse_timestamp(c, REPORT_TS_FORMAT)

@@ -19,9 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.profiling import is_numeric
+from kerbside.plans.common import default_target
 from kerbside.session import output_root
 from kerbside.sources.extracts import PATIENTS, read_extract
+from kerbside.sources.targets import Target, write_table
 
+#: Published table of scores.
+SCORE_TABLE = "CHRONIC_DISEASE_RISK"
 LABEL = "diag_chronicdiseaseind"
 #: Columns never used as features: the label, identifiers and free references.
 EXCLUDED = (LABEL, "patientid", "patientlinkid", "medicare_no", "archive_ref", "quartername")
@@ -81,8 +85,10 @@ def fit_and_score(patients: DataFrame, model_path: str | None = None, label: str
                   .groupBy("patientid").agg(F.max("score").alias("score")))
 
 
-def chronic_disease_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scores of the chronic-disease flag for records of the latest two quarters; the model is saved."""
+def chronic_disease_risk_model(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
+    """Publish scores of the chronic-disease flag for records of the latest two quarters, and save the model; return the table."""
+    target = target or default_target(spark, source_dir)
     scope = source_dir.rstrip("/").rsplit("/", 1)[-1]
     path = f"{output_root(spark)}/models/{scope}/chronic_disease_risk"
-    return fit_and_score(read_extract(spark, source_dir, PATIENTS), path)
+    write_table(fit_and_score(read_extract(spark, source_dir, PATIENTS), path), target, SCORE_TABLE)
+    return target.read(spark, SCORE_TABLE)

@@ -24,8 +24,12 @@ from kerbside.operators.profiling import (
     value_counts,
 )
 from kerbside.operators.relational import latest_by_key
+from kerbside.plans.common import current_table
 from kerbside.sources.extracts import EXTRACTS, PATIENTS, read_extract, read_raw
+from kerbside.streaming.sinks import KeyedTable
 
+#: Table of the current record of each person.
+PERSON_TABLE = "PERSON_CURRENT"
 #: Categorical attributes whose value distributions are reported.
 CATEGORICAL_ATTRIBUTES = ("active_status", "gender", "atsi_status", "pensioner", "alcohol_status",
                           "smoking_status", "allergy_status")
@@ -84,9 +88,13 @@ def latest_person_records(master: DataFrame) -> DataFrame:
     return latest_by_key(linked, "patientlinkid", [quarter_order("quartername"), F.col("patientid")])
 
 
-def patient_person_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The current master row of every linked person (unlinked and NULL link ids left out)."""
-    return latest_person_records(split_families(patients(spark, source_dir))["master"])
+def patient_person_latest(spark: SparkSession, source_dir: str, table: KeyedTable | None = None) -> DataFrame:
+    """Merge master records into the table of persons by link id, the latest quarter winning; return the table.
+
+    Records without a link id, or with the placeholder for unlinked ones, are left out.
+    """
+    table = table or current_table(spark, source_dir, PERSON_TABLE, "patientlinkid")
+    return table.upsert(latest_person_records(split_families(patients(spark, source_dir))["master"]), latest_person_records)
 
 
 def chronic_disease_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,14 +16,15 @@ from kerbside.functions.text import site_key
 from kerbside.functions.times import latest_at_or_before, parse_clock_seconds, seconds_between
 from kerbside.operators.columns import preview
 from kerbside.operators.relational import attach_by_key, latest_by_key
-from kerbside.plans.common import default_target, report_filed_at
+from kerbside.plans.common import current_table, default_target, report_filed_at
 from kerbside.plans.loads import SHIFT_MEASURES_SQL, shift_measures
 from kerbside.plans.patients import histogram_sql
 from kerbside.sources.extracts import SHIFT_REPORTS, read_extract
 from kerbside.sources.targets import Target, write_table
+from kerbside.streaming.sinks import KeyedTable
 
-#: Published table of rejected reports.
-QUARANTINE_TABLE = "SHIFT_REPORT_QUARANTINE"
+#: Published tables of current versions and of rejected reports.
+CURRENT_TABLE, QUARANTINE_TABLE = "SHIFT_REPORT_CURRENT", "SHIFT_REPORT_QUARANTINE"
 
 #: Service measures summed per site and period.
 SERVICE_MEASURES = (
@@ -46,14 +47,23 @@ def latest_versions(resolved: DataFrame) -> DataFrame:
     return latest_by_key(resolved, "shift_report_id", version_order())
 
 
-def shift_report_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One current version per shift report id, with resolved times."""
+def latest_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current version of every report in an extract, with resolved times."""
     return latest_versions(shift_measures(spark, source_dir))
 
 
+def shift_report_latest(spark: SparkSession, source_dir: str, table: KeyedTable | None = None) -> DataFrame:
+    """Merge shift reports, with resolved times, into the table of current versions by report id; return the table.
+
+    Only a later filing replaces a stored version, so deliveries may come in any order and more than once.
+    """
+    table = table or current_table(spark, source_dir, CURRENT_TABLE, "shift_report_id")
+    return table.upsert(latest_reports(spark, source_dir), latest_versions)
+
+
 def current_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current versions whose start resolved, with ``site`` added."""
-    return (shift_report_latest(spark, source_dir)
+    return (latest_reports(spark, source_dir)
             .where(F.col("start_time_converted").isNotNull())
             .withColumn("site", site_key("location")))
 
@@ -193,7 +203,7 @@ def shift_filing_delay_summary(spark: SparkSession, source_dir: str, early_hours
     r, s, e = F.col("_r"), F.col("_s"), F.col("_e")
     opens, closes = parse_clock_seconds("start_time"), parse_clock_seconds("end_time")
     latest_start = latest_at_or_before(F.timestamp_add("HOUR", F.lit(early_hours), r), opens)
-    shifts = (latest_versions(shift_measures(spark, source_dir))
+    shifts = (latest_reports(spark, source_dir)
               .select(site_key("location").alias("site"), report_filed_at().alias("_r"), "start_time", "end_time")
               .withColumns({"_s": latest_start, "_length": F.pmod(closes - opens, F.lit(86400))})
               .withColumn("_e", F.timestamp_add("SECOND", F.col("_length"), s))
@@ -229,7 +239,7 @@ def comment_words(reports: DataFrame) -> DataFrame:
 
 def turned_away_comment_words(spark: SparkSession, source_dir: str) -> DataFrame:
     """The words of shift comments, and how much more often they are used when people were turned away."""
-    return comment_words(latest_versions(shift_measures(spark, source_dir)))
+    return comment_words(latest_reports(spark, source_dir))
 
 
 def shift_measure_histogram(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:
@@ -247,7 +257,7 @@ def shift_measure_quantiles_approx(spark: SparkSession, source_dir: str) -> Data
 
 def current_shifts_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current versions of every report, resolved or not, with ``site`` added."""
-    return shift_report_latest(spark, source_dir).withColumn("site", site_key("location"))
+    return latest_reports(spark, source_dir).withColumn("site", site_key("location"))
 
 
 

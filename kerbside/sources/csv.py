@@ -38,6 +38,12 @@ def fields_span_lines(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
+def empty_to_null(df: DataFrame) -> DataFrame:
+    """Empty text becomes null: a CSV file doesn't tell one from the other, quoted or not."""
+    columns = [(f, F.col("`" + f.name.replace("`", "``") + "`")) for f in df.schema.fields]
+    return df.select(*(F.when(c != "", c).alias(f.name) if f.dataType == T.StringType() else c for f, c in columns))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              keep_text: Iterable[str] = (), types: Mapping[str, str] | None = None,
              multi_line: bool | None = None) -> DataFrame:
@@ -60,10 +66,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     if types is not None:
         names = reader.csv(path).columns
         declared = T.StructType([T.StructField(n, T.DataType.fromDDL(types.get(normalize_name(n), "string"))) for n in names])
-        read = reader.schema(declared).csv(path)
-        quoted = ["`" + n.replace("`", "``") + "`" for n in names]
-        return read.select(*(F.when(F.col(q) != "", F.col(q)).alias(f.name) if f.dataType == T.StringType() else F.col(q)
-                             for q, f in zip(quoted, declared)))
+        return empty_to_null(reader.schema(declared).csv(path))
     inferred = reader.option("inferSchema", "true").csv(path).schema
     keep = {normalize_name(n) for n in keep_text}
     fields = [T.StructField(f.name, T.StringType(), True) if normalize_name(f.name) in keep else f for f in inferred.fields]

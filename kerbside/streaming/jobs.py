@@ -42,29 +42,33 @@ from kerbside.plans.observations import (
 from kerbside.operators.intervals import label_episodes, time_bucket
 from kerbside.plans.shifts import SHIFT_REPORT_LATEST_SQL, latest_versions
 from kerbside.session import output_root
-from kerbside.sources.extracts import DIAGNOSIS, OBSERVATIONS, SHIFT_REPORTS, extract_path
-from kerbside.streaming.sinks import KeyedTable, is_directory
+from kerbside.sources.extracts import DIAGNOSIS, OBSERVATIONS, SHIFT_REPORTS, extract_path, read_extract, read_raw
+from kerbside.sources.csv import READ_OPTIONS, empty_to_null
+from kerbside.streaming.sinks import KeyedTable, is_directory, path_exists
 
-EPISODE_COLUMNS = ("observer", "episode_start", "episode_end", "n_observations", "n_tasks", "elapsed_seconds")
+#: Columns of the stored episodes.
+EPISODE_SCHEMA = "observer string, episode_start timestamp_ntz, episode_end timestamp_ntz, n_observations long, tasks array<string>"
 
 
 def stream_extract(spark: SparkSession, source_dir: str, table: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """An extract as a stream of its Parquet files, headers normalised.
+    """An extract as a stream of its Parquet or CSV files, headers normalised.
 
     A folder extract streams its part files; a single-file extract streams
     its parent folder filtered to that file name.
     """
-    path = extract_path(source_dir, table)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    kind = "parquet" if path_exists(spark, extract_path(source_dir, table)) else "csv"
+    path = extract_path(source_dir, table, kind)
+    reader = spark.readStream.format(kind).schema(read_raw(spark, source_dir, table).schema)
+    if kind == "csv":
+        reader = reader.options(**READ_OPTIONS, multiLine=True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_directory(spark, path):
-        df = reader.parquet(path)
-    else:
-        parent, name = path.rsplit("/", 1)
-        df = reader.option("pathGlobFilter", name).parquet(parent)
-    return normalize_headers(df)
+    if not is_directory(spark, path):
+        path, name = path.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    df = reader.load(path)
+    return normalize_headers(df if kind == "parquet" else empty_to_null(df))
 
 
 def _start(df: DataFrame, handler, checkpoint: str, output_mode: str, available_now: bool) -> StreamingQuery:
@@ -218,7 +222,7 @@ def start_episodes(spark: SparkSession, source_dir: str, sink: str, checkpoint:
 
 def read_episodes(spark: SparkSession, sink: str) -> DataFrame:
     """The episode table in the columns of the batch episode job."""
-    return episode_table(sink).read(spark).select(
+    return episode_table(sink).read(spark, EPISODE_SCHEMA).select(
         "observer", "episode_start", "episode_end", "n_observations",
         F.size("tasks").cast("long").alias("n_tasks"),
         seconds_between(F.col("episode_start"), F.col("episode_end")).alias("elapsed_seconds"))
@@ -240,22 +244,21 @@ def indicator_stream_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the streaming diagnosis roll-up over the whole extract; return the published table."""
     sink, ck = _run_dirs(spark, source_dir, "indicator_rollup")
     _run(start_indicator_rollup(spark, source_dir, sink, ck))
-    return rollup_table(sink).read(spark).select(
-        "patientlinkid", "diagnosis_indicator_name", "diagnosis_indicator_value", "patientid")
+    return rollup_table(sink).read(spark, indicator_rollup(read_extract(spark, source_dir, DIAGNOSIS), "diagnosis").schema)
 
 
 def shift_report_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the streaming shift report upsert over the whole extract; return the current table."""
     sink, ck = _run_dirs(spark, source_dir, "shift_upsert")
     _run(start_shift_upsert(spark, source_dir, sink, ck))
-    return shift_table(sink).read(spark)
+    return shift_table(sink).read(spark, resolve_shifts(read_extract(spark, source_dir, SHIFT_REPORTS)).schema)
 
 
 def observation_stream_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the streaming hourly counts over the whole log; return the per-window table."""
     sink, ck = _run_dirs(spark, source_dir, "hourly_counts")
     _run(start_hourly_counts(spark, source_dir, sink, ck))
-    return hourly_table(sink).read(spark).select("site", "window_start", "n", "total_seconds")
+    return hourly_table(sink).read(spark, "site string, window_start timestamp_ntz, n long, total_seconds double")
 
 
 def observation_stream_episodes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET, VERSION = "_bucket", "version="
 
@@ -50,23 +51,45 @@ class KeyedTable:
     def bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _current(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
-        """The folder of each bucket's newest complete version, of the batches before ``before``."""
+    def _numbered(self, spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+        """Sub-folders of a folder that are named for a number."""
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        paths = [f.getPath() for f in files]
+        return {int(p.getName().removeprefix(prefix)): p.toString() for p in paths if p.getName().startswith(prefix)}
+
+    def _versions(self, spark: SparkSession) -> dict[int, str]:
+        """The folder of each complete version, oldest first."""
         if not is_directory(spark, self.path):
             return {}
-        root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        named = lambda path, prefix: {int(f.getPath().getName().removeprefix(prefix)): f.getPath() for f in files.listStatus(path)
-                                      if f.getPath().getName().startswith(prefix)}
+        return {version: folder for version, folder in sorted(self._numbered(spark, self.path, VERSION).items())
+                if path_exists(spark, f"{folder}/_SUCCESS")}
+
+    def _current(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
+        """The folder of each bucket's newest complete version, of the batches before ``before``."""
         current = {}
-        for version, folder in sorted(named(root, VERSION).items()):
-            if (before is None or version < before) and path_exists(spark, f"{folder.toString()}/_SUCCESS"):
-                current |= {bucket: path.toString() for bucket, path in named(folder, f"{BUCKET}=").items()}
+        for version, folder in self._versions(spark).items():
+            if before is None or version < before:
+                current |= self._numbered(spark, folder, f"{BUCKET}=")
         return current
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of the newest complete versions."""
-        return spark.read.parquet(*self._current(spark).values())
+    def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
+        """The rows of the newest complete versions; with ``schema``, a table that nothing was merged into is empty."""
+        folders = self._current(spark).values()
+        if schema is not None and not folders:
+            return spark.createDataFrame([], schema)
+        return spark.read.parquet(*folders)
+
+    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Merge rows of a batch job, as the batch after the last complete one; return the table.
+
+        ``combine`` reduces stored and new rows to the new contents, so merging
+        the same rows again, or older ones later, changes nothing if it doesn't
+        depend on their order.  One job may merge at a time.
+        """
+        spark = rows.sparkSession
+        self.merge(rows, max(self._versions(spark), default=0) + 1, combine)
+        return self.read(spark, rows.schema)
 
     def read_buckets(self, spark: SparkSession, buckets: Sequence[int], before: int | None = None) -> DataFrame | None:
         """The rows of some buckets as they were before a batch; None if there were none."""

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from kerbside.plans.loads import indicator_rollup
 from kerbside.plans.observations import clean_observations, episodes
-from kerbside.plans.shifts import latest_versions
+from kerbside.plans.common import report_filed_at
 from kerbside.plans.loads import resolve_shifts
-from kerbside.sources.extracts import read_extract
+from kerbside.plans.patients import patient_person_latest
+from kerbside.plans.shifts import latest_versions, shift_report_latest
+from kerbside.sources.csv import write_csv
+from kerbside.sources.extracts import read_extract, read_raw
 from kerbside.streaming import jobs
 from kerbside.streaming.sinks import KeyedTable
 
@@ -123,3 +126,36 @@ def test_replayed_batch_does_not_count_twice(spark, sf0001, scratch):
     want = conversation_episodes(spark, sf0001)
     found = jobs.read_episodes(spark, f"{base}/sink").select(*want.columns)
     assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
+
+
+def test_streams_read_csv_and_empty_extracts(spark, sf0001, scratch):
+    source, empty = (f"{scratch}/stream-{name}-{uuid.uuid4().hex}" for name in ("csv", "empty"))
+    for table in ("shift_reports", "patient_diagnosis", "observations"):
+        rows = read_raw(spark, sf0001, table)
+        rows.limit(0).write.parquet(f"{empty}/{table}.parquet")
+        if table == "shift_reports":
+            write_csv(rows.repartition(3), f"{source}/{table}.csv")
+    want = latest_versions(resolve_shifts(read_extract(spark, source, "shift_reports")))
+    assert same_rows(jobs.shift_report_stream_upsert(spark, source), want) and want.count() > 50
+    for job in (jobs.shift_report_stream_upsert, jobs.indicator_stream_rollup, jobs.observation_stream_hourly_counts, jobs.observation_stream_episodes):
+        assert job(spark, empty).columns == job(spark, sf0001).columns and job(spark, empty).isEmpty()
+
+
+def test_deliveries_merge_into_current_tables_in_any_order(spark, sf0001, scratch):
+    """Older filings and quarters applied after newer ones, or twice, change nothing."""
+    def delivered(table, job, key, later, split):
+        rows, base = read_raw(spark, sf0001, table), f"{scratch}/deliveries-{uuid.uuid4().hex}"
+        parts = {"all": rows, "new": rows.where(later), "old": rows.where(~F.coalesce(later, F.lit(False)))}
+        for name in ("all", *split):
+            parts[name].write.mode("overwrite").parquet(f"{base}/{name}/{table}.parquet")
+        want = job(spark, f"{base}/all", KeyedTable(f"{base}/once", [key])).collect()
+        merged = KeyedTable(f"{base}/merged", [key], buckets=3)
+        for name in split:
+            found = job(spark, f"{base}/{name}", merged)
+        return sorted(map(str, found.collect())), sorted(map(str, want))
+
+    for split in (("old", "new"), ("new", "old", "old")):
+        found, want = delivered("shift_reports", shift_report_latest, "shift_report_id", report_filed_at() > F.lit("2020-06-30").cast("timestamp_ntz"), split)
+        assert found == want and len(want) > 50
+        found, want = delivered("patients", patient_person_latest, "patientlinkid", F.col("quartername") > "2020 Q3", split)
+        assert found == want and len(want) > 50
