@@ -74,7 +74,10 @@ def likeness(a: Column, b: Column) -> Column:
 
     Two empty fingerprints are wholly alike, and an empty one is unlike any other.
     """
-    agree = F.filter(F.sequence(F.lit(0), F.lit(FUNCTIONS - 1)), lambda k: F.substring(a, k * DIGITS + 1, DIGITS) == F.substring(b, k * DIGITS + 1, DIGITS))
+    def place(mark: Column, k: Column) -> Column:
+        return F.substring(mark.cast("binary"), k * DIGITS + 1, F.lit(DIGITS))
+
+    agree = F.filter(F.sequence(F.lit(0), F.lit(FUNCTIONS - 1)), lambda k: place(a, k) == place(b, k))
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(F.size(agree) / FUNCTIONS)
 
 
