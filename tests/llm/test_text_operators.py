@@ -16,10 +16,10 @@ from tokenizers import Tokenizer
 
 from kerbside.llm.chat import conversation_digests, escape, format_turns, text_parts, unescape
 from kerbside.llm.decontamination import find_leaks
-from kerbside.llm.language_model import score_texts
+from kerbside.llm.language_model import FALSE_HITS, score_texts
 from kerbside.llm.near_duplicates import near_duplicate_groups
 from kerbside.llm.packing import pack_documents
-from kerbside.llm.pages import extract_text, main_blocks
+from kerbside.llm.pages import extract_text, main_text
 from kerbside.llm.sharding import assign_shards
 from kerbside.llm.token_counts import count_tokens
 from kerbside.llm.toxicity import score_toxicity
@@ -97,6 +97,28 @@ def test_scores_use_exact_word_counts(docs, texts, broadcast_bytes):
     assert sum(r.score for r in copies) > sum(r.base_score for r in copies)
 
 
+def test_scores_equal_a_full_count_of_word_pairs(docs, texts):
+    """Levels keep the power of two below a pair's count; few pairs are hit by chance."""
+    tokens = [[*(text or "").lower().split(), None] for text in texts]
+    words, pairs = collections.Counter(), collections.Counter()
+    for k, own in enumerate(tokens):
+        if k % 4:
+            words.update(own)
+            pairs.update(zip([None, *own], own))
+    total, distinct, rate = sum(words.values()), len(words), FALSE_HITS
+
+    def score(own):
+        out = 0
+        for before, word in zip([None, *own], own):
+            alone, share = (words[word] + 1) / (total + distinct + 1), 2 ** (pairs[before, word].bit_length() - 1) if pairs[before, word] else 0
+            out += math.log10(0.2 * share / max(words[before] * (1 + rate) + rate * distinct, 1) + 0.8 * alone if words[before] else alone)
+        return out
+
+    found = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 4 == 0).collect()}
+    close = [abs(found[k] - score(own)) < 1e-6 * len(own) for k, own in enumerate(tokens)]
+    assert sum(close) > 0.9 * len(close)
+
+
 def test_scores_of_nothing(empty):
     assert score_texts(empty, F.lit(False)).collect() == []
 
@@ -240,7 +262,37 @@ def test_page_text_without_what_surrounds_it(spark):
     "<div class='site-header'>Site</div><div>Title</div><div>Story</div><form>Search</form>",
 ])
 def test_wrappers_and_headers_do_not_hide_the_text(page):
-    assert [text for _, text in main_blocks(f"<html><body>{page}</body></html>")[1]] == ["Title", "Story"]
+    assert main_text(f"<html><body>{page}</body></html>", set()) == "Title\nStory"
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p title=it's>We don't know.</p>", "We don't know."),
+    ('<div class="a""><p>One</p></div>', "One"),
+    ("<p data-class='ad'>One<p class='advert'>Buy<p>Two", "One\nTwo"),
+    ("<ul><li>One<li class='share'>Share<li>Two</ul>", "One\nTwo"),
+    ("<table><tr><td class='sidebar'>Links<td>One<tr><td>Two</table>Three", "One\nTwo\nThree"),
+    ("<table><tr><td class='sidebar'><table><tr><td>Links</table></td><td>One</td></tr></table>", "One"),
+    ("<p class='ad'>Buy<div>One</div>", "One"),
+    ("<article>Teaser</article><p>A much longer story</p>", "A much longer story"),
+    ("<a href='x>y'>One</a> > two <", "One > two <"),
+    ("<p>One</p><!-- a > b", "One"),
+    ("One <!-- two", "One"),
+    ("<b " * 50_000, "<b " * 49_999 + "<b"),
+])
+def test_markup_as_browsers_read_it(page, text):
+    assert main_text(page, set()) == text
+
+
+def test_editions_of_one_article_stay_whole(spark):
+    """All of a host's pages repeat a story, pages are very long or repeated, and columns clash with the result's."""
+    rows = [(k, f"http://a.example/{k}", f"<article><h1>Headline</h1><p>The whole story</p><p>Edition {k}</p></article>", "x") for k in range(12)]
+    long = "<p>word</p>" * 100_000
+    rows += [(20, "http://b.example/", long, "x"), (21, "http://a.example/1", "<p>", "x"), (21, "http://a.example/1", "<p>", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    found = [(r.page_id, r.text) for r in extract_text(pages).collect()]
+    assert sorted(found)[:12] == [(k, f"Headline\nThe whole story\nEdition {k}") for k in range(12)]
+    assert sorted(found)[12:] == [(20, "\n".join(["word"] * 100_000)), (21, ""), (21, "")]
+    assert extract_text(pages.limit(0)).collect() == []
 
 
 def test_differing_pages_keep_the_template_of_the_others(spark):
