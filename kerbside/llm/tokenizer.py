@@ -9,15 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from kerbside.llm.words import Remembered
 
-#: Remembered for a piece that begins or ends with white space, or is empty.
-WHOLE = None
-
 
 class PieceEncoder:
     """Ids of texts, without special tokens added, cut or padded; special strings inside texts are the library's matter."""
@@ -31,20 +29,35 @@ class PieceEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Remembers pieces that neither begin nor end with white space.
+
+        Those that follow a space are encoded as one text, which costs less than one by one.
+        """
+        plain = [p for p in pieces if p.strip() and p[0].strip() and p.removesuffix(" ")[-1].strip()]
+        first, later = [p for p in plain if p[-1] == " "], [" " + p for p in plain if p[-1] != " "]
+        self.known.update(zip(first, self._encode([p[:-1] for p in first])))
+        found = self.tokenizer.encode("".join(later), add_special_tokens=False)
+        ids, starts = np.array(found.ids, "<u4").tobytes(), np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+        cuts = (4 * np.searchsorted(starts, np.cumsum([0, *map(len, later)]))).tolist()
+        self.known.update((p[1:], ids[start:stop]) for p, start, stop in zip(later, cuts, cuts[1:]))
+
     def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, in its order."""
         self.known.trim()
-        pieces = []
+        known, found, missing = self.known.get, [], set()
         for text in texts:
-            first, *rest = text.split(" ")
-            pieces.append([first + " ", *rest])  # a first piece has no space before it, so it's remembered apart
-        new = list({p for own in pieces for p in own if p not in self.known})
-        plain = [p for p in new if p.strip() and p[0].strip() and p.removesuffix(" ")[-1].strip()]
-        self.known.update(dict.fromkeys(new, WHOLE))
-        self.known.update(zip(plain, self._encode([p[:-1] if p[-1] == " " else " " + p for p in plain])))
-        for text, own in zip(texts, pieces):
-            parts = [self.known[p] for p in own]
-            yield np.frombuffer(self._encode([text])[0] if WHOLE in parts else b"".join(parts), "<u4")
+            pieces = text.split(" ")
+            pieces[0] += " "  # a first piece has no space before it, so it's remembered apart
+            found.append(list(map(known, pieces)))
+            if None in found[-1]:
+                missing.update(filterfalse(self.known.__contains__, pieces))
+        self._learn(missing)
+        for text, parts in zip(texts, found):
+            if None in parts:
+                first, *rest = text.split(" ")
+                parts = list(map(known, [first + " ", *rest]))
+            yield np.frombuffer(self._encode([text])[0] if None in parts else b"".join(parts), "<u4")
 
 
 @lru_cache(maxsize=1)
