@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from kerbside.session import materialize
 
 #: Components of a block's vectors, rows of a leaf, boxes of an inner node, slabs at most, and rows that place the slabs.
-BLOCK, LEAF, FAN, SLABS, SAMPLE = 2**22, 128, 16, 1024, 20_000
+BLOCK, LEAF, FAN, SLABS, SAMPLE = 2**20, 128, 16, 1024, 20_000
 QUERY = "anchor_id long, positive_id long, positive_score long, label long, vector binary, same boolean, least double, most double, reached double"
 
 
