@@ -5,7 +5,9 @@ often it occurs at all.  Word counts are exact.  Counts of word pairs are kept
 as levels (1, 2-3, 4-7, ...) in Bloom filters: a pair of level n is added n
 times, each time with its level, and a reader probes level after level until
 one is missing.  A filter never loses a pair, and takes an unseen one for a
-pair seen once with a chance of about one in a hundred.
+pair seen once with a chance of about one in 2000.  What all words gain by that
+is expected, and set aside in each word's share, so that the probabilities of
+the next word add up to no more than 1 on average.
 
 Words are dealt to segments by their hashes, a pair with its second word.  The
 number of segments follows the corpus, so each is built by one task of bounded
@@ -16,6 +18,7 @@ broadcast, with the same scores.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +31,11 @@ from kerbside.session import materialize
 
 #: Stands for the end of a text, and as a word before the first for its start.
 END = np.uint64(0x5DEECE66D)
-PROBES, BITS_PER_KEY = 7, 10
+PROBES, BITS_PER_KEY = 11, 16
+#: Chance that a filter takes an unseen pair, or a seen one at its next level, for a member.
+FALSE_HITS = (1 - math.exp(-PROBES / BITS_PER_KEY)) ** PROBES
 #: Bytes of text for each segment, and words that a task counts before it hands them on.
-SEGMENT_TEXT, FLUSH = 32_000_000, 4_000_000
+SEGMENT_TEXT, FLUSH = 8_000_000, 1_000_000
 
 
 def _tokens(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +129,7 @@ def count_segments(docs: DataFrame, segments: int) -> DataFrame:
 def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """`(row, tokens, counts, score)`: what the passes over the model fill in."""
     known = remembered_hashes()
-    for batch in bounded(batches):
+    for batch in bounded(batches, most=1_000_000):
         tokens = [_tokens(hashes)[0] for hashes in word_hashes(as_bytes(batch["text"]), known)]
         yield pa.record_batch(
             [batch["id"], batch["held_out"], pa.array([t.tobytes() for t in tokens], pa.binary()),
@@ -140,8 +145,7 @@ def _look_up(model):
     """A pass that adds to `counts` how often the tokens that these segments hold occur."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = np.concatenate([np.frombuffer(row[1], np.uint64) for row in model.value])
-        counts = np.concatenate([np.frombuffer(row[2], np.int64) for row in model.value])
+        words, counts = np.frombuffer(model.value["words"], np.uint64), np.frombuffer(model.value["counts"], np.int64)
         for batch in batches:
             tokens = _arrays(batch["tokens"], np.uint64)
             word, at = np.unique(np.concatenate(tokens), return_inverse=True)
@@ -158,10 +162,10 @@ def _score(model, segments: int, total: int, distinct: int, weight: float, ends:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, starts = np.zeros(segments, np.uint64), np.zeros(segments, np.int64)
-        bits, at = np.concatenate([np.frombuffer(row[3], np.uint8) for row in model.value]), 0
-        for row in model.value:
-            sizes[row[0]], starts[row[0]] = 8 * len(row[3]), 8 * at
-            at += len(row[3])
+        bits, at = np.frombuffer(model.value["filter"], np.uint8), 0
+        for segment, length in model.value["sizes"]:
+            sizes[segment], starts[segment] = 8 * length, 8 * at
+            at += length
 
         for batch in (big.slice(k, 2048) for big in batches for k in range(0, len(big), 2048)):
             texts = _arrays(batch["tokens"], np.uint64)
@@ -181,7 +185,8 @@ def _score(model, segments: int, total: int, distinct: int, weight: float, ends:
                 level += 1
             followed = np.where(levels == -1, 0, 2.0 ** (np.abs(levels) - 1 - (levels < 0)))
             alone = (counts + 1) / (total + distinct + 1)
-            mixed = np.log10(weight * np.minimum(followed / np.maximum(contexts, 1), 1) + (1 - weight) * alone)
+            share = followed / np.maximum(contexts * (1 + FALSE_HITS) + FALSE_HITS * distinct, 1)
+            mixed = np.log10(np.where(contexts > 0, weight * np.minimum(share, 1) + (1 - weight) * alone, alone))
             scores = np.add.reduceat(np.where(sizes[place] > 0, mixed, 0), first) + batch["score"].to_numpy()
             yield pa.record_batch([*(batch[c] for c in batch.schema.names[:4]), pa.array(scores)], batch.schema.names)
 
@@ -196,8 +201,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     tokens are its words and one end; null counts as empty.  `base_score` is
     the sum of log10((c + 1) / (N + V + 1)) over the tokens: c is how often a
     token occurs in the N training tokens, V how many distinct ones there are.
-    `score` mixes that with the share of the previous word's occurrences that
-    this word follows, by `weight`.  `n_known` counts tokens with c > 0.
+    `score` mixes each token's probability, (c + 1) / (N + V + 1), with the share
+    of the previous word's occurrences that it follows, by `weight`; after a
+    word not seen in training the first stands alone.  Texts may be of any length.  `n_known` counts tokens with c > 0.
     Repeated rows are scored and learned from as often as they occur.  With
     nothing to learn from, N and V are 0.
     """
@@ -219,8 +225,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         room -= facts[segment].n_bytes
 
     def share(group: list[int]):
-        rows = model.where(F.col("segment").isin(group)).select("segment", "words", "counts", "filter").collect()
-        return spark.sparkContext.broadcast(sorted(map(tuple, rows)))
+        # Column by column and partition by partition, so that neither the driver nor a task holds the model twice.
+        rows, parts = model.where(F.col("segment").isin(group)), {}
+        for name in ("words", "counts", "filter"):
+            found = sorted(map(tuple, rows.select("segment", name).toLocalIterator()))
+            parts[name] = b"".join(value for _, value in found)
+        return spark.sparkContext.broadcast({"sizes": [(segment, len(value)) for segment, value in found], **parts})
 
     ends = training.count()
     id_type = docs.schema["id"].dataType.simpleString()
