@@ -84,7 +84,7 @@ def count_segments(docs: DataFrame, segments: int) -> DataFrame:
     columns = ("words", "counts", "pairs", "pair_counts")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, words, pairs, held = remembered_hashes(), [], [], 0
+        known, words, pairs, held = remembered_hashes(50_000), [], [], 0
 
         def flush() -> pa.RecordBatch:
             word, n = np.unique(np.concatenate(words), return_counts=True)
@@ -128,7 +128,7 @@ def count_segments(docs: DataFrame, segments: int) -> DataFrame:
 
 def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """`(row, tokens, counts, score)`: what the passes over the model fill in."""
-    known = remembered_hashes()
+    known = remembered_hashes(50_000)
     for batch in bounded(batches, most=1_000_000):
         tokens = [_tokens(hashes)[0] for hashes in word_hashes(as_bytes(batch["text"]), known)]
         yield pa.record_batch(

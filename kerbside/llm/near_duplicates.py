@@ -41,7 +41,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.words import Remembered, as_bytes, bounded, remembered_hashes, runs, word_hashes
-from kerbside.operators.linkage import connected_components
 from kerbside.session import materialize
 
 #: Counters for how common shingles are: 1 MB, sent to every task.
@@ -70,7 +69,7 @@ def signatures_of(docs: DataFrame, words: int, coordinates: int) -> DataFrame:
     id_type = docs.schema["id"].dataType.simpleString()
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = remembered_hashes()
+        known = remembered_hashes(100_000)
         for batch in bounded(batches):
             nodes, sets = zip(*_sets(as_bytes(batch["text"]), words, known))
             signatures = [_signature(s, factors) if len(s) else None for s in sets]
@@ -99,7 +98,7 @@ def texts_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
         return bucket + 1 in shared.value and bool(shared.value[bucket + 1][bit >> 3] >> (bit & 7) & 1)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, compressor = remembered_hashes(), zstandard.ZstdCompressor()
+        known, compressor = remembered_hashes(100_000), zstandard.ZstdCompressor()
         for batch in bounded(batches):
             texts = as_bytes(batch["text"])
             found = {node: compressor.compress(text) for text, (node, _) in zip(texts, _sets(texts, words, known)) if asked(node)}
@@ -145,7 +144,7 @@ def _mixed(postings: DataFrame) -> DataFrame:
 
 def _unpacked_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[list[bytes], list[np.ndarray]]]:
     """Nodes and their sets of shingles, some at a time."""
-    known, unpack = remembered_hashes(), zstandard.ZstdDecompressor().decompress
+    known, unpack = remembered_hashes(100_000), zstandard.ZstdDecompressor().decompress
     for batch in bounded(batches, "packed", 500_000):
         yield as_bytes(batch["node"]), [s for _, s in _sets([unpack(p) for p in as_bytes(batch["packed"])], words, known)]
 
@@ -220,9 +219,9 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, words:
               .where(agreed >= agreeing).select("a", "b"))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = remembered_hashes()
+        known = remembered_hashes(100_000)
         unpack = zstandard.ZstdDecompressor().decompress
-        sets = Remembered(lambda packed: next(_sets([unpack(packed)], words, known))[1], limit=500)
+        sets = Remembered(lambda packed: next(_sets([unpack(packed)], words, known))[1], limit=100)
         for batch in batches:
             keep = []
             for a, b in zip(as_bytes(batch["a_packed"]), as_bytes(batch["b_packed"])):
@@ -258,16 +257,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = materialize(texts_of(docs, signatures, words))
     confirmed = lambda pairs: materialize(_confirmed(pairs, signatures, texts, words, agreeing, percent))
 
-    links = confirmed(_hub_pairs(prefixes))
-    groups = _components(links)
+    alone = docs.sparkSession.createDataFrame([], "node binary, group binary")
+    groups = _joined(alone, confirmed(_hub_pairs(prefixes)))
     rarest = materialize(_rarest_shingles(materialize(_unclear(prefixes, groups, texts)), words, percent))
     # A node with few shingles rarer than a posting's is in the middle of its group.
     central = rarest.join(_mixed(_grouped(rarest, groups)), "key").select("key", "node", (-F.col("place")).alias("met"))
     for pairs in (lambda: _hub_pairs(central), lambda: _pairs_apart(rarest, groups, percent)):
-        found = confirmed(pairs())
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = _components(links)
+        groups = _joined(groups, confirmed(pairs()))
     least = (rows.where("node is not null").groupBy("node").agg(F.min("id").alias("id")).join(groups, "node", "left")
              .withColumn("group", F.coalesce("group", "node")))
     named = least.join(least.groupBy("group").agg(F.min("id").alias("component_id")), "group").select("node", "component_id")
@@ -276,11 +272,30 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("id").eqNullSafe(F.coalesce("component_id", "id")).alias("kept"))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """`(node, group)` for the nodes that have links."""
-    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    edges = links.select(F.col("a").alias("node"), F.col("b").alias("key")).union(nodes.select("node", "node"))
-    return connected_components(nodes, edges).select("node", F.col("component_id").alias("group"))
+def _between(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links that lead from one group to another, as links of the groups; a node in none is its own."""
+    for end in ("a", "b"):
+        own = groups.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group"))
+        links = links.join(own, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
+    return (links.where("a_group <> b_group")
+            .select(F.least("a_group", "b_group").alias("a"), F.greatest("a_group", "b_group").alias("b")).distinct())
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """`(node, group)` once `links` have joined some of the groups; a group is named after one of its nodes.
+
+    In every round each group joins the least one beside it, and the links that
+    still lead from one to another are the next round's.  Names are hashes, so
+    each round leaves but a fraction of the groups, whatever the links look like.
+    """
+    links = materialize(_between(links, groups))
+    while not links.isEmpty():
+        ends = links.union(links.select("b", "a")).toDF("old", "beside")
+        moved = materialize(ends.groupBy("old").agg(F.min("beside").alias("beside")).select("old", F.least("old", "beside").alias("new")))
+        groups = (groups.join(moved, F.col("group") == F.col("old"), "full")
+                  .select(F.coalesce("node", "old").alias("node"), F.coalesce("new", "group").alias("group")))
+        links = materialize(_between(links, moved.toDF("node", "group")))
+    return materialize(groups)
 
 
 def near_duplicates(spark, sf_dir: str) -> DataFrame:

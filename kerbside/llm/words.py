@@ -58,8 +58,8 @@ def word_hashes(texts: list[bytes], known: Remembered) -> Iterator[np.ndarray]:
         yield np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
-def remembered_hashes() -> Remembered:
-    return Remembered(xxhash.xxh3_64_intdigest)
+def remembered_hashes(limit: int = 400_000) -> Remembered:
+    return Remembered(xxhash.xxh3_64_intdigest, limit)
 
 
 def runs(hashes: np.ndarray, width: int) -> np.ndarray:
