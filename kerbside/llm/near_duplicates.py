@@ -47,6 +47,8 @@ from kerbside.session import materialize
 COUNTERS = 1 << 18
 #: Bits that mark the texts to be compared: 8 MB, sent to every task.
 MARKS = 1 << 26
+#: Rows of two names that are sent to every task instead of shuffled: about 10 MB.
+SENT_ROWS = 100_000
 
 
 def _signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -257,7 +259,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = materialize(texts_of(docs, signatures, words))
     confirmed = lambda pairs: materialize(_confirmed(pairs, signatures, texts, words, agreeing, percent))
 
-    alone = docs.sparkSession.createDataFrame([], "node binary, group binary")
+    alone = signatures.select("node", F.col("node").alias("group"))
     groups = _joined(alone, confirmed(_hub_pairs(prefixes)))
     rarest = materialize(_rarest_shingles(materialize(_unclear(prefixes, groups, texts)), words, percent))
     # A node with few shingles rarer than a posting's is in the middle of its group.
@@ -272,11 +274,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("id").eqNullSafe(F.coalesce("component_id", "id")).alias("kept"))
 
 
+def _sent(table: DataFrame) -> DataFrame:
+    """A written table for a join: sent to every task if it has few rows, shuffled otherwise."""
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
+
+
 def _between(links: DataFrame, groups: DataFrame) -> DataFrame:
-    """The links that lead from one group to another, as links of the groups; a node in none is its own."""
+    """The links that lead from one group to another, as links of the groups."""
     for end in ("a", "b"):
-        own = groups.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group"))
-        links = links.join(own, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
+        links = links.join(groups.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group")), end)
     return (links.where("a_group <> b_group")
             .select(F.least("a_group", "b_group").alias("a"), F.greatest("a_group", "b_group").alias("b")).distinct())
 
@@ -288,13 +294,16 @@ def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     still lead from one to another are the next round's.  Names are hashes, so
     each round leaves but a fraction of the groups, whatever the links look like.
     """
-    links = materialize(_between(links, groups))
+    if links.isEmpty():
+        return groups
+    links = materialize(_between(links, _sent(groups)))
     while not links.isEmpty():
-        ends = links.union(links.select("b", "a")).toDF("old", "beside")
-        moved = materialize(ends.groupBy("old").agg(F.min("beside").alias("beside")).select("old", F.least("old", "beside").alias("new")))
-        groups = (groups.join(moved, F.col("group") == F.col("old"), "full")
-                  .select(F.coalesce("node", "old").alias("node"), F.coalesce("new", "group").alias("group")))
-        links = materialize(_between(links, moved.toDF("node", "group")))
+        ends = links.union(links.select("b", "a")).toDF("node", "beside")
+        moved = materialize(ends.groupBy("node").agg(F.min("beside").alias("beside")).select("node", F.least("node", "beside").alias("group")))
+        moved = _sent(moved)
+        groups = (groups.join(moved.toDF("group", "new"), "group", "left")
+                  .select("node", F.coalesce("new", "group").alias("group")))
+        links = materialize(_between(links, moved))
     return materialize(groups)
 
 
