@@ -45,7 +45,9 @@ class PartVisitor:
         {"image": self.image, "audio": self.audio, "document": self.document}.get(part["kind"], self.text)(part)
 
     def text(self, part: dict) -> None:
-        self.content += escape(part["text"] or "")
+        text = escape(part["text"] or "")
+        # Neighbouring parts must not join to a control string.
+        self.content += "\\" * (self.content.endswith("<") and text.startswith("|")) + text
 
     def image(self, part: dict) -> None:
         self._attach(part, math.ceil((part["width"] or 0) / self.patch) * math.ceil((part["height"] or 0) / self.patch))
