@@ -9,33 +9,32 @@ pair seen once with a chance of about one in 2000.  What all words gain by that
 is expected, and set aside in each word's share, so that the probabilities of
 the next word add up to no more than 1 on average.
 
-Words are dealt to segments by their hashes, a pair with its second word.  The
-number of segments follows the corpus, so each is built by one task of bounded
-size.  The documents are then scored against as many segments at a time as
-fit into `broadcast_bytes`: a larger corpus takes more passes and no larger
-broadcast, with the same scores.
+Neither the model nor the texts have to fit into one task.  Texts are dealt to
+batches, and words and pairs to segments by their hashes.  A batch sends each
+segment the words and pairs that it holds, once each, with how often they occur
+in training.  The segment adds them up, builds its part of the model and
+answers each batch.  Then the batch scores its texts.  So the work, and what is
+moved, grow with the corpus, and no task holds more than a batch or a segment.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.words import MIX, as_bytes, bounded, remembered_hashes, word_hashes
-from kerbside.session import materialize
+from kerbside.llm.words import MIX, Remembered, as_bytes, remembered_hashes, word_hashes
 
 #: Stands for the end of a text, and as a word before the first for its start.
 END = np.uint64(0x5DEECE66D)
 PROBES, BITS_PER_KEY = 11, 16
 #: Chance that a filter takes an unseen pair, or a seen one at its next level, for a member.
 FALSE_HITS = (1 - math.exp(-PROBES / BITS_PER_KEY)) ** PROBES
-#: Bytes of text for each segment, and words that a task counts before it hands them on.
-SEGMENT_TEXT, FLUSH = 8_000_000, 1_000_000
+#: Bytes of text for each segment and for each batch; a row counts as some bytes more than its text.
+SEGMENT_TEXT, BATCH_TEXT, ROW = 8_000_000, 16_000_000, 16
 
 
 def _tokens(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,142 +52,110 @@ def _segment(words: np.ndarray, segments: int) -> np.ndarray:
     return ((words >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
 
 
-def _positions(pairs: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """The bits of pairs at a level, within filters of the given sizes."""
+def _starts(pairs: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the probes for pairs at a level begin, and their steps."""
     first = (pairs ^ np.uint64(level)) * MIX
-    step = (first >> np.uint64(29)) * MIX | np.uint64(1)
-    for _ in range(PROBES):
-        yield ((first >> np.uint64(16)) % sizes).astype(np.int64)
-        first = first + step
+    return first, (first >> np.uint64(29)) * MIX | np.uint64(1)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.array([], int)
-    return keys[starts], np.add.reduceat(counts, starts) if len(keys) else counts
+def _places(probes: np.ndarray, size: int) -> np.ndarray:
+    return ((probes >> np.uint64(16)) % np.uint64(size)).astype(np.int64)
 
 
 def _filter(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     levels = np.frexp(counts.astype(float))[1]
-    size = max(64, -(-int(levels.sum()) * BITS_PER_KEY // 8) * 8)
-    bits = np.zeros(size, bool)
+    bits = np.zeros(max(64, -(-int(levels.sum()) * BITS_PER_KEY // 8) * 8), bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        for at in _positions(pairs[levels >= level], level, np.uint64(size)):
-            bits[at] = True
-    return np.packbits(bits, bitorder="little")
-
-
-def count_segments(docs: DataFrame, segments: int) -> DataFrame:
-    """`(segment, words, counts, filter, n_tokens, n_bytes)`: the model of the texts, in segments."""
-    columns = ("words", "counts", "pairs", "pair_counts")
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, words, pairs, held = remembered_hashes(50_000), [], [], 0
-
-        def flush() -> pa.RecordBatch:
-            word, n = np.unique(np.concatenate(words), return_counts=True)
-            flat, both = np.concatenate(words), np.concatenate(pairs)
-            places = _segment(flat, segments)
-            out, bounds = [], np.searchsorted(_segment(word, segments), np.arange(segments + 1))
-            order = np.argsort(places, kind="stable")
-            ends = np.searchsorted(places[order], np.arange(segments + 1))
-            for k in range(segments):
-                pair, m = np.unique(both[order[ends[k] : ends[k + 1]]], return_counts=True)
-                if len(pair):
-                    own = slice(bounds[k], bounds[k + 1])
-                    out.append((k, *(x.tobytes() for x in (word[own], n[own], pair, m))))
-            words.clear(), pairs.clear()
-            return pa.record_batch([pa.array(x) for x in zip(*out)], ["segment", *columns])
-
-        for batch in bounded(batches):
-            for hashes in word_hashes(as_bytes(batch["text"]), known):
-                word, before = _tokens(hashes)
-                words.append(word), pairs.append(_pairs(before, word))
-                held += len(word)
-            if held >= FLUSH:
-                yield flush()
-                held = 0
-        if held:
-            yield flush()
-
-    def merged(table: pa.Table) -> pa.Table:
-        word, n, pair, m = (
-            np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[c]])
-            for c, kind in zip(columns, (np.uint64, np.int64, np.uint64, np.int64)))
-        (word, n), (pair, m) = _summed(word, n), _summed(pair, m)
-        bits = _filter(pair, m)
-        row = {"segment": table["segment"][0].as_py(), "words": word.tobytes(), "counts": n.tobytes(), "filter": bits.tobytes(),
-               "n_tokens": int(n.sum()), "n_bytes": word.nbytes * 2 + bits.nbytes}
-        return pa.Table.from_pylist([row])
-
-    return (docs.select("text").mapInArrow(counted, "segment long, words binary, counts binary, pairs binary, pair_counts binary")
-            .groupBy("segment").applyInArrow(merged, "segment long, words binary, counts binary, filter binary, n_tokens long, n_bytes long"))
-
-
-def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """`(row, tokens, counts, score)`: what the passes over the model fill in."""
-    known = remembered_hashes(50_000)
-    for batch in bounded(batches, most=1_000_000):
-        tokens = [_tokens(hashes)[0] for hashes in word_hashes(as_bytes(batch["text"]), known)]
-        yield pa.record_batch(
-            [batch["id"], batch["held_out"], pa.array([t.tobytes() for t in tokens], pa.binary()),
-             pa.array([bytes(t.nbytes) for t in tokens], pa.binary()), pa.array(np.zeros(len(tokens)))],
-            ["id", "held_out", "tokens", "counts", "score"])
-
-
-def _arrays(column: pa.Array, kind: type) -> list[np.ndarray]:
+        probes, step = _starts(pairs[levels >= level], level)
+        for _ in range(PROBES):
+            bits[_places(probes, len(bits))] = True
+            probes = probes + step
+    return bits
+
+
+def _levels(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The level of each pair as a filter has it, 0 for a pair that it doesn't hold."""
+    levels, alive, level = np.zeros(len(pairs), np.uint8), np.arange(len(pairs)), 1
+    while len(alive):
+        probes, step = _starts(pairs[alive], level)
+        for _ in range(PROBES):
+            there = bits[_places(probes, len(bits))]
+            alive, step = alive[there], step[there]
+            probes = probes[there] + step
+        levels[alive] = level
+        level += 1
+    return levels
+
+
+def _arrays(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(value.as_buffer(), kind) for value in column]
 
 
-def _look_up(model):
-    """A pass that adds to `counts` how often the tokens that these segments hold occur."""
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = np.frombuffer(model.value["words"], np.uint64), np.frombuffer(model.value["counts"], np.int64)
-        for batch in batches:
-            tokens = _arrays(batch["tokens"], np.uint64)
-            word, at = np.unique(np.concatenate(tokens), return_inverse=True)
-            place = np.minimum(np.searchsorted(words, word), len(words) - 1)
-            found = np.split(np.where(words[place] == word, counts[place], 0)[at], np.cumsum([len(t) for t in tokens])[:-1])
-            added = [(a + b).tobytes() for a, b in zip(found, _arrays(batch["counts"], np.int64))]
-            yield pa.record_batch([batch["id"], batch["held_out"], batch["tokens"], pa.array(added, pa.binary()), batch["score"]], batch.schema.names)
-
-    return look_up
-
-
-def _score(model, segments: int, total: int, distinct: int, weight: float, ends: int):
-    """A pass that adds to `score` the log-probabilities of the tokens that these segments hold."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes, starts = np.zeros(segments, np.uint64), np.zeros(segments, np.int64)
-        bits, at = np.frombuffer(model.value["filter"], np.uint8), 0
-        for segment, length in model.value["sizes"]:
-            sizes[segment], starts[segment] = 8 * length, 8 * at
-            at += length
-
-        for batch in (big.slice(k, 2048) for big in batches for k in range(0, len(big), 2048)):
-            texts = _arrays(batch["tokens"], np.uint64)
-            first = np.cumsum([0, *map(len, texts)])[:-1]
-            tokens, counts = np.concatenate(texts), np.concatenate(_arrays(batch["counts"], np.int64))
-            previous, contexts = np.roll(tokens, 1), np.roll(counts, 1)
-            previous[first], contexts[first] = END, ends
-            place, pairs = _segment(tokens, segments), _pairs(previous, tokens)
-            levels, alive, level = np.zeros(len(tokens), np.int64), np.flatnonzero(sizes[place]), 1
-            while len(alive):
-                own = place[alive]
-                for position in _positions(pairs[alive], level, sizes[own]):
-                    position += starts[own]
-                    levels[alive[bits[position >> 3] >> (position & 7) & 1 == 0]] = -level
-                alive = alive[levels[alive] >= 0]
-                levels[alive] = level
-                level += 1
-            followed = np.where(levels == -1, 0, 2.0 ** (np.abs(levels) - 1 - (levels < 0)))
-            alone = (counts + 1) / (total + distinct + 1)
-            share = followed / np.maximum(contexts * (1 + FALSE_HITS) + FALSE_HITS * distinct, 1)
-            mixed = np.log10(np.where(contexts > 0, weight * np.minimum(share, 1) + (1 - weight) * alone, alone))
-            scores = np.add.reduceat(np.where(sizes[place] > 0, mixed, 0), first) + batch["score"].to_numpy()
-            yield pa.record_batch([*(batch[c] for c in batch.schema.names[:4]), pa.array(scores)], batch.schema.names)
+def _tokenised(table: pa.Table, known: Remembered) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of a batch, the pairs that they end, and how many tokens each text has."""
+    texts = [_tokens(hashes) for hashes in word_hashes(as_bytes(table["text"]), known)]
+    tokens, before = (np.concatenate(part) for part in zip(*texts))
+    return tokens, _pairs(before, tokens), np.array([len(own) for own, _ in texts])
+
+
+def _ask(segments: int):
+    """What a batch asks each segment: its words and pairs, in order, with how often they occur in training."""
+    known = remembered_hashes()
+
+    def ask(table: pa.Table) -> pa.Table:
+        tokens, pairs, lengths = _tokenised(table, known)
+        training = np.repeat(~table["held_out"].to_numpy(), lengths)
+        columns = {"segment": pa.array(range(segments), pa.int64()), "batch": pa.array([table["batch"][0].as_py()] * segments, pa.int64())}
+        for name, keys in (("words", tokens), ("pairs", pairs)):
+            found, at = np.unique(keys, return_inverse=True)
+            counts = np.bincount(at[training], minlength=len(found)).astype(np.uint32)
+            ends = np.searchsorted(_segment(found, segments), np.arange(segments + 1))
+            for column, values in ((name, found), (name + "_seen", counts)):
+                columns[column] = pa.array([values[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary())
+        return pa.table(columns)
+
+    return ask
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """A segment's answers: the counts of each batch's words, and the levels of its pairs."""
+    answers = {"batch": table["batch"]}
+    for name in ("words", "pairs"):
+        asked = _arrays(table[name], np.uint64)
+        keys, at = np.unique(np.concatenate(asked), return_inverse=True)
+        counts = np.bincount(at, np.concatenate(_arrays(table[name + "_seen"], np.uint32)), len(keys)).astype(np.int64)
+        if name == "words":
+            answers |= {"segment": table["segment"], "n_tokens": pa.array([int(counts.sum())] * len(asked), pa.int64()),
+                        "n_words": pa.array([int((counts > 0).sum())] * len(asked), pa.int64())}
+        else:
+            counts = _levels(_filter(keys[counts > 0], counts[counts > 0]), keys)
+        own = np.split(counts[at], np.cumsum([len(a) for a in asked])[:-1])
+        answers[name] = pa.array([a.tobytes() for a in own], pa.binary())
+    return pa.table(answers).select(["batch", "segment", "n_tokens", "n_words", "words", "pairs"])
+
+
+def _score(weight: float, names: list[str]):
+    """The scores of a batch's texts, from what all segments answered."""
+    known = remembered_hashes()
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("segment")
+        total, distinct = (sum(answers[c].to_pylist()) for c in ("n_tokens", "n_words"))
+        tokens, pairs, lengths = _tokenised(table, known)
+        first = np.cumsum(lengths) - lengths
+        words, at = np.unique(tokens, return_inverse=True)
+        of_words = np.concatenate(_arrays(answers["words"], np.int64))
+        counts = of_words[at]
+        contexts = np.roll(counts, 1)
+        contexts[first] = of_words[np.searchsorted(words, END)]
+        levels = np.concatenate(_arrays(answers["pairs"], np.uint8))[np.unique(pairs, return_inverse=True)[1]]
+        followed = np.where(levels > 0, 2.0 ** (levels - 1.0), 0)
+        alone = (counts + 1) / (total + distinct + 1)
+        share = followed / np.maximum(contexts * (1 + FALSE_HITS) + FALSE_HITS * distinct, 1)
+        mixed = np.where(contexts > 0, weight * np.minimum(share, 1) + (1 - weight) * alone, alone)
+        sums = [np.add.reduceat(values, first) for values in ((counts > 0).astype(np.int64), np.log10(alone), np.log10(mixed))]
+        columns = [lengths.astype(np.int64), sums[0], np.full(len(lengths), total, np.int64), *sums[1:]]
+        return pa.table([table["id"], table["held_out"], *map(pa.array, columns)], names)
 
     return score
 
@@ -205,63 +172,21 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     of the previous word's occurrences that it follows, by `weight`; after a
     word not seen in training the first stands alone.  Texts may be of any length.  `n_known` counts tokens with c > 0.
     Repeated rows are scored and learned from as often as they occur.  With
-    nothing to learn from, N and V are 0.
+    nothing to learn from, N and V are 0.  The model isn't broadcast, so
+    `broadcast_bytes` has no effect; it is still taken from callers that set it.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
-    training = docs.where(~F.col("held_out"))
-    size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    segments = 1 + size // SEGMENT_TEXT
-    model = materialize(count_segments(training, segments))
-    facts = {r.segment: r for r in model.selectExpr("segment", "n_tokens", "length(words) div 8 n_words", "n_bytes").collect()}
-    total, distinct = sum(r.n_tokens for r in facts.values()), sum(r.n_words for r in facts.values())
-
-    groups, room = [[]], broadcast_bytes
-    for segment in sorted(facts):
-        if groups[-1] and facts[segment].n_bytes > room:
-            groups.append([])
-            room = broadcast_bytes
-        groups[-1].append(segment)
-        room -= facts[segment].n_bytes
-
-    def share(group: list[int]):
-        # Column by column and partition by partition, so that neither the driver nor a task holds the model twice.
-        rows, parts = model.where(F.col("segment").isin(group)), {}
-        for name in ("words", "counts", "filter"):
-            found = sorted(map(tuple, rows.select("segment", name).toLocalIterator()))
-            parts[name] = b"".join(value for _, value in found)
-        return spark.sparkContext.broadcast({"sizes": [(segment, len(value)) for segment, value in found], **parts})
-
-    ends = training.count()
+    length = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW
+    size, training = docs.agg(F.sum(length), F.sum(F.when(~F.col("held_out"), length))).first()
+    segments, batches = 1 + (training or 0) // SEGMENT_TEXT, 1 + (size or 0) // BATCH_TEXT
+    # Both uses of the dealt texts are grouped alike, so Spark moves the texts once.
+    dealt = docs.withColumn("batch", F.pmod(F.xxhash64("id", "text"), F.lit(batches))).groupBy("batch")
+    answers = (dealt.applyInArrow(_ask(segments), "segment long, batch long, words binary, words_seen binary, pairs binary, pairs_seen binary")
+               .groupBy("segment").applyInArrow(_answer, "batch long, segment long, n_tokens long, n_words long, words binary, pairs binary"))
     id_type = docs.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, held_out boolean, tokens binary, counts binary, score double"
-    scoring = lambda shared: _score(shared, segments, total, distinct, weight, ends)
-    if not facts:
-        state = docs.mapInArrow(_tokenised, schema)
-    elif len(groups) == 1:
-        shared = share(groups[0])
-        steps = [_tokenised, _look_up(shared), scoring(shared)]
-        state = docs.mapInArrow(lambda batches: steps[2](steps[1](steps[0](batches))), schema)
-    else:
-        state = materialize(docs.mapInArrow(_tokenised, schema))
-        for make in (_look_up, scoring):
-            for group in groups:
-                shared = share(group)
-                state = materialize(state.mapInArrow(make(shared), schema))
-                shared.unpersist()
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = _arrays(batch["counts"], np.int64)
-            base = [float(np.log10((c + 1) / (total + distinct + 1)).sum()) for c in counts]
-            yield pa.record_batch(
-                [batch["id"], batch["held_out"], pa.array(map(len, counts), pa.int64()),
-                 pa.array([int((c > 0).sum()) for c in counts], pa.int64()), pa.array([total] * len(batch), pa.int64()),
-                 pa.array(base, pa.float64()), batch["score"] if facts else pa.array(base, pa.float64())],
-                [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return state.mapInArrow(summed, f"{id_col} {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                                    "base_score double, score double")
+    return dealt.cogroup(answers.groupBy("batch")).applyInArrow(
+        _score(weight, [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]),
+        f"{id_col} {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import glob
 import hashlib
 import math
 import os
@@ -14,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from kerbside.llm import language_model
 from kerbside.llm.chat import conversation_digests, escape, format_turns, text_parts, unescape
 from kerbside.llm.decontamination import find_leaks
 from kerbside.llm.language_model import FALSE_HITS, score_texts
@@ -119,6 +121,19 @@ def test_scores_equal_a_full_count_of_word_pairs(docs, texts):
     assert sum(close) > 0.9 * len(close)
 
 
+def test_scores_of_many_batches_store_nothing(docs, monkeypatch, scratch):
+    """However many parts the model and the texts take, texts are moved once and not written back."""
+    whole = sorted(score_texts(docs, F.col("doc_id") % 4 == 0).collect())
+    monkeypatch.setattr(language_model, "SEGMENT_TEXT", 20_000)
+    monkeypatch.setattr(language_model, "BATCH_TEXT", 5_000)
+    before = set(glob.glob(f"{scratch}/checkpoints/*/rdd-*"))
+    parts = sorted(score_texts(docs, F.col("doc_id") % 4 == 0, broadcast_bytes=1).collect())
+    assert not set(glob.glob(f"{scratch}/checkpoints/*/rdd-*")) - before
+    assert [r[:5] for r in parts] == [r[:5] for r in whole]
+    assert [r.base_score for r in parts] == pytest.approx([r.base_score for r in whole])
+    assert sum(abs(a.score - b.score) < 1e-6 * a.n_tokens for a, b in zip(parts, whole)) > 0.9 * len(whole)
+
+
 def test_scores_of_nothing(empty):
     assert score_texts(empty, F.lit(False)).collect() == []
 
