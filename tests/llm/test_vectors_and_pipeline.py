@@ -29,6 +29,21 @@ def test_linked_vectors_equal_brute_force(spark, monkeypatch, block):
     assert all(found[k].n_links == 0 and found[k].kept for k, _ in odd)
 
 
+def test_blocks_are_compared_where_they_are_stored(spark, monkeypatch):
+    """Vectors that could reach every cell aren't shuffled to each of them."""
+    plans, keep = {}, vector_duplicates.materialize
+
+    def kept(df):
+        plans[tuple(df.columns)] = df._jdf.queryExecution().executedPlan().toString()
+        return keep(df)
+
+    monkeypatch.setattr(vector_duplicates, "materialize", kept)
+    monkeypatch.setattr(vector_duplicates, "BLOCK", 16)
+    rows = [(k, v.tolist()) for k, v in enumerate(np.random.default_rng(4).normal(size=(100, 32)))]
+    assert vector_duplicates.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).count() == 100
+    assert "Exchange" not in plans["a", "b", "links"]
+
+
 def test_no_vectors(spark):
     assert vector_duplicates.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).collect() == []
 
