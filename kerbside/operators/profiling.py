@@ -139,11 +139,13 @@ def profile_tables(tables: Mapping[str, DataFrame], exact: bool = True) -> DataF
     keys = ["table_name", "column_name"]
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     if exact:
-        values = longf.groupBy(*keys, "txt").agg(F.count(F.lit(1)).alias("c"), F.max("num").alias("num"))
+        # Every figure comes from the distinct values, so they are counted once and stored without their text.
+        values = materialize(longf.groupBy(*keys, "txt").agg(F.count(F.lit(1)).alias("c"), F.max("num").alias("num"))
+                             .select(*keys, F.col("txt").isNotNull().alias("given"), "c", "num"))
         stats = values.groupBy(*keys).agg(
             F.sum("c").alias("n_rows"),
-            F.coalesce(F.sum(F.when(F.col("txt").isNotNull(), F.col("c"))), F.lit(0)).alias("non_null"),
-            F.count("txt").alias("distinct_values"),
+            F.coalesce(F.sum(F.when(F.col("given"), F.col("c"))), F.lit(0)).alias("non_null"),
+            F.count_if("given").alias("distinct_values"),
             F.min("num").alias("min_value"),
             F.max("num").alias("max_value"),
             F.try_divide(F.sum(F.col("num") * F.col("c")), F.sum(F.when(F.col("num").isNotNull(), F.col("c")))).alias("mean"),

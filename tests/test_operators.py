@@ -184,3 +184,11 @@ def test_exact_quantiles_match_sorted_positions(spark):
             pos = p * (len(values) - 1)
             lo, hi = int(pos // 1), -int(-pos // 1)
             assert q == pytest.approx(values[lo] + (pos - lo) * (values[hi] - values[lo]))
+
+
+def test_profile_reads_its_table_once(spark, scratch):
+    path = f"{scratch}/profiled"
+    spark.range(50).selectExpr("id", "if(id % 5 = 0, null, id % 7) AS v", "cast(id % 3 AS string) AS t").write.parquet(path)
+    found = profile(spark.read.parquet(path))
+    assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.column_name: (r.n_rows, r.non_null, r.distinct_values) for r in found.collect()} == {"id": (50, 50, 50), "v": (50, 40, 7), "t": (50, 50, 3)}
