@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.operators.audit import load_audit, non_null_counts
+from kerbside.operators.audit import load_audit, non_null_counts, row_changes
 from kerbside.operators.columns import (
     drop_sparse_columns,
     filter_nonzero,
@@ -192,3 +192,15 @@ def test_profile_reads_its_table_once(spark, scratch):
     found = profile(spark.read.parquet(path))
     assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
     assert {r.column_name: (r.n_rows, r.non_null, r.distinct_values) for r in found.collect()} == {"id": (50, 50, 50), "v": (50, 40, 7), "t": (50, 50, 3)}
+
+
+def test_row_changes_tell_nulls_apart_and_shuffle_no_whole_rows(spark):
+    kind = "a string, b string, n double"
+    old = spark.createDataFrame([("x", None, 0.0), (None, "y", 1.0), ("ab", "c", 1.0), ("same", "same", None), ("twice", "", 2.0), ("twice", "", 2.0)], kind)
+    new = spark.createDataFrame([(None, "x", -0.0), ("y", None, 1.0), ("a", "bc", 1.0), ("same", "same", None), ("twice", "", 2.0)], kind)
+    found = row_changes(old, new)
+    assert tuple(found.first()) == (3, 4)
+    moved = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("(a#" in line or " b#" in line for line in moved)
+    zero = lambda sign: spark.createDataFrame([("x", "y", sign * 0.0)], kind)
+    assert tuple(row_changes(zero(1), zero(-1)).first()) == (0, 0)
