@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -200,11 +201,12 @@ def start_episodes(spark: SparkSession, source_dir: str, sink: str, checkpoint:
     starts from the table as it was before the batch.
     """
     obs = stream_extract(spark, source_dir, OBSERVATIONS, max_files_per_trigger)
-    fresh = classify(obs).where(F.col("reason").isNull()).dropDuplicates(["id"])
+    # Only what episodes are made of is shuffled to find copies.
+    clean = clean_columns(classify(obs).where(F.col("reason").isNull()))
+    fresh = clean.select("id", "observer", "primary_task", "start_ts", "end_ts").dropDuplicates(["id"])
     table = episode_table(sink)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = clean_columns(batch)
+    def merge(new: DataFrame, batch_id: int) -> None:
         touched = sorted(r[0] for r in new.select(table.bucket_of()).distinct().collect())
         if not touched:
             return
@@ -217,6 +219,14 @@ def start_episodes(spark: SparkSession, source_dir: str, sink: str, checkpoint:
         kept = stored.withColumn("_okey", okey).join(replaced, ["_okey", "episode_start"], "left_anti").drop("_okey")
         table.replace_buckets(kept.unionByName(merged), batch_id)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # A micro-batch is read and de-duplicated again for every action on it; keep it for the merge.
+        new = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merge(new, batch_id)
+        finally:
+            new.unpersist()
+
     return _start(fresh, handle, checkpoint, "append", available_now)
 
 

@@ -77,6 +77,13 @@ def test_episode_stream_merges_bridged_episodes(spark, scratch, sf0001):
     assert same_rows(jobs.read_episodes(spark, sink), want)
 
 
+def test_episode_stream_reads_each_row_once(spark, scratch, sf0001):
+    base = f"{scratch}/once-{uuid.uuid4().hex}"
+    query = jobs.start_episodes(spark, sf0001, f"{base}/sink", f"{base}/progress")
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == read_extract(spark, sf0001, "observations").count()
+
+
 def test_merge_new_intervals_bridges_stored_episodes(spark):
     import datetime as dt
     t = lambda m: dt.datetime(2020, 1, 1, 10, 0) + dt.timedelta(minutes=m)
