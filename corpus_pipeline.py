@@ -49,9 +49,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents without words are in no group, so of them only repeated rows go.
     """
     groups = near_duplicate_groups(docs.select(_key().alias("key"), "text"), id_col="key")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "doc_id"))
     others = F.struct(F.lit(0), *(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")))
     wordless = F.when(F.col("text").rlike(r"[^ \x09-\x0D]"), None).otherwise(others)
-    return _without(docs, groups.where(~F.col("kept"))).withColumn("_wordless", wordless).dropDuplicates(["doc_id", "text", "_wordless"]).drop("_wordless")
+    # Texts are large, so they are shuffled once: the keys of those that go meet them where repeated rows do.
+    rows = docs.select(_key().alias("key"), wordless.alias("wordless"), row.alias("row"))
+    met = rows.unionByName(groups.where(~F.col("kept")).select("key"), allowMissingColumns=True)
+    return (met.groupBy("key", "wordless").agg(F.first("row", ignorenulls=True).alias("row"), F.bool_or(F.col("row").isNull()).alias("gone"))
+            .where("not gone").select("key.doc_id", "row.*").select(*(F.col(f"`{c}`") for c in docs.columns)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

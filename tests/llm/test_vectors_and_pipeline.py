@@ -73,3 +73,11 @@ def test_one_document_stays_of_rows_that_share_id_and_text(spark):
     assert found.columns == docs.columns
     assert sorted(((r.doc_id or 0, r.text or "") for r in found.collect())) == [
         (0, "words without an id"), (1, "the same few words"), (3, ""), (3, ""), (4, " ")]
+
+
+def test_texts_are_shuffled_once_to_drop_near_duplicates(spark):
+    """Rows that go are told apart where repeated rows meet, not in a join of their own."""
+    docs = spark.createDataFrame([(1, "the same few words"), (2, "the same few words"), (2, "others"), (2, "others")], "doc_id long, text string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert "LeftAnti" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(1, "the same few words"), (2, "others")]
