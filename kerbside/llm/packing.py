@@ -116,9 +116,8 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int, size: int
         types = None
         for batch in bounded(batches):
             types = types or [batch["id"].type, *[pa.int64()] * 6, pa.binary()]
-            texts = [text or "" for text in batch["text"].to_pylist()]
             found = []
-            for own, ids in zip(batch["id"].to_pylist(), encoder.ids(texts)):
+            for own, ids in zip(batch["id"].to_pylist(), encoder.ids(batch["text"])):
                 documents.append((own, np.append(ids, np.uint32(end_id)).astype("<u4")))
                 held += len(ids) + 1
                 found += rows(packer.add(len(documents) - 1, len(ids) + 1))

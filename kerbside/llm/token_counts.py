@@ -58,7 +58,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, cache_dir: str, id_col:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
         for batch in bounded(batches):
-            counts = [len(ids) for ids in encoder.ids(batch["text"].to_pylist())]
+            counts = [len(ids) for ids in encoder.ids(batch["text"])]
             yield pa.record_batch([batch["content"], pa.array(counts, pa.int64())], ["content", "n_tokens"])
 
     (docs.join(missing, F.col("id").eqNullSafe(F.col("of")), "left_semi").select("text", digest)

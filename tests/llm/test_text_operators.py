@@ -11,6 +11,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,6 +25,7 @@ from kerbside.llm.packing import pack_documents
 from kerbside.llm.pages import extract_text, main_text
 from kerbside.llm.sharding import assign_shards
 from kerbside.llm.token_counts import count_tokens
+from kerbside.llm.tokenizer import PieceEncoder, read_vocabulary
 from kerbside.llm.toxicity import score_toxicity
 
 DOCS = "doc_id long, text string, source string, score string"
@@ -149,6 +151,22 @@ def test_token_counts_come_from_the_cache_the_second_time(docs, texts, scratch):
     assert docs.sparkSession.read.parquet(cache).count() == len({text or "" for text in texts})
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_are_encoded_once_whatever_punctuation_follows(monkeypatch, name):
+    encoder, tokenizer, asked = PieceEncoder(read_vocabulary(vocabulary(name)), limit=100), Tokenizer.from_file(vocabulary(name)), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: asked.extend(texts) or encode(texts))
+    text = "so " + " ".join(word + tail for word in WORDS[:50] for tail in ("", ".", ",", "!?", ";***"))
+    # Made up for the test: marks, special strings, letters that change and white space inside pieces.
+    odd = "a|b | x<|endoftext|>. <|endoftext|>, \u0130. e\u0301. \u00e9. it's, 's. 12. a.\nb. ... ,"
+    for texts in ([text], [odd, None, "", text], [" ".join(WORDS)], [text, odd + "  b.", "."]):
+        expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [ids.tolist() for ids in encoder.ids(pa.array(texts, pa.string()))] == expected
+        if texts == [text]:
+            assert sum(part.count(WORDS[0]) for part in asked) == 1
+    assert list(encoder.ids(pa.array([], pa.string()))) == []
+
+
 def test_packing_holds_each_id_once(docs, texts, empty):
     path, size = vocabulary("word_bpe_49k.json"), 256
     tokenizer = Tokenizer.from_file(path)
